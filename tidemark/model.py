@@ -394,3 +394,25 @@ def model_from_declaration(row: dict) -> TableModel:
         max_uncommitted_rows=row.get("max_uncommitted_rows"),
         commit_lag=row.get("commit_lag"),
     )
+
+
+def merged_model(name: str, models: list[TableModel]) -> TableModel:
+    """One model holding the columns of several, for a table that receives
+    records of more than one model.  The first model's fields come first
+    and decide the time column and partitioning; later models add the
+    fields whose columns are new.  A column declared with two kinds is an
+    error."""
+    first = models[0]
+    kinds = {lf.column: lf.kind for lf in first.leaves()}
+    fields = list(first.fields)
+    for m in models[1:]:
+        for f in m.fields:
+            part = TableModel(m.name, (f,))
+            cols = {lf.column: lf.kind for lf in part.leaves()}
+            clash = {c for c in cols if c in kinds and kinds[c] != cols[c]}
+            if clash:
+                raise ModelError("kind_conflict", ", ".join(sorted(clash)))
+            if cols and not any(c in kinds for c in cols):
+                fields.append(replace(f, designated=False) if f.designated else f)
+                kinds.update(cols)
+    return replace(first, name=name, table=name, fields=tuple(fields))

@@ -128,13 +128,18 @@ def table_columns(spark: SparkSession, table: str) -> list[str]:
     return spark.table(table).columns
 
 
-def append(spark: SparkSession, df: DataFrame, model: TableModel, table: str) -> None:
-    """Append conformed rows to a model table: no overwrite, merge or dedup."""
-    cols = table_columns(spark, table)
-    missing = [c for c in cols if c not in df.columns]
-    if missing:
-        raise ModelError("missing_columns", ", ".join(missing))
-    layout(df, model).select(*cols).write.insertInto(table)
+def append(spark: SparkSession, df: DataFrame, model: TableModel, table: str, fill_missing: bool = False) -> None:
+    """Append conformed rows to a model table: no overwrite, merge or dedup.
+
+    With ``fill_missing`` the table's columns that ``df`` lacks are written
+    as NULL (a table shared by records of several models)."""
+    target = spark.table(table)
+    missing = [f for f in target.schema.fields if f.name not in df.columns]
+    if missing and not fill_missing:
+        raise ModelError("missing_columns", ", ".join(f.name for f in missing))
+    for f in missing:
+        df = df.withColumn(f.name, F.lit(None).cast(f.dataType))
+    layout(df, model).select(*target.columns).write.insertInto(table)
 
 
 def partitions(spark: SparkSession, table: str) -> list[dict[str, str]]:

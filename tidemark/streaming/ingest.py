@@ -122,12 +122,13 @@ def ingest_line_stream(
     exclude_unmodeled: Sequence[str] = (),
     now: Now = None,
     available_now: bool = False,
-    schemaless: bool = True,
+    targets: Sequence[str] = ("models", "quarantine", "unmodeled"),
 ) -> list[StreamingQuery]:
-    """Load a stream of line messages (``message_id``, ``body``): modeled
-    records into their tables, bad records into the line quarantine and,
-    with ``schemaless``, records of other tables into tables created and
-    widened as their columns appear."""
+    """Load a stream of line messages (``message_id``, ``body``) into the
+    chosen targets: ``models`` (modeled records into their tables),
+    ``quarantine`` (bad records into the line quarantine) and
+    ``unmodeled`` (records of other tables into tables created and widened
+    as their columns appear).  One query and checkpoint per target."""
     from tidemark.sources import schemaless as sl
 
     queries = []
@@ -136,7 +137,7 @@ def ingest_line_stream(
         recs = linereader.frame_records(batch, "body", keep=("message_id",))
         return linereader.parse_records(recs, models)
 
-    for m in models:
+    for m in (models if "models" in targets else ()):
         fq = create_stream_table(spark, ws, m)
 
         def write_model(batch: DataFrame, batch_id: int, m=m, fq=fq) -> None:
@@ -146,17 +147,18 @@ def ingest_line_stream(
         queries.append(_start(messages, write_model, ws.checkpoint(m.table_name), m, available_now,
                               _qname(m.table_name)))
 
-    qfq = create_stream_plain_table(spark, ws, "quarantine_lines", LINE_QUARANTINE_SCHEMA)
+    if "quarantine" in targets:
+        qfq = create_stream_plain_table(spark, ws, "quarantine_lines", LINE_QUARANTINE_SCHEMA)
 
-    def write_bad(batch: DataFrame, batch_id: int) -> None:
-        bad = linereader.bad(parsed(batch)).select(
-            "message_id", "seq", "table_name", "record", "reason", now_column(now).alias("quarantined_at"))
-        overwrite_batch(bad, qfq, batch_id)
+        def write_bad(batch: DataFrame, batch_id: int) -> None:
+            bad = linereader.bad(parsed(batch)).select(
+                "message_id", "seq", "table_name", "record", "reason", now_column(now).alias("quarantined_at"))
+            overwrite_batch(bad, qfq, batch_id)
 
-    queries.append(_start(messages, write_bad, ws.checkpoint("quarantine_lines"), None, available_now,
-                          _qname("quarantine_lines")))
+        queries.append(_start(messages, write_bad, ws.checkpoint("quarantine_lines"), None, available_now,
+                              _qname("quarantine_lines")))
 
-    if schemaless:
+    if "unmodeled" in targets:
         excluded = list(exclude_unmodeled) + [m.table_name for m in models]
 
         def write_unmodeled(batch: DataFrame, batch_id: int) -> None:
