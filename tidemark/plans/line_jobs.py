@@ -13,7 +13,7 @@ from tidemark.operators import compare
 from tidemark.operators.conform import Now, conform
 from tidemark.plans.common import RUN_TIME, declarations_of, model, read_table, start
 from tidemark.plans.ingest_jobs import events_table, orders_table, readings_table, users_table
-from tidemark.session import Workspace
+from tidemark.session import Workspace, spread
 from tidemark.sources import declarations, linereader, lines, tables
 from tidemark.sources.ingest import ensure_table, quarantine_lines
 
@@ -61,7 +61,7 @@ def export_orders_as_lines(spark: SparkSession, data_dir: str, now: Now = RUN_TI
 def _export_shared(spark: SparkSession, data_dir: str, source: str, model_name: str, now: Now) -> DataFrame:
     ws = start(spark)
     m = model(spark, data_dir, model_name)
-    rows = conform(read_table(spark, data_dir, source), m, now)
+    rows = conform(spread(read_table(spark, data_dir, source)), m, now)
     lines.write_lines(rows, m, ws.path("lines", source), max_records_per_file=LINES_PER_FILE)
     return lines.to_lines(rows, m)
 
@@ -79,7 +79,8 @@ def export_pages_as_lines(spark: SparkSession, data_dir: str, now: Now = RUN_TIM
 # -- framing and parsing -------------------------------------------------------
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "line_messages")
+    """The line messages, spread over every core before regex work."""
+    return spread(read_table(spark, data_dir, "line_messages"))
 
 
 def frame_line_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,15 +94,17 @@ def line_models(spark: SparkSession, data_dir: str, names: Sequence[str] = LINE_
     return [models[n] for n in names if n in models]
 
 
-def parsed_records(spark: SparkSession, data_dir: str, keep: Sequence[str] = ("message_id",)) -> DataFrame:
-    """Framed and judged records of all messages."""
+def parsed_records(spark: SparkSession, data_dir: str, ws: Workspace,
+                   keep: Sequence[str] = ("message_id",)) -> DataFrame:
+    """Framed and judged records of all messages, staged once in the
+    workspace so that every output of a job reads the same parse."""
     recs = linereader.frame_records(messages(spark, data_dir), "body", keep=keep)
-    return linereader.parse_records(recs, line_models(spark, data_dir))
+    return ws.stage(linereader.parse_records(recs, line_models(spark, data_dir)), "parsed_records")
 
 
 def _load(spark: SparkSession, data_dir: str, model_name: str, now: Now) -> DataFrame:
     ws = start(spark)
-    parsed = parsed_records(spark, data_dir)
+    parsed = parsed_records(spark, data_dir, ws)
     m = model(spark, data_dir, model_name)
     rows = linereader.typed_rows(parsed, m, now, keep=("message_id", "seq"))
     fq = ensure_table(spark, ws, m)
@@ -124,7 +127,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, now: Now = RUN_TIME
     """Write every malformed or non-conforming record, raw, to the line
     quarantine and return them with a reason."""
     ws = start(spark)
-    bad = linereader.bad(parsed_records(spark, data_dir))
+    bad = linereader.bad(parsed_records(spark, data_dir, ws))
     fq = quarantine_lines(spark, ws, bad, now)
     return spark.table(fq).select("message_id", "seq", "record", "reason")
 
@@ -136,8 +139,8 @@ def _unmodeled_tables(spark: SparkSession, data_dir: str) -> list[str]:
 
 def infer_line_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column kinds implied by good records of tables without a model."""
-    start(spark)
-    return linereader.infer_schemas(parsed_records(spark, data_dir), _unmodeled_tables(spark, data_dir))
+    ws = start(spark)
+    return linereader.infer_schemas(parsed_records(spark, data_dir, ws), _unmodeled_tables(spark, data_dir))
 
 
 def ingest_unmodeled_lines(spark: SparkSession, data_dir: str, now: Now = RUN_TIME) -> DataFrame:
@@ -146,7 +149,7 @@ def ingest_unmodeled_lines(spark: SparkSession, data_dir: str, now: Now = RUN_TI
     from tidemark.sources.schemaless import ingest_schemaless
 
     ws = start(spark)
-    parsed = parsed_records(spark, data_dir)
+    parsed = parsed_records(spark, data_dir, ws)
     written = ingest_schemaless(spark, ws, parsed, _unmodeled_tables(spark, data_dir), now)
     out = None
     for name, fq in sorted(written.items()):
@@ -180,8 +183,8 @@ def ingest_volume_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and bad records per sender and arrival day."""
-    start(spark)
-    parsed = parsed_records(spark, data_dir, keep=("sender", "received_at"))
+    ws = start(spark)
+    parsed = parsed_records(spark, data_dir, ws, keep=("sender", "received_at"))
     return parsed.groupBy("sender", F.to_date("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("reason").isNotNull()).alias("bad_records"),
@@ -190,8 +193,8 @@ def line_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def records_per_table_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and bad records per target table name and arrival day."""
-    start(spark)
-    parsed = parsed_records(spark, data_dir, keep=("received_at",))
+    ws = start(spark)
+    parsed = parsed_records(spark, data_dir, ws, keep=("received_at",))
     return parsed.groupBy(
         linereader.record_table_name(F.col("record")).alias("table_name"),
         F.to_date("received_at").alias("day"),
@@ -214,9 +217,9 @@ def unpack_binary_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     texts that are not valid padded base64."""
     from tidemark.functions import codecs
 
-    start(spark)
-    parsed = parsed_records(spark, data_dir)
-    raw = linereader._lookup(F.col("fields"), "payload")
+    ws = start(spark)
+    parsed = parsed_records(spark, data_dir, ws)
+    raw = linereader.field_raw("payload")
     others_ok = F.col("structural_reason").isNull() & F.forall(
         "bad_values", lambda k: k == F.lit("payload"))
     rows = parsed.where((F.col("table_name") == "readings") & raw.isNotNull() & others_ok)
@@ -239,7 +242,7 @@ def line_round_trip_check(spark: SparkSession, data_dir: str, now: Now = RUN_TIM
     path = ws.path("lines", "readings")
     stored = spark.table(fq)
     lines.write_lines(stored, m, path, max_records_per_file=LINES_PER_FILE)
-    parsed = linereader.parse_records(linereader.records_of_files(spark, path), [m])
+    parsed = ws.stage(linereader.parse_records(linereader.records_of_files(spark, path), [m]), "parsed_lines")
     back = linereader.typed_rows(parsed, m, now)
     return compare.multiset_difference(stored, back, m)
 
@@ -249,10 +252,10 @@ def document_line_round_trip(spark: SparkSession, data_dir: str, now: Now = RUN_
     compare with the documents whose zero values are NULL."""
     ws = start(spark)
     m = model(spark, data_dir, "DocumentRow")
-    rows = conform(read_table(spark, data_dir, "documents"), m, now)
+    rows = conform(spread(read_table(spark, data_dir, "documents")), m, now)
     path = ws.path("lines", "documents")
     lines.write_lines(rows, m, path, max_records_per_file=LINES_PER_FILE)
-    parsed = linereader.parse_records(linereader.records_of_files(spark, path), [m])
+    parsed = ws.stage(linereader.parse_records(linereader.records_of_files(spark, path), [m]), "parsed_lines")
     back = linereader.typed_rows(parsed, m, now)
     cols = [lf.column for lf in m.leaves()]
     return compare.multiset_difference(rows.select(*cols), back.select(*cols), m)
@@ -265,7 +268,7 @@ def ingest_all_reading_feeds(spark: SparkSession, data_dir: str, now: Now = RUN_
     ws = start(spark)
     m = model(spark, data_dir, "Reading")
     fq = ingest(spark, ws, read_table(spark, data_dir, "sensor_readings"), m, now=now)
-    parsed = parsed_records(spark, data_dir)
+    parsed = parsed_records(spark, data_dir, ws)
     tables.append(spark, linereader.typed_rows(parsed, m, now), m, fq)
     quarantine_lines(spark, ws, linereader.bad(parsed).where(F.col("table_name") == m.table_name), now)
     return spark.table(fq)

@@ -6,7 +6,7 @@ import uuid
 from dataclasses import dataclass
 from typing import Optional
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: partition names and epoch conversions are
 # computed in UTC, and timestamps are written as INT64 microseconds so that
@@ -67,6 +67,15 @@ class Workspace:
     def checkpoint(self, name: str) -> str:
         return self.path("checkpoints", name)
 
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Write rows once to a Parquet folder of the workspace and read them
+        back.  Several outputs then share one computation of an expensive
+        plan (such as parsing text), the lineage is cut, and the staged rows
+        survive the loss of any executor."""
+        path = self.path("staging", f"{name}-{uuid.uuid4().hex[:12]}")
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
+
 
 def workspace(spark: SparkSession, name: Optional[str] = None, root: Optional[str] = None) -> Workspace:
     """Create (or reuse) a workspace database.
@@ -79,3 +88,14 @@ def workspace(spark: SparkSession, name: Optional[str] = None, root: Optional[st
     location = f"{base}/{name}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}/db'")
     return Workspace(name, location)
+
+
+def spread(df: DataFrame, min_partitions: Optional[int] = None) -> DataFrame:
+    """Spread rows round-robin over at least the cluster's parallelism when
+    the input has fewer partitions, so CPU-heavy per-row work (parsing,
+    escaping long texts) keeps every core busy.  An input that already has
+    enough partitions, as large inputs do, is returned as it is: no shuffle."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

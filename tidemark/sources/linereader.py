@@ -40,13 +40,11 @@ HEAD = r"(?s)^((?:[^\\ ]++|\\.)*+)"
 PART = r'(?s) ((?:[^\\ "]++|\\.|"(?:[^"\\]++|\\.)*+")++)'
 # The table name: the head up to its first unescaped comma.
 TABLE = r"(?s)^((?:[^\\,]++|\\.)*+)"
-# One symbol item, after a comma.
-SYMBOL_ITEM = r"(?s),((?:[^\\,]++|\\.)*+)"
-# One field item; a quoted value may hold commas.
-FIELD_ITEM = r'(?s)(?:^|,)((?:[^\\,"]++|\\.|"(?:[^"\\]++|\\.)*+")*+)'
-# The key of an item: text before its first unescaped '='.
-KEY = r"(?s)^((?:[^\\=]++|\\.)*+)="
-HAS_KEY = r"(?s)^(?:[^\\=]++|\\.)*+="
+# One symbol item after its comma: key, '=' (empty when missing), value.
+SYMBOL_KV = r"(?s),((?:[^\\=,]++|\\.)*+)(=?)((?:[^\\,]++|\\.)*+)"
+# One field item: key, '=' (empty when missing), value; a quoted value may
+# hold commas.
+FIELD_KV = r'(?s)(?:^|,)((?:[^\\=,"]++|\\.)*+)(=?)((?:[^\\,"]++|\\.|"(?:[^"\\]++|\\.)*+")*+)'
 # Text whose last quoted value never closes.
 UNCLOSED = r'(?s)^(?:[^\\"]++|\\.|"(?:[^"\\]++|\\.)*+")*+"(?:[^"\\]++|\\.)*+\\?$'
 
@@ -67,7 +65,8 @@ INT_RANGES = {
     "long": (-(2 ** 63), 2 ** 63 - 1),
 }
 
-RECORD_COLUMNS = ["table_name", "symbols", "fields", "trailer", "structural_reason", "bad_values", "reason"]
+RECORD_COLUMNS = ["table_name", "sym_keys", "sym_raw", "fld_keys", "fld_raw", "trailer",
+                  "structural_reason", "bad_values", "reason"]
 
 
 # -- framing -------------------------------------------------------------------
@@ -93,19 +92,6 @@ def record_table_name(record: Column) -> Column:
 
 # -- parsing -------------------------------------------------------------------
 
-def _consumed(items: Column, sep: int) -> Column:
-    return F.aggregate(items, F.lit(0), lambda acc, x: acc + F.length(x) + F.lit(sep))
-
-
-def _item(x: Column) -> Column:
-    key_raw = F.regexp_extract(x, KEY, 1)
-    return F.struct(
-        x.rlike(HAS_KEY).alias("has_eq"),
-        values.unescape(key_raw).alias("key"),
-        F.substring(x, F.length(key_raw) + 2, 1 << 30).alias("raw"),
-    )
-
-
 def _inner(raw: Column) -> Column:
     """The text of a quoted value, escapes removed."""
     return values.unescape(F.substring(raw, F.lit(2), F.length(raw) - 2))
@@ -203,30 +189,50 @@ def kind_value(leaf: Leaf, raw: Column) -> Column:
     raise ValueError(kind)
 
 
-def _lookup(items: Column, key: str) -> Column:
-    """Raw value of ``key`` among parsed items, or null."""
-    return F.try_element_at(F.filter(items, lambda x: x["key"] == F.lit(key)), F.lit(1))["raw"]
+def _position_value(keys: Column, raws: Column, key: str) -> Column:
+    pos = F.array_position(keys, F.lit(key))
+    return F.when(pos > 0, F.element_at(raws, pos.cast("int")))
+
+
+def field_raw(key: str) -> Column:
+    """Raw text of field ``key`` of a parsed record, or null when absent."""
+    return _position_value(F.col("fld_keys"), F.col("fld_raw"), key)
+
+
+def symbol_raw(key: str) -> Column:
+    """Raw text of symbol ``key`` of a parsed record, or null when absent."""
+    return _position_value(F.col("sym_keys"), F.col("sym_raw"), key)
+
+
+def _unescaped_keys(raw_keys: Column) -> Column:
+    """Keys with escapes removed; the per-key work runs only for the rare
+    records whose keys hold a backslash."""
+    return F.when(F.array_join(raw_keys, "").contains("\\"),
+                  F.transform(raw_keys, values.unescape)).otherwise(raw_keys)
 
 
-def _keys(items: Column) -> Column:
-    return F.transform(items, lambda x: x["key"])
+def _string_array(cols: list[str]) -> Column:
+    return F.array(*[F.lit(c) for c in cols]) if cols else F.array().cast("array<string>")
 
 
-def _form_check(model: TableModel, fields: Column) -> Column:
-    """Keys of field items whose value lacks the form of its kind."""
-    leaves = model.value_fields()
-    if not leaves:
-        return F.array().cast("array<string>")
+def _value_column(column: str) -> str:
+    return f"_v_{column}"
 
-    def ok(x: Column) -> Column:
-        expr = None
-        for lf in leaves:
-            cond = kind_form_ok(lf, x["raw"])
-            expr = F.when(x["key"] == F.lit(lf.column), cond) if expr is None else expr.when(
-                x["key"] == F.lit(lf.column), cond)
-        return F.coalesce(expr.otherwise(F.lit(True)), F.lit(False))
 
-    return _keys(F.filter(fields, lambda x: ~ok(x)))
+def _model_bad_values(m: TableModel) -> Column:
+    """Field keys of the model whose values lack their kind's form.  Each
+    column is checked by its own expression on its staged raw value (no
+    per-item lambda), so the checks stay in generated code."""
+    checks = []
+    for lf in m.value_fields():
+        raw = F.col(_value_column(lf.column))
+        checks.append(F.when(raw.isNotNull() & ~F.coalesce(kind_form_ok(lf, raw), F.lit(False)), F.lit(lf.column)))
+    return F.array_compact(F.array(*checks)) if checks else F.array().cast("array<string>")
+
+
+def _generic_bad_values() -> Column:
+    pairs = F.arrays_zip(F.col("fld_keys"), F.col("fld_raw"))
+    return F.transform(F.filter(pairs, lambda x: ~generic_form_ok(x["fld_raw"])), lambda x: x["fld_keys"])
 
 
 def parse_records(
@@ -236,13 +242,13 @@ def parse_records(
 ) -> DataFrame:
     """Parse each record and judge it.
 
-    Adds ``table_name``, ``symbols`` and ``fields`` (arrays of
-    ``struct<has_eq, key, raw>`` with keys unescaped and values raw),
-    ``trailer``, ``structural_reason`` (NULL when the record is well
-    formed and its keys fit), ``bad_values`` (keys whose values lack the
-    form their kind needs) and ``reason`` (NULL for a good record).
-    Records of a table in ``models`` are checked against that model;
-    other tables get the generic value forms.
+    Adds ``table_name``; ``sym_keys`` and ``sym_raw``, ``fld_keys`` and
+    ``fld_raw`` (keys with escapes removed, values as written);
+    ``trailer``; ``structural_reason`` (NULL when the record is well formed
+    and its keys fit); ``bad_values`` (keys whose values lack the form
+    their kind needs) and ``reason`` (NULL for a good record).  Records of
+    a table in ``models`` are checked against that model; other tables get
+    the generic value forms.
     """
     rec = F.col(record_col)
     df = records.withColumn("_head", F.regexp_extract(rec, HEAD, 1))
@@ -250,7 +256,6 @@ def parse_records(
     df = df.withColumn("_parts", F.regexp_extract_all(F.col("_rest"), F.lit(PART), 1))
     df = df.withColumn("_table_raw", F.regexp_extract(F.col("_head"), TABLE, 1))
     df = df.withColumn("_sym_text", F.substring(F.col("_head"), F.length("_table_raw") + 1, 1 << 30))
-    df = df.withColumn("_sym_items", F.regexp_extract_all(F.col("_sym_text"), F.lit(SYMBOL_ITEM), 1))
     n_parts = F.size("_parts")
     first_is_trailer = (n_parts == 1) & F.col("_parts")[0].rlike(INTEGER)
     df = df.withColumn(
@@ -260,68 +265,80 @@ def parse_records(
         "trailer",
         F.when(n_parts == 2, F.col("_parts")[1]).when(first_is_trailer, F.col("_parts")[0]),
     )
-    df = df.withColumn(
-        "_fld_items",
-        F.when(F.col("_field_text").isNotNull(),
-               F.regexp_extract_all(F.col("_field_text"), F.lit(FIELD_ITEM), 1))
-        .otherwise(F.array().cast("array<string>")),
-    )
-    df = df.withColumn("table_name", values.unescape(F.col("_table_raw")))
-    df = df.withColumn("symbols", F.transform("_sym_items", _item))
-    df = df.withColumn("fields", F.transform("_fld_items", _item))
-
-    all_items = F.concat(F.col("symbols"), F.col("fields"))
-    whole = (
-        (_consumed(F.col("_parts"), 1) == F.length("_rest"))
-        & (n_parts <= 2)
-        & (_consumed(F.col("_sym_items"), 1) == F.length("_sym_text"))
-        & (F.col("_field_text").isNull()
-           | (_consumed(F.col("_fld_items"), 1) - F.lit(1) == F.length("_field_text")))
+    sym = F.col("_sym_text")
+    fld = F.col("_field_text")
+    none = F.array().cast("array<string>")
+
+    def fields_group(i: int) -> Column:
+        return F.when(fld.isNotNull(), F.regexp_extract_all(fld, F.lit(FIELD_KV), i)).otherwise(none)
+
+    df = df.select(
+        "*",
+        values.unescape(F.col("_table_raw")).alias("table_name"),
+        _unescaped_keys(F.regexp_extract_all(sym, F.lit(SYMBOL_KV), 1)).alias("sym_keys"),
+        F.regexp_extract_all(sym, F.lit(SYMBOL_KV), 2).alias("_sym_eq"),
+        F.regexp_extract_all(sym, F.lit(SYMBOL_KV), 3).alias("sym_raw"),
+        _unescaped_keys(fields_group(1)).alias("fld_keys"),
+        fields_group(2).alias("_fld_eq"),
+        fields_group(3).alias("fld_raw"),
     )
+
+    # Each match of PART is a space plus a part, so the parts cover the
+    # rest of the record exactly when their joined length accounts for it.
+    whole = (n_parts <= 2) & (F.length("_rest") == F.when(
+        n_parts > 0, F.length(F.array_join("_parts", " ")) + 1).otherwise(0))
     # Quotes only delimit values after the head; symbol values may hold them.
     unclosed = F.col("_rest").rlike(UNCLOSED)
-    trailer_ok = F.col("trailer").isNull() | (F.col("trailer")).try_cast("bigint").isNotNull()
-    keys = _keys(all_items)
+    trailer_ok = F.col("trailer").isNull() | F.col("trailer").try_cast("bigint").isNotNull()
+    keys = F.concat(F.col("sym_keys"), F.col("fld_keys"))
 
     structural = (
         F.when(~whole & unclosed, F.lit("unclosed quote"))
         .when(~whole, F.lit("malformed record"))
         .when(F.col("table_name") == "", F.lit("empty table name"))
-        .when(F.exists(all_items, lambda x: ~x["has_eq"]), F.lit("symbol or field without '='"))
-        .when(F.exists(all_items, lambda x: x["key"] == ""), F.lit("symbol or field without a key"))
+        .when(F.array_contains("_sym_eq", "") | F.array_contains("_fld_eq", ""),
+              F.lit("symbol or field without '='"))
+        .when(F.array_contains(keys, ""), F.lit("symbol or field without a key"))
         .when(F.size(F.array_distinct(keys)) != F.size(keys), F.lit("repeated key"))
         .when(~trailer_ok, F.lit("trailer is not an integer"))
     )
-    bad_values = F.transform(
-        F.filter(F.col("fields"), lambda x: ~generic_form_ok(x["raw"])), lambda x: x["key"]
-    )
     for m in models:
         is_m = F.col("table_name") == F.lit(m.table_name)
-        sym_cols = F.array(*[F.lit(lf.column) for lf in m.symbols()]) if m.symbols() else F.array().cast("array<string>")
-        fld_cols = F.array(*[F.lit(lf.column) for lf in m.value_fields()])
-        bad_sym = F.filter(F.col("symbols"), lambda x: ~F.array_contains(sym_cols, x["key"]))
-        bad_fld = F.filter(F.col("fields"), lambda x: ~F.array_contains(fld_cols, x["key"]))
+        bad_sym = F.array_except(F.col("sym_keys"), _string_array([lf.column for lf in m.symbols()]))
+        bad_fld = F.array_except(F.col("fld_keys"), _string_array([lf.column for lf in m.value_fields()]))
         structural = structural.when(
             is_m & (F.size(bad_sym) > 0),
-            F.concat(F.lit("not a symbol of the model: "), F.array_join(_keys(bad_sym), ",")),
+            F.concat(F.lit("not a symbol of the model: "), F.array_join(bad_sym, ",")),
         ).when(
             is_m & (F.size(bad_fld) > 0),
-            F.concat(F.lit("not a field of the model: "), F.array_join(_keys(bad_fld), ",")),
+            F.concat(F.lit("not a field of the model: "), F.array_join(bad_fld, ",")),
         )
-        bad_values = F.when(is_m, _form_check(m, F.col("fields"))).otherwise(bad_values)
+    # Raw values of every modeled field, each looked up once.
+    modeled = sorted({lf.column for m in models for lf in m.value_fields()})
+    df = df.select("*", structural.alias("structural_reason"),
+                   *[field_raw(c).alias(_value_column(c)) for c in modeled])
 
-    df = df.withColumn("structural_reason", structural)
-    df = df.withColumn("bad_values", bad_values)
-    df = df.withColumn(
-        "reason",
+    bad_values = _generic_bad_values()
+    for m in models:
+        bad_values = F.when(F.col("table_name") == F.lit(m.table_name), _model_bad_values(m)).otherwise(bad_values)
+    df = df.select("*", F.when(F.col("structural_reason").isNull(), bad_values)
+                   .otherwise(F.array().cast("array<string>")).alias("bad_values"))
+    df = df.select(
+        "*",
         F.coalesce(
             F.col("structural_reason"),
             F.when(F.size("bad_values") > 0,
                    F.concat(F.lit("bad value for "), F.array_join("bad_values", ","))),
-        ),
+        ).alias("reason"),
     )
-    return df.drop("_head", "_rest", "_parts", "_table_raw", "_sym_text", "_sym_items",
-                   "_field_text", "_fld_items")
+    return df.drop("_head", "_rest", "_parts", "_table_raw", "_sym_text", "_field_text", "_sym_eq", "_fld_eq",
+                   *[_value_column(c) for c in modeled])
+
+
+def values_judged(parsed: DataFrame) -> DataFrame:
+    """Parsed records whose structure is fine, with the value checks of
+    their table: what the value-level jobs start from."""
+    return parsed.where(F.col("structural_reason").isNull())
 
 
 def good(parsed: DataFrame) -> DataFrame:
@@ -340,14 +357,14 @@ def typed_rows(parsed: DataFrame, model: TableModel, now: Now = None, keep: Sequ
     """
     rows = good(parsed).where(F.col("table_name") == F.lit(model.table_name))
     cols: list[Column] = [F.col(k) for k in keep]
-    trailer_ts = codecs.timestamp_from_nanos((F.col("trailer")).try_cast("bigint"))
+    trailer_ts = codecs.timestamp_from_nanos(F.col("trailer").try_cast("bigint"))
     event_time = F.coalesce(trailer_ts, now_column(now))
     for lf in model.leaves():
         if lf.field.designated:
             cols.append(event_time.alias(lf.column))
             continue
-        items = F.col("symbols") if lf.kind == "symbol" else F.col("fields")
-        cols.append(kind_value(lf, _lookup(items, lf.column)).alias(lf.column))
+        raw = symbol_raw(lf.column) if lf.kind == "symbol" else field_raw(lf.column)
+        cols.append(kind_value(lf, raw).alias(lf.column))
     if model.designated is None:
         cols.append(event_time.alias(IMPLICIT_TIMESTAMP))
     out = rows.select(*cols)
@@ -362,10 +379,10 @@ def item_kinds(parsed: DataFrame, exclude_tables: Sequence[str] = ()) -> DataFra
     rows = good(parsed)
     if exclude_tables:
         rows = rows.where(~F.col("table_name").isin(list(exclude_tables)))
-    syms = rows.select("table_name", F.explode(F.col("symbols")).alias("x")).select(
-        "table_name", F.col("x.key").alias("column_name"), F.lit("symbol").alias("kind"))
-    flds = rows.select("table_name", F.explode(F.col("fields")).alias("x")).select(
-        "table_name", F.col("x.key").alias("column_name"), generic_kind(F.col("x.raw")).alias("kind"))
+    syms = rows.select("table_name", F.explode(F.col("sym_keys")).alias("column_name")).select(
+        "table_name", "column_name", F.lit("symbol").alias("kind"))
+    flds = rows.select("table_name", F.explode(F.arrays_zip("fld_keys", "fld_raw")).alias("x")).select(
+        "table_name", F.col("x.fld_keys").alias("column_name"), generic_kind(F.col("x.fld_raw")).alias("kind"))
     return syms.unionByName(flds)
 
 

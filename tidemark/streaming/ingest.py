@@ -134,15 +134,21 @@ def ingest_line_stream(
     queries = []
 
     def parsed(batch: DataFrame) -> DataFrame:
+        """The micro-batch's records, parsed once and kept for the batch:
+        the filters that split good from bad rows then read the kept rows
+        instead of re-running the parse."""
         recs = linereader.frame_records(batch, "body", keep=("message_id",))
-        return linereader.parse_records(recs, models)
+        return linereader.parse_records(recs, models).persist()
 
     for m in (models if "models" in targets else ()):
         fq = create_stream_table(spark, ws, m)
 
         def write_model(batch: DataFrame, batch_id: int, m=m, fq=fq) -> None:
-            rows = linereader.typed_rows(parsed(batch), m, now)
-            overwrite_batch(tables.layout(rows, m), fq, batch_id)
+            p = parsed(batch)
+            try:
+                overwrite_batch(tables.layout(linereader.typed_rows(p, m, now), m), fq, batch_id)
+            finally:
+                p.unpersist()
 
         queries.append(_start(messages, write_model, ws.checkpoint(m.table_name), m, available_now,
                               _qname(m.table_name)))
@@ -151,9 +157,13 @@ def ingest_line_stream(
         qfq = create_stream_plain_table(spark, ws, "quarantine_lines", LINE_QUARANTINE_SCHEMA)
 
         def write_bad(batch: DataFrame, batch_id: int) -> None:
-            bad = linereader.bad(parsed(batch)).select(
-                "message_id", "seq", "table_name", "record", "reason", now_column(now).alias("quarantined_at"))
-            overwrite_batch(bad, qfq, batch_id)
+            p = parsed(batch)
+            try:
+                bad = linereader.bad(p).select(
+                    "message_id", "seq", "table_name", "record", "reason", now_column(now).alias("quarantined_at"))
+                overwrite_batch(bad, qfq, batch_id)
+            finally:
+                p.unpersist()
 
         queries.append(_start(messages, write_bad, ws.checkpoint("quarantine_lines"), None, available_now,
                               _qname("quarantine_lines")))
@@ -163,7 +173,7 @@ def ingest_line_stream(
 
         def write_unmodeled(batch: DataFrame, batch_id: int) -> None:
             s = batch.sparkSession
-            p = parsed(batch).persist()
+            p = parsed(batch)
             try:
                 kinds = sl.inferred_kinds(p, excluded)
                 for name, (fq, m) in sl.prepare_tables(s, ws, kinds, BATCH_PARTITION).items():
