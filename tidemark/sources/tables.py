@@ -45,10 +45,19 @@ def table_properties(model: TableModel) -> dict[str, str]:
     return props
 
 
+# Distinct values a bloom filter of an indexed symbol is sized for, per
+# written row group.  Without it Parquet sizes every filter at its 1 MB
+# maximum, which dwarfs the data of small files (one per hour partition).
+BLOOM_EXPECTED_DISTINCT = 10_000
+
+
 def table_options(model: TableModel) -> dict[str, str]:
     """Writer options bound to the table: bloom filters on indexed symbols
     and, from the commit bound, a cap on records per file."""
-    opts = {f"parquet.bloom.filter.enabled#{lf.column}": "true" for lf in model.indexed()}
+    opts = {}
+    for lf in model.indexed():
+        opts[f"parquet.bloom.filter.enabled#{lf.column}"] = "true"
+        opts[f"parquet.bloom.filter.expected.ndv#{lf.column}"] = str(BLOOM_EXPECTED_DISTINCT)
     if model.max_uncommitted_rows:
         opts["maxRecordsPerFile"] = str(int(model.max_uncommitted_rows))
     return opts
