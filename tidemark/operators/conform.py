@@ -154,7 +154,7 @@ def partition_value(ts: Column, pattern: str) -> Column:
     return F.date_format(ts, pattern)
 
 
-def _reject_reason(model: TableModel, schema: T.StructType) -> Column:
+def reject_reason(model: TableModel, schema: T.StructType) -> Column:
     """Why a record cannot be stored, or null.  Only ``char`` leaves can
     reject a record: their value must be one character that is not a line
     delimiter, or absent."""
@@ -181,7 +181,7 @@ def conform_all(df: DataFrame, model: TableModel, now: Now = None) -> DataFrame:
         cols.append(time_col.alias(IMPLICIT_TIMESTAMP))
     else:
         time_col = F.col(model.designated.column)
-    out = df.select(*cols, _reject_reason(model, schema).alias(REJECT_COLUMN))
+    out = df.select(*cols, reject_reason(model, schema).alias(REJECT_COLUMN))
     if model.partition_pattern:
         tc = F.col(IMPLICIT_TIMESTAMP) if model.designated is None else time_col
         out = out.withColumn(PARTITION_COLUMN, partition_value(tc, model.partition_pattern))
@@ -198,7 +198,7 @@ def rejects(df: DataFrame, model: TableModel) -> DataFrame:
     """Records ``conform`` leaves out: table, reason and the record as JSON."""
     schema = df.schema
     check_source(schema, model)
-    reason = _reject_reason(model, schema)
+    reason = reject_reason(model, schema)
     return (
         df.where(reason.isNotNull())
         .select(

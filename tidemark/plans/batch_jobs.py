@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.model import TableModel, merged_model
-from tidemark.operators.conform import Now, _reject_reason, bind_json_types, check_source, conform
+from tidemark.operators.conform import Now, reject_reason, bind_json_types, check_source, conform
 from tidemark.plans.common import RUN_TIME, model, read_table, start
 from tidemark.session import Workspace
 from tidemark.sources import tables
@@ -48,7 +48,7 @@ def member_validity(members: Sequence[tuple[str, TableModel, str, DataFrame]]) -
         check_source(df.schema, m)
         parts.append(df.select(
             "batch_id", F.lit(source).alias("source"), F.col(key).alias("record_key"),
-            _reject_reason(m, df.schema).isNotNull().alias("invalid")))
+            reject_reason(m, df.schema).isNotNull().alias("invalid")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -21,9 +21,15 @@ JOB_SETTINGS = {
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings the jobs need to the session and return it."""
+    """Apply the settings the jobs need to the session and return it.
+
+    Partition discovery of a table with many partitions lists files in a
+    Spark job; it is given as many tasks as the cluster has cores rather
+    than one per partition folder."""
     for k, v in JOB_SETTINGS.items():
         spark.conf.set(k, v)
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism",
+                   str(spark.sparkContext.defaultParallelism))
     return spark
 
 
@@ -33,9 +39,9 @@ def shared_dir(spark: SparkSession) -> str:
     Tables, checkpoints and exported files live below it, so that every
     executor sees them and they survive the loss of any one machine.
     """
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if jdir.isDefined():
-        return jdir.get().rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
