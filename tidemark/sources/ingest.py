@@ -92,3 +92,46 @@ def ingest(
     tables.append(spark, conform(df, model, now), model, fq)
     quarantine_records(spark, ws, rejects(df, model.with_table(table)), now)
     return fq
+
+
+def append_batch(
+    spark: SparkSession,
+    ws: Workspace,
+    members: list[tuple[DataFrame, TableModel]],
+    table: Optional[str] = None,
+    now: Now = None,
+) -> dict[str, str]:
+    """Append several record sets, possibly of different models, as one
+    batch: each to its own model's table, or all to ``table``.
+
+    Everything is validated before anything is written: every source
+    schema must fit its model and no record may be rejected; otherwise
+    ``ModelError`` is raised and nothing is appended.  Returns the target
+    names and their qualified table names.
+    """
+    from pyspark.sql import functions as F
+
+    from tidemark.model import ModelError, merged_model
+    from tidemark.operators.conform import reject_reason
+
+    for df, model in members:
+        check_source(df.schema, model)
+    checks = [df.where(reject_reason(model, df.schema).isNotNull()).select(F.lit(i).alias("member"))
+              for i, (df, model) in enumerate(members)]
+    refused = checks[0]
+    for c in checks[1:]:
+        refused = refused.unionByName(c)
+    if refused.limit(1).count():
+        raise ModelError("batch_refused", "a member has records that cannot be stored")
+    bound = [(df, bind_json_types(model, df.schema)) for df, model in members]
+    targets: dict[str, list[tuple[DataFrame, TableModel]]] = {}
+    for df, model in bound:
+        targets.setdefault(table or model.table_name, []).append((df, model))
+    written = {}
+    for name, group in targets.items():
+        table_model = merged_model(name, [m for _, m in group])
+        fq = ensure_table(spark, ws, table_model, name)
+        for df, model in group:
+            tables.append(spark, conform(df, model, now), table_model, fq, fill_missing=True)
+        written[name] = fq
+    return written

@@ -423,3 +423,17 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
 def records_of_files(spark: SparkSession, path: str) -> DataFrame:
     """Framed records of line files: ``path``, ``seq``, ``record``."""
     return frame_records(read_line_files(spark, path), "body", keep=("path",))
+
+
+def from_lines(df: DataFrame, model: TableModel, now: Now = None, text_col: str = "body",
+               keep: Sequence[str] = ()) -> DataFrame:
+    """Typed rows of the model's table from a DataFrame of line text (one
+    or more records per row).  Bad records are left out; use
+    ``parse_records`` and ``bad`` to keep them."""
+    recs = frame_records(df, text_col, keep=tuple(keep))
+    return typed_rows(parse_records(recs, [model]), model, now, keep=tuple(keep) + ("seq",))
+
+
+def read_lines(spark: SparkSession, path: str, model: TableModel, now: Now = None) -> DataFrame:
+    """Typed rows of the model's table from line files under ``path``."""
+    return from_lines(read_line_files(spark, path), model, now, keep=("path",)).drop("path", "seq")

@@ -133,6 +133,21 @@ def layout(df: DataFrame, model: TableModel) -> DataFrame:
     return df
 
 
+def partition_by_time(df: DataFrame, ts: str, unit: str) -> DataFrame:
+    """Add ``ts_part``, the partition of ``ts`` for ``unit`` (YEAR, MONTH,
+    DAY or HOUR; NONE adds nothing), formatted in the session zone (UTC)."""
+    from tidemark.model import PARTITION_PATTERNS
+
+    pattern = PARTITION_PATTERNS.get(unit.upper())
+    return df.withColumn(PARTITION_COLUMN, F.date_format(F.col(ts), pattern)) if pattern else df
+
+
+def cluster_by_symbols(df: DataFrame, model: TableModel) -> DataFrame:
+    """Rows arranged for writing so each file covers a narrow range of the
+    indexed symbols (see ``layout``)."""
+    return layout(df, model)
+
+
 def table_columns(spark: SparkSession, table: str) -> list[str]:
     return spark.table(table).columns
 
