@@ -4,15 +4,18 @@ The kinds of each table's columns are inferred from the records
 (``linereader.infer_schemas``); from them a model is synthesized whose
 designated time is the implicit ``timestamp`` (the trailer, or the
 ingestion time), partitioned by day.  Tables are created when absent and
-widened with new columns as they appear; the records are then appended
+widened with new columns (and from long to double) as they appear; the records are then appended
 through the same typed path as modeled tables.
 """
 
 from __future__ import annotations
 
-from typing import Mapping, Optional, Sequence
+import uuid
+from dataclasses import replace
+from typing import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.model import IMPLICIT_TIMESTAMP, SPARK_TYPES, Field, ModelError, TableModel
 from tidemark.operators.conform import Now
@@ -39,26 +42,51 @@ def inferred_kinds(parsed: DataFrame, exclude_tables: Sequence[str]) -> dict[str
     return out
 
 
-def widen(spark: SparkSession, fq: str, model: TableModel) -> TableModel:
-    """Add to an existing table the model's columns it lacks and return the
-    table's model widened accordingly.  A column whose stored kind is long
-    keeps it; its later double values are refused, not narrowed."""
+def _rewrite(spark: SparkSession, ws: Workspace, fq: str, name: str, widened: TableModel,
+             leading_partitions: Sequence) -> None:
+    """Copy a table with wider column types into a new folder and point the
+    catalog at it.  Parquet columns cannot change type in place, so this is
+    the one case where schema-on-write rewrites data; it happens once per
+    widened column.  The old files are left where they are."""
+    current = spark.table(fq)
+    types = dict(widened.stored_columns())
+    cols = [F.col(f"`{c}`").cast(types[c]).alias(c) if c in types and current.schema[c].dataType != types[c]
+            else F.col(f"`{c}`") for c in current.columns]
+    parts = [c.name for c in spark.catalog.listColumns(fq.replace("`", "")) if c.isPartition]
+    location = f"{ws.table_location(name)}-{uuid.uuid4().hex[:12]}"
+    current.select(*cols).write.partitionBy(*parts).parquet(location)
+    spark.sql(f"DROP TABLE {fq}")
+    tables.create_table(spark, widened, fq, location, leading_partitions=leading_partitions)
+    if parts:
+        spark.sql(f"ALTER TABLE {fq} RECOVER PARTITIONS")
+
+
+def widen(spark: SparkSession, ws: Workspace, fq: str, name: str, model: TableModel,
+          leading_partitions: Sequence = ()) -> TableModel:
+    """Bring an existing table up to the columns of ``model``: new columns
+    are added, and a column stored as long that now also holds doubles is
+    widened to double.  Any other change of kind is an error."""
     current = tables.model_of(spark, fq)
     have = {lf.column: lf.kind for lf in current.leaves()}
     new = [lf for lf in model.leaves() if lf.column not in have]
+    promote = set()
     for lf in model.leaves():
-        if lf.column in have and have[lf.column] != lf.kind and not (
-                have[lf.column] == "double" and lf.kind == "long"):
-            raise ModelError("kind_conflict", f"{fq}.{lf.column}: stored {have[lf.column]}, now {lf.kind}")
+        old = have.get(lf.column)
+        if old is None or old == lf.kind:
+            continue
+        if {old, lf.kind} != {"long", "double"}:
+            raise ModelError("kind_conflict", f"{fq}.{lf.column}: stored {old}, now {lf.kind}")
+        if old == "long":
+            promote.add(lf.column)
+    fields = [replace(f, kind="double") if f.column in promote else f for f in current.fields[:-1]]
+    merged = replace(current, fields=tuple(fields + [lf.field for lf in new] + [current.fields[-1]]))
+    if promote:
+        _rewrite(spark, ws, fq, name, merged, leading_partitions)
+        return merged
     if not new:
         return current
     cols = ", ".join(f"`{lf.column}` {SPARK_TYPES[lf.kind].simpleString()}" for lf in new)
     spark.sql(f"ALTER TABLE {fq} ADD COLUMNS ({cols})")
-    merged = TableModel(
-        name=current.name,
-        fields=tuple(list(current.fields[:-1]) + [lf.field for lf in new] + [current.fields[-1]]),
-        table=current.table, partition_by=current.partition_by,
-    )
     spark.sql(f"ALTER TABLE {fq} SET TBLPROPERTIES ("
               f"{tables.sql_string(tables.MODEL_PROPERTY)} = {tables.sql_string(merged.to_json())})")
     return merged
@@ -74,7 +102,7 @@ def prepare_tables(spark: SparkSession, ws: Workspace, kinds: Mapping[str, Mappi
         if tables.create_table(spark, m, fq, ws.table_location(name), leading_partitions=leading_partitions):
             out[name] = (fq, m)
         else:
-            out[name] = (fq, widen(spark, fq, m))
+            out[name] = (fq, widen(spark, ws, fq, name, m, leading_partitions))
     return out
 
 
