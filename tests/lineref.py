@@ -241,9 +241,10 @@ def kind_ok(kind: str, raw: str) -> bool:
     return False
 
 
-def judge(record: str, models: dict[str, dict]):
+def judge(record: str, models: dict[str, dict], skip=frozenset()):
     """None for a good record, else a reason.  ``models`` maps a table to
-    ``{"symbols": set, "fields": {column: kind}}``."""
+    ``{"symbols": set, "fields": {column: kind}}``; values of keys in
+    ``skip`` are not checked for their form."""
     p = parse(record)
     if isinstance(p, str):
         return p
@@ -255,7 +256,7 @@ def judge(record: str, models: dict[str, dict]):
         return "not a symbol"
     if any(k not in m["fields"] for k, _ in fields):
         return "not a field"
-    if not all(kind_ok(m["fields"][k], v) for k, v in fields):
+    if not all(kind_ok(m["fields"][k], v) for k, v in fields if k not in skip):
         return "bad value"
     return None
 

@@ -118,35 +118,17 @@ def test_unpack_binary_against_brute_force(spark, data_root):
     shapes = {m.table_name: {"symbols": {lf.column for lf in m.symbols()},
                              "fields": {lf.column: lf.kind for lf in m.value_fields()}}
               for m in line_jobs.line_models(spark, folder)}
-    no_payload = {t: {"symbols": s["symbols"], "fields": {k: v for k, v in s["fields"].items()}}
-                  for t, s in shapes.items()}
     expected = {}
     for r in msgs:
         for seq, rec in enumerate(lineref.frame(r["body"]), start=1):
             p = lineref.parse(rec)
-            if isinstance(p, str) or p[0] != "readings":
+            if isinstance(p, str) or p[0] != "readings" or "payload" not in dict(p[2]):
                 continue
-            vals = dict(p[2])
-            if "payload" not in vals:
+            if lineref.judge(rec, shapes, skip={"payload"}) is not None:
                 continue
-            probe = dict(no_payload)
-            probe["readings"] = {"symbols": shapes["readings"]["symbols"],
-                                 "fields": {**shapes["readings"]["fields"], "payload": "string"}}
-            rest_ok = lineref.judge(rec.replace("", ""), probe) is None or \
-                lineref.judge(rec, shapes) is None
-            if not rest_ok and not lineref.kind_ok("string", vals["payload"]):
-                # The payload is unquoted: judge the rest with a quoted stand-in.
-                stand_in = dict(p[2])
-                stand_in["payload"] = '""'
-                rest_ok = all(lineref.kind_ok(shapes["readings"]["fields"][k], v)
-                              for k, v in stand_in.items() if k in shapes["readings"]["fields"]) and \
-                    all(k in shapes["readings"]["fields"] for k in stand_in) and \
-                    all(k in shapes["readings"]["symbols"] for k, _ in p[1])
-            if not rest_ok:
-                continue
-            ok = lineref.kind_ok("binary", vals["payload"])
-            data = lineref._b64(lineref.unescape(vals["payload"][1:-1])) if ok else None
-            expected[(r["message_id"], seq)] = (ok, data)
+            raw = dict(p[2])["payload"]
+            ok = lineref.kind_ok("binary", raw)
+            expected[(r["message_id"], seq)] = (ok, lineref._b64(lineref.unescape(raw[1:-1])) if ok else None)
     got = {(r["message_id"], r["seq"]): (r["valid"], bytes(r["payload"]) if r["payload"] is not None else None)
            for r in line_jobs.unpack_binary_columns(spark, folder).collect()}
     assert got == expected

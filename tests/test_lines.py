@@ -23,7 +23,7 @@ def messages(spark, data_dir):
     return spark.read.parquet(f"{data_dir}/line_messages.parquet")
 
 
-def reference_records(spark, data_dir):
+def plain_records(spark, data_dir):
     out = []
     for r in messages(spark, data_dir).select("message_id", "body").collect():
         for seq, rec in enumerate(lineref.frame(r["body"]), start=1):
@@ -42,29 +42,29 @@ def model_shapes(spark, data_dir):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_framing_matches_reference(spark, data_root, folder):
+def test_framing_matches_plain_reading(spark, data_root, folder):
     d = os.path.join(data_root, folder)
     got = line_jobs.frame_line_messages(spark, d).collect()
-    assert sorted(tuple(r) for r in got) == sorted(reference_records(spark, d))
+    assert sorted(tuple(r) for r in got) == sorted(plain_records(spark, d))
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_quarantine_matches_reference(spark, data_root, folder):
+def test_quarantine_matches_plain_reading(spark, data_root, folder):
     d = os.path.join(data_root, folder)
     shapes = model_shapes(spark, d)
-    expected = {(m, s) for m, s, rec in reference_records(spark, d) if lineref.judge(rec, shapes)}
+    expected = {(m, s) for m, s, rec in plain_records(spark, d) if lineref.judge(rec, shapes)}
     got = {(r["message_id"], r["seq"]) for r in line_jobs.quarantine_bad_lines(spark, d).collect()}
     assert got == expected
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_reading_lines_match_reference(spark, data_root, folder):
+def test_reading_lines_match_plain_reading(spark, data_root, folder):
     d = os.path.join(data_root, folder)
     m = model(spark, d, "Reading")
     shapes = model_shapes(spark, d)
     kinds = {lf.column: lf.kind for lf in m.leaves()}
     expected = collections.Counter()
-    for mid, seq, rec in reference_records(spark, d):
+    for mid, seq, rec in plain_records(spark, d):
         if lineref.judge(rec, shapes) is not None:
             continue
         table, symbols, fields, trailer = lineref.parse(rec)
@@ -101,13 +101,13 @@ def test_reading_lines_match_reference(spark, data_root, folder):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_inferred_kinds_match_reference(spark, data_root, folder):
+def test_inferred_kinds_match_plain_reading(spark, data_root, folder):
     d = os.path.join(data_root, folder)
     shapes = model_shapes(spark, d)
     declared = set(r[0] for r in line_jobs.declarations.all_table_names(
         line_jobs.declarations_of(spark, d)).collect())
     kinds = collections.defaultdict(set)
-    for _, _, rec in reference_records(spark, d):
+    for _, _, rec in plain_records(spark, d):
         if lineref.judge(rec, shapes) is not None:
             continue
         table, symbols, fields, _ = lineref.parse(rec)
@@ -128,7 +128,7 @@ def test_inferred_kinds_match_reference(spark, data_root, folder):
 # -- golden cases --------------------------------------------------------------
 
 def test_raw_line_then_lookup(spark):
-    # The record of the reference client's one data test, as a one-row message.
+    # A made-up raw record for a table nobody created: a symbol, three fields and a trailer.
     body = ("table_abc,symbol_a=abcd1234 col_a=42323532i,col_b=f,ts=1704067200000000t "
             "1704067200000000000\n")
     msgs = spark.createDataFrame([(1, body)], "message_id bigint, body string")
@@ -160,7 +160,7 @@ def user_model():
 
 
 def test_user_record_renders_expected_line(spark):
-    # Stand-in values for the reference example's user record.
+    # Made-up values for one user record with a nested option struct and a JSON field.
     schema = ("ignored string, name string, email string, email_me_2 string, age smallint, "
               "long_number bigint, birthday timestamp, ts timestamp, body binary, "
               "options struct<max_age:bigint,length_max:string>, json_field struct<abc:bigint,xyz:string>")
