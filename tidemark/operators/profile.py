@@ -124,19 +124,29 @@ def duplicates(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def repeated_bodies(messages: DataFrame, key: str = "message_id", group: str = "sender",
+def message_digests(messages: DataFrame, key: str = "message_id", group: str = "sender",
                     body: str = "body", at: str = "received_at") -> DataFrame:
-    """Messages whose body repeats an earlier message of the same group.
+    """One small row per message: key, arrival time, group, and the SHA-256
+    digest and length of its body.  Bodies are read and hashed once here;
+    everything after works on these rows."""
+    return messages.select(key, at, group, F.sha2(F.col(body), 256).alias("_digest"),
+                           F.length(F.col(body)).alias("_len"))
+
+
+def repeated_bodies(digests: DataFrame, key: str = "message_id", group: str = "sender",
+                    at: str = "received_at") -> DataFrame:
+    """Messages whose body repeats an earlier message of the same group,
+    from ``message_digests`` rows.
 
     Bodies are matched by SHA-256 digest and length.  The earliest message
     per ``(group, digest)`` is found by a partial aggregate (safe under a
-    hot group), then joined back; adaptive execution splits a hot join key.
+    hot group), then joined back; adaptive execution splits a hot join key
+    and broadcasts the earliest-message side only when its measured size
+    is small.
     """
-    digest = [F.col(group), F.sha2(F.col(body), 256).alias("_digest"), F.length(F.col(body)).alias("_len")]
-    keyed = messages.select(key, at, *digest)
     order = F.struct(F.col(at), F.col(key))
-    first = keyed.groupBy(group, "_digest", "_len").agg(F.min(order).alias("_first"))
-    joined = keyed.join(first, [group, "_digest", "_len"])
+    first = digests.groupBy(group, "_digest", "_len").agg(F.min(order).alias("_first"))
+    joined = digests.join(first, [group, "_digest", "_len"])
     return joined.where(F.col(key) != F.col("_first")[key]).select(
         F.col(key),
         F.col("_first")[key].alias("first_message_id"),

@@ -205,11 +205,14 @@ def records_per_table_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retried_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages whose body repeats an earlier message of the same sender."""
-    from tidemark.operators.profile import repeated_bodies
+    """Messages whose body repeats an earlier message of the same sender.
+    Bodies are hashed once and the small digest rows staged, so the
+    aggregate and the join both read them instead of the bodies."""
+    from tidemark.operators.profile import message_digests, repeated_bodies
 
-    start(spark)
-    return repeated_bodies(messages(spark, data_dir))
+    ws = start(spark)
+    digests = ws.stage(message_digests(messages(spark, data_dir)), "message_digests")
+    return repeated_bodies(digests)
 
 
 def unpack_binary_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,7 +90,14 @@ def ingest(
     model = bind_json_types(model, df.schema)
     fq = ensure_table(spark, ws, model, table)
     tables.append(spark, conform(df, model, now), model, fq)
-    quarantine_records(spark, ws, rejects(df, model.with_table(table)), now)
+    bad = rejects(df, model.with_table(table))
+    # Probe with a scan of only the columns that can reject a record; the
+    # full-width quarantine scan runs only when there is something to keep.
+    if bad.select(F.lit(1)).limit(1).count():
+        quarantine_records(spark, ws, bad, now)
+    else:
+        create_plain_table(spark, ws.table(RECORD_QUARANTINE), RECORD_QUARANTINE_SCHEMA,
+                           ws.table_location(RECORD_QUARANTINE))
     return fq
 
 
