@@ -154,3 +154,12 @@ def test_recluster_keeps_rows_and_orders_files(spark, data_root):
         keys = [(x["device"] is not None, x["device"] or "", x["metric"] is not None, x["metric"] or "", x["ts"])
                 for x in r["rows"]]
         assert keys == sorted(keys)
+
+
+def test_quarantine_record_summary_counts_bad_grades(spark, data_root):
+    folder = d(data_root, "odd")
+    src = spark.read.parquet(os.path.join(folder, "sensor_readings.parquet")).select("grade").collect()
+    bad = sum(1 for r in src if r["grade"] not in (None, "") and (len(r["grade"]) != 1 or r["grade"] in " ,\"\\\n\r"))
+    rows = {(r["table_name"], r["reason"]): r["records"]
+            for r in ingest_jobs.quarantine_record_summary(spark, folder).collect()}
+    assert rows == ({("readings", "invalid char value in grade"): bad} if bad else {})

@@ -173,3 +173,16 @@ def commit_policy(spark: SparkSession, data_dir: str) -> DataFrame:
 
     start(spark)
     return commit_policies(declarations_of(spark, data_dir))
+
+
+def quarantine_record_summary(spark: SparkSession, data_dir: str, now: Now = RUN_TIME) -> DataFrame:
+    """Ingest readings and users, then count the records the typed write
+    path refused, per target table and reason, to watch what clients send
+    that cannot be stored."""
+    from tidemark.sources.ingest import RECORD_QUARANTINE
+
+    ws = start(spark)
+    readings_table(spark, data_dir, now, ws)
+    users_table(spark, data_dir, now, ws)
+    return spark.table(ws.table(RECORD_QUARANTINE)).groupBy("table_name", "reason").agg(
+        F.count(F.lit(1)).alias("records"))
