@@ -91,6 +91,10 @@ def apply_batches(spark: SparkSession, ws: Workspace, batches: DataFrame,
         m = bind_json_types(m, df.schema)
         accepted = df.join(refused, "batch_id", "left_anti").join(targets, "batch_id")
         accepted = accepted.withColumn("_target", F.coalesce(F.col("override"), F.lit(m.table_name)))
+        # Stage the accepted members once: every target's write and the
+        # returned report then read the same rows, and the validity joins
+        # run once however many target tables there are.
+        accepted = ws.stage(accepted, f"batch_members_{source}")
         accepted_by_source[source] = (m, key, accepted)
         # Only the distinct target names reach the driver.
         for r in accepted.select("_target").distinct().collect():

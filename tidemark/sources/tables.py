@@ -207,9 +207,8 @@ def recluster(spark: SparkSession, table: str, staging: str, model: Optional[Tab
         return
     rewritten = _written_partitions(spark, staging, part_cols)
     existing = {tuple(p[c] for c in part_cols) for p in partitions(spark, table)}
-    for values in rewritten:
+    for values, sub in rewritten:
         spec = ", ".join(f"`{c}` = {sql_string(v)}" for c, v in zip(part_cols, values))
-        sub = "/".join(f"{c}={v}" for c, v in zip(part_cols, values))
         path = f"{staging}/{sub}"
         if values in existing:
             spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION {sql_string(path)}")
@@ -218,27 +217,28 @@ def recluster(spark: SparkSession, table: str, staging: str, model: Optional[Tab
     spark.catalog.refreshTable(table.replace("`", ""))
 
 
-def _written_partitions(spark: SparkSession, path: str, part_cols: list[str]) -> list[tuple[str, ...]]:
-    """Partition values present under a freshly written folder (read from
-    the file listing, not the data)."""
+def _written_partitions(spark: SparkSession, path: str, part_cols: list[str]) -> list[tuple[tuple[str, ...], str]]:
+    """Partition values present under a freshly written folder, with the
+    relative folder of each as written (read from the file listing, not the
+    data)."""
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    found: list[tuple[str, ...]] = []
+    found: list[tuple[tuple[str, ...], str]] = []
 
-    def walk(p, depth, acc):
+    def walk(p, depth, acc, rel):
         for st in fs.listStatus(p):
             name = st.getPath().getName()
             if not st.isDirectory() or "=" not in name or name.startswith(("_", ".")):
                 continue
-            k, v = name.split("=", 1)
-            v = _unescape_path(v)
+            _, v = name.split("=", 1)
+            values, sub = acc + [_unescape_path(v)], rel + [name]
             if depth + 1 == len(part_cols):
-                found.append(tuple(acc + [v]))
+                found.append((tuple(values), "/".join(sub)))
             else:
-                walk(st.getPath(), depth + 1, acc + [v])
+                walk(st.getPath(), depth + 1, values, sub)
 
-    walk(hpath, 0, [])
+    walk(hpath, 0, [], [])
     return found
 
 
