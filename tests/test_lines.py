@@ -247,3 +247,38 @@ def test_record_judgement(spark, record, bad):
     df = spark.createDataFrame([(1, 1, record)], "message_id bigint, seq int, record string")
     reason = linereader.parse_records(df).collect()[0]["reason"]
     assert (reason is not None) == bad == (lineref.judge(record, {}) is not None)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_error_and_routing_reports_match_plain_reading(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    shapes = model_shapes(spark, d)
+    by_sender = collections.Counter()
+    bad_by_sender = collections.Counter()
+    by_table = collections.Counter()
+    bad_by_table = collections.Counter()
+    for r in messages(spark, d).select("sender", "received_at", "body").collect():
+        day = r["received_at"].astimezone(dt.timezone.utc).date() if r["received_at"].tzinfo else \
+            r["received_at"].date()
+        for rec in lineref.frame(r["body"]):
+            bad = lineref.judge(rec, shapes) is not None
+            head = rec
+            i, name = 0, []
+            while i < len(head) and head[i] not in ", ":
+                if head[i] == "\\" and i + 1 < len(head):
+                    name.append(head[i + 1])
+                    i += 2
+                else:
+                    name.append(head[i])
+                    i += 1
+            table = "".join(name)
+            by_sender[(r["sender"], day)] += 1
+            bad_by_sender[(r["sender"], day)] += bad
+            by_table[(table, day)] += 1
+            bad_by_table[(table, day)] += bad
+    got = {(x["sender"], x["day"]): (x["records"], x["bad_records"])
+           for x in line_jobs.line_error_summary(spark, d).collect()}
+    assert got == {k: (v, bad_by_sender[k]) for k, v in by_sender.items()}
+    got = {(x["table_name"], x["day"]): (x["records"], x["bad_records"])
+           for x in line_jobs.records_per_table_per_day(spark, d).collect()}
+    assert got == {k: (v, bad_by_table[k]) for k, v in by_table.items()}
