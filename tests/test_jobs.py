@@ -163,3 +163,40 @@ def test_quarantine_record_summary_counts_bad_grades(spark, data_root):
     rows = {(r["table_name"], r["reason"]): r["records"]
             for r in ingest_jobs.quarantine_record_summary(spark, folder).collect()}
     assert rows == ({("readings", "invalid char value in grade"): bad} if bad else {})
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_read_back_users_against_brute_force(spark, data_root, folder):
+    """Ingest then read back gives each source user with zero values absent,
+    options as a struct and json_field parsed."""
+    path = os.path.join(d(data_root, folder), "user_records.parquet")
+    src = spark.read.parquet(path).select(
+        "name", "email", "email_me_2", "age", "long_number",
+        F.unix_micros("birthday").alias("birthday"), F.unix_micros("ts").alias("ts"), "body",
+        "options", "json_field").collect()
+    zero_time, now_us = -62135596800000000, int(RUN_TIME.timestamp() * 1_000_000)
+
+    def nz(v):
+        return None if v in (0, "") else v
+
+    expected = collections.Counter()
+    for r in src:
+        ts = now_us if r["ts"] in (None, zero_time) else r["ts"]
+        birthday = None if r["birthday"] == zero_time else r["birthday"]
+        opts = r["options"]
+        options = (nz(opts["max_age"]) if opts else None, nz(opts["length_max"]) if opts else None)
+        jf = r["json_field"]
+        jf = None if jf is None or (nz(jf["abc"]) is None and nz(jf["xyz"]) is None) else (jf["abc"], jf["xyz"])
+        body = bytes(r["body"]) if r["body"] is not None else None
+        expected[(nz(r["name"]), nz(r["email"]), nz(r["email_me_2"]), nz(r["age"]), nz(r["long_number"]),
+                  birthday, ts, body, options, jf)] += 1
+    back = read_jobs.read_back_users(spark, d(data_root, folder))
+    got = collections.Counter()
+    for r in back.select("name", "email", "email_me_2", "age", "long_number",
+                         F.unix_micros("birthday").alias("birthday"), F.unix_micros("ts").alias("ts"),
+                         "body", "options", "json_field").collect():
+        o, j = r["options"], r["json_field"]
+        got[(r["name"], r["email"], r["email_me_2"], r["age"], r["long_number"], r["birthday"], r["ts"],
+             bytes(r["body"]) if r["body"] is not None else None,
+             (o["max_age"], o["length_max"]), None if j is None else (j["abc"], j["xyz"]))] += 1
+    assert got == expected
