@@ -200,3 +200,50 @@ def test_read_back_users_against_brute_force(spark, data_root, folder):
              bytes(r["body"]) if r["body"] is not None else None,
              (o["max_age"], o["length_max"]), None if j is None else (j["abc"], j["xyz"]))] += 1
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_read_back_readings_against_brute_force(spark, data_root, folder):
+    """Ingest then read back gives each storable reading with zero values
+    absent, location as a struct and attrs parsed (zeros inside kept)."""
+    path = os.path.join(d(data_root, folder), "sensor_readings.parquet")
+    src = spark.read.parquet(path).select(
+        "reading_id", "device", "site", "metric", "value", "raw_count", "status", "ok", "grade",
+        F.unix_micros("ts").alias("ts"), "sampled_ms", "location", "payload", "attrs", "trace_id").collect()
+    zero_time, now_us = -62135596800000000, int(RUN_TIME.timestamp() * 1_000_000)
+
+    def nz(v):
+        return None if v in (0, "") or v is False else v
+
+    def num(v):
+        return "nan" if isinstance(v, float) and v != v else v
+
+    def storable(g):
+        return g in (None, "") or (len(g) == 1 and g not in " ,\"\\\n\r")
+
+    expected = collections.Counter()
+    for r in src:
+        if not storable(r["grade"]):
+            continue
+        loc = r["location"]
+        location = tuple(nz(loc[k]) if loc else None for k in ("lat", "lon", "alt_m"))
+        a = r["attrs"]
+        empty = a is None or (nz(a["firmware"]) is None and nz(a["battery"]) is None and not a["flags"])
+        attrs = None if empty else (a["firmware"], num(a["battery"]), tuple(a["flags"]) if a["flags"] is not None else None)
+        expected[(nz(r["reading_id"]), nz(r["device"]), nz(r["site"]), nz(r["metric"]), num(nz(r["value"])),
+                  nz(r["raw_count"]), r["status"], nz(r["ok"]), nz(r["grade"]),
+                  now_us if r["ts"] in (None, zero_time) else r["ts"],
+                  None if r["sampled_ms"] in (None, 0) else r["sampled_ms"] * 1000, location,
+                  bytes(r["payload"]) if r["payload"] is not None else None, attrs, nz(r["trace_id"]))] += 1
+    back = read_jobs.read_back_readings(spark, d(data_root, folder))
+    got = collections.Counter()
+    cols = [F.unix_micros(c).alias(c) if c in ("ts", "sampled_ms") else F.col(c) for c in back.columns]
+    for r in back.select(*cols).collect():
+        o, a = r["location"], r["attrs"]
+        got[(r["reading_id"], r["device"], r["site"], r["metric"], num(r["value"]), r["raw_count"], r["status"],
+             r["ok"], r["grade"], r["ts"], r["sampled_ms"], (o["lat"], o["lon"], o["alt_m"]),
+             bytes(r["payload"]) if r["payload"] is not None else None,
+             None if a is None else (a["firmware"], num(a["battery"]),
+                                     tuple(a["flags"]) if a["flags"] is not None else None),
+             r["trace_id"])] += 1
+    assert got == expected
