@@ -57,10 +57,11 @@ def test_quarantine_matches_plain_reading(spark, data_root, folder):
     assert got == expected
 
 
+@pytest.mark.parametrize("model_name,job", [("Reading", "load_reading_lines"), ("User", "load_user_lines")])
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_reading_lines_match_plain_reading(spark, data_root, folder):
+def test_typed_lines_match_plain_reading(spark, data_root, folder, model_name, job):
     d = os.path.join(data_root, folder)
-    m = model(spark, d, "Reading")
+    m = model(spark, d, model_name)
     shapes = model_shapes(spark, d)
     kinds = {lf.column: lf.kind for lf in m.leaves()}
     expected = collections.Counter()
@@ -68,7 +69,7 @@ def test_reading_lines_match_plain_reading(spark, data_root, folder):
         if lineref.judge(rec, shapes) is not None:
             continue
         table, symbols, fields, trailer = lineref.parse(rec)
-        if table != "readings":
+        if table != m.table_name:
             continue
         vals = dict(symbols + fields)
         ts = lineref.event_micros(trailer, NOW_US)
@@ -82,8 +83,8 @@ def test_reading_lines_match_plain_reading(spark, data_root, folder):
         row.append(lineref.day_of(ts))
         expected[tuple(row)] += 1
 
-    df = line_jobs.load_reading_lines(spark, d)
-    cols = [F.unix_micros(c).alias(n) if n in ("ts", "sampled_ms") else c
+    df = getattr(line_jobs, job)(spark, d)
+    cols = [F.unix_micros(c).alias(n) if n in ("ts", "sampled_ms", "birthday") else c
             for n, c in ((n, F.col(n)) for n in df.columns)]
     got = collections.Counter()
     for r in df.select(*cols).collect():
@@ -93,7 +94,7 @@ def test_reading_lines_match_plain_reading(spark, data_root, folder):
                 v = "nan" if v != v else round(v, 6)
             elif isinstance(v, (bytes, bytearray)):
                 v = bytes(v)
-            elif n == "attrs" and v is not None:
+            elif n in ("attrs", "json_field") and v is not None:
                 v = lineref.json.dumps(lineref.json.loads(v), sort_keys=True)
             row.append(v)
         got[tuple(row)] += 1
