@@ -247,3 +247,20 @@ def test_read_back_readings_against_brute_force(spark, data_root, folder):
                                      tuple(a["flags"]) if a["flags"] is not None else None),
              r["trace_id"])] += 1
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_users_export_round_trips(spark, data_root, folder):
+    from tidemark.operators import compare
+    from tidemark.plans.common import start
+    from tidemark.sources import linereader, lines
+
+    ws = start(spark)
+    fq = ingest_jobs.users_table(spark, d(data_root, folder), ws=ws)
+    m = tables.model_of(spark, fq)
+    stored = spark.table(fq)
+    path = ws.path("lines", "users")
+    lines.write_lines(stored, m, path)
+    back = linereader.read_lines(spark, path, m, RUN_TIME)
+    r = compare.multiset_difference(stored, back, m).collect()[0]
+    assert r["rows_in"] == r["rows_out"] == stored.count() and r["unmatched"] == 0
