@@ -264,3 +264,21 @@ def test_users_export_round_trips(spark, data_root, folder):
     back = linereader.read_lines(spark, path, m, RUN_TIME)
     r = compare.multiset_difference(stored, back, m).collect()[0]
     assert r["rows_in"] == r["rows_out"] == stored.count() and r["unmatched"] == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_pages_export_round_trips(spark, data_root, folder):
+    from tidemark.operators import compare
+    from tidemark.operators.conform import conform
+    from tidemark.plans.common import model, read_table, start
+    from tidemark.sources import linereader, lines
+
+    ws = start(spark)
+    m = model(spark, d(data_root, folder), "PageRow")
+    rows = conform(read_table(spark, d(data_root, folder), "pages"), m, RUN_TIME)
+    path = ws.path("lines", "pages")
+    lines.write_lines(rows, m, path)
+    cols = [lf.column for lf in m.leaves()]
+    back = linereader.read_lines(spark, path, m, RUN_TIME)
+    r = compare.multiset_difference(rows.select(*cols), back.select(*cols), m).collect()[0]
+    assert r["rows_in"] == r["rows_out"] and r["unmatched"] == 0
