@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.session import prepare
 
-from . import chat, decontaminate, linededup, mixing, pages, quality, sharding
+from . import chat, decontaminate, jaccard, linededup, mixing, pages, quality, sharding
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -48,3 +48,8 @@ def extract_page_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rotate_speakers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every conversation from the side of each of its speakers."""
     return chat.perspectives(table(spark, sf_dir, "conversations"))
+
+
+def link_similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their four-word shingles."""
+    return jaccard.link_documents(table(spark, sf_dir, "documents"))
