@@ -13,8 +13,8 @@ in every segment.
 - Some segments to spare let each set leave out its smallest subsets, such as
   empty ones, which many sets share.
 
-Sets that share a signature are compared by size, by a 512-bit parity sketch
-that bounds their difference from below, and then exactly.  A group of near
+Sets that share a signature are compared by size, by parity sketches, which
+bound their difference from below, and then exactly on their texts.  A group of near
 copies is first tied to a few of its members; only what stays apart is
 compared across, so no group emits all its pairs.
 """
@@ -31,10 +31,11 @@ from pyspark.sql import functions as F
 
 from .components import components
 from .shared import hash_filter, may_hold, stage, unused
-from .words import FOLDED_WORDS, ODD, lists, mix, repeats, slices, tokens
+from .words import FOLDED_WORDS, ODD, buffer_of, mix, repeats, slices, tokens
 
 SHINGLE, PERCENT = 4, 85
-SKETCH = [f"s{i}" for i in range(8)]
+BITS = 512  # of the short sketch, which joins compare; the wide one has about as many as the set has shingles
+SKETCH = [f"s{i}" for i in range(BITS // 64)]
 LARGEST = 1 << 40
 
 
@@ -130,6 +131,21 @@ def signatures(hashes: np.ndarray, row: np.ndarray, sizes: np.ndarray, plan: Ban
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def sketches(hashes: np.ndarray, row: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Parity of the shingles that fall on each bit, ``width`` bits for each
+    row, packed to bytes, and the rows' limits.  As widths are powers of two, a
+    sketch folds to a shorter one by exclusive or."""
+    base = np.concatenate([[0], np.cumsum(width)])
+    odd = np.bincount(base[row] + (hashes.astype(np.int64) & (width[row] - 1)), minlength=base[-1]) & 1
+    return np.packbits(odd.astype(np.uint8)), base // 8
+
+
+def apart_at_least(x: np.ndarray, y: np.ndarray) -> int:
+    """The fewest shingles by which the sets of two wide sketches can differ."""
+    x, y = (x, y) if len(x) > len(y) else (y, x)
+    return int(np.bitwise_count(np.bitwise_xor.reduce(x.reshape(-1, len(y)), axis=0) ^ y).sum())
+
+
 def sets_of(docs: DataFrame, keep: list[str]) -> DataFrame:
     """The kept columns with each set's size, key and sketch.  Sets are equal
     where their 64-bit keys are; an empty set has no key."""
@@ -140,14 +156,15 @@ def sets_of(docs: DataFrame, keep: list[str]) -> DataFrame:
         for batch, data, limits in slices(batches, column):
             hashes, row, sizes = shingle_sets(data, limits)
             n = len(sizes)
-            odd = np.bincount(row * 512 + (hashes & np.uint64(511)).astype(np.int64), minlength=n * 512) & 1
-            bits = np.packbits(odd.astype(np.uint8).reshape(n, 512), axis=1).view(np.int64)
+            bits = sketches(hashes, row, np.full(n, BITS))[0].reshape(n, -1).view(np.int64)
+            wide, at = sketches(hashes, row, 1 << np.ceil(np.log2(np.maximum(sizes, BITS))).astype(np.int64))
+            wide = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(wide)])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(sizes), pa.array(set_keys(hashes, row, sizes).view(np.int64), mask=sizes == 0),
-                 *[pa.array(np.ascontiguousarray(b)) for b in bits.T]], [*keep, "_n", "_key", *SKETCH])
+                 *[pa.array(np.ascontiguousarray(b)) for b in bits.T], wide], [*keep, "_n", "_key", *SKETCH, "_wide"])
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema.fields[:-1]]
-    return texts.mapInArrow(run, ", ".join([*fields, "_n bigint", "_key bigint", *[f"{s} bigint" for s in SKETCH]]))
+    return texts.mapInArrow(run, ", ".join([*fields, "_n bigint", "_key bigint", *[f"{s} bigint" for s in SKETCH], "_wide binary"]))
 
 
 def signed(docs: DataFrame, plan: Bands, again: bool) -> DataFrame:
@@ -201,41 +218,46 @@ def may_link(a: str, b: str, percent: int) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (apart * (100 + percent) <= (100 - percent) * (n + m))
 
 
-def verified(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs of set keys (a, b) whose sets overlap enough, compared shingle by shingle."""
-    pairs = stage(pairs, "pairs")
+def verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs of set keys (a, b) whose sets overlap enough: first by their
+    wide sketches, then shingle by shingle from a text of each set."""
+    wide = sets.select("_key", "_n", "_wide")
+    both = (pairs.join(wide.toDF("a", "n", "x"), "a").join(wide.toDF("b", "m", "y"), "b"))
+
+    def near(batches):
+        for batch in batches:
+            total = (batch.column("n").to_numpy() + batch.column("m").to_numpy()) * (100 - percent)
+            keep = [apart_at_least(np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8)) * (100 + percent) <= t
+                    for x, y, t in zip(batch.column("x"), batch.column("y"), total)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    pairs = stage(both.select("a", "b", "n", "m", "x", "y").mapInArrow(near, "a bigint, b bigint"), "pairs")
     wanted = stage(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct(), "wanted")
     bitmap = hash_filter(wanted, "key")
 
-    def run(batches):
+    def texts(batches):
         done: set[int] = set()
-        for _, data, limits in slices(batches, "text"):
+        for batch, data, limits in slices(batches, "text"):
             hashes, row, sizes = shingle_sets(data, limits)
             keys = set_keys(hashes, row, sizes)
             use = (sizes > 0) & may_hold(bitmap, keys)
             for i in np.flatnonzero(use):
                 use[i] = int(keys[i]) not in done
                 done.add(int(keys[i]))
-            at = np.cumsum(use) - 1
-            here = use[row]
-            yield pa.RecordBatch.from_arrays([pa.array(keys[use].view(np.int64)),
-                                              lists(hashes[here].view(np.int64), at[row[here]], int(use.sum()))], ["key", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column("text")], ["key", "text"]).filter(pa.array(use))
 
-    sets = docs.select("text").mapInArrow(run, "key bigint, shingles array<bigint>").join(wanted, "key", "left_semi")
-    sets = stage(sets.dropDuplicates(["key"]), "sets")
-    both = (pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b"))
+    texts = docs.select("text").mapInArrow(texts, "key bigint, text string").join(wanted, "key", "left_semi")
+    texts = stage(texts.dropDuplicates(["key"]), "set-texts")
+    both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
 
     def compare(batches):
         for batch in batches:
-            x, y = batch.column("x"), batch.column("y")
             link = []
-            for i in range(batch.num_rows):
-                p, q = x[i].values.to_numpy(), y[i].values.to_numpy()
-                both = np.sort(np.concatenate([p, q]))
-                common = int((both[1:] == both[:-1]).sum())
-                link.append(100 * common >= percent * (len(p) + len(q) - common))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(link, pa.bool_()))
+            for x, y in zip(batch.column("x"), batch.column("y")):
+                hashes, _, sizes = shingle_sets(*buffer_of(pa.array([x.as_py(), y.as_py()])))
+                common = len(hashes) - len(np.unique(hashes))
+                link.append(100 * common >= percent * (len(hashes) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(link, pa.bool_()))
 
     return stage(both.select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint"), "links")
 
@@ -251,7 +273,7 @@ def linked_sets(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 .where(may_link("p", "q", percent)).select("a", "b"))
 
     near = found.where("key <> pivot").select(F.least("key", "pivot").alias("a"), F.greatest("key", "pivot").alias("b")).distinct()
-    links = verified(docs, pairs(near, "a", "b"), percent)
+    links = verified(docs, sets, pairs(near, "a", "b"), percent)
     groups = stage(components(links), "groups")
     # signatures whose sets still lie in several components
     placed = (found.select("sign", "key").join(groups.withColumnRenamed("node", "key"), "key", "left")
@@ -264,7 +286,7 @@ def linked_sets(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     across = apart.join(open_sets.alias("q"), (F.col("p.sign") == F.col("q.sign")) & (F.col("p.component") != F.col("q.component"))
                         & ((F.col("q.component") == F.col("q.main")) | (F.col("p.key") < F.col("q.key"))) & may_link("p", "q", percent))
     across = across.select(F.least("p.key", "q.key").alias("a"), F.greatest("p.key", "q.key").alias("b")).distinct()
-    return components(links.unionByName(verified(docs, across, percent)))
+    return components(links.unionByName(verified(docs, sets, across, percent)))
 
 
 def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -276,7 +298,7 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     no other."""
     members = stage(sets_of(docs, ["doc_id"]), "members")
     sets = stage(members.where("_key is not null").groupBy("_key")
-                 .agg(F.min("doc_id").alias("doc_id"), *[F.min(c).alias(c) for c in ["_n", *SKETCH]]), "distinct-sets")
+                 .agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ["_n", *SKETCH, "_wide"]]), "distinct-sets")
     groups = linked_sets(docs, sets, percent)
     named = sets.select("_key", "doc_id").join(groups.withColumnRenamed("node", "_key"), "_key", "left").withColumn(
         "component", F.coalesce("component", "_key"))

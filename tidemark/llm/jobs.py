@@ -11,7 +11,9 @@ from . import chat, decontaminate, jaccard, linededup, mixing, pages, quality, s
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    return prepare(spark).read.parquet(f"{sf_dir}/{name}.parquet")
+    spark = prepare(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 16 << 20)  # long texts come in smaller batches
+    return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
 def judge_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
