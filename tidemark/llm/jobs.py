@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.session import prepare
 
-from . import chat, decontaminate, jaccard, linededup, mixing, pages, quality, sharding
+from . import chat, decontaminate, jaccard, linededup, mixing, pages, quality, repeats, sharding
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -55,3 +55,8 @@ def rotate_speakers(spark: SparkSession, sf_dir: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word shingles."""
     return jaccard.link_documents(table(spark, sf_dir, "documents"))
+
+
+def remove_repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What remains of each document without the 200-byte strings found twice."""
+    return repeats.without_repeats(table(spark, sf_dir, "documents")).drop("kept")
