@@ -63,48 +63,50 @@ class Windows:
     def hash(self, start: np.ndarray, length) -> np.ndarray:
         return mix((self.total[start + length] - self.total[start]) * self.down[start] + np.asarray(length).astype(np.uint64))
 
-    def names(self) -> np.ndarray:
-        return self.hash(self.at, self.gram)
+    def runs(self, *kinds: np.ndarray) -> np.ndarray:
+        """First of each run of windows of one row with equal kinds."""
+        new = np.ones(len(self.start), bool)
+        new[1:] = self.row[1:] != self.row[:-1]
+        for kind in kinds:
+            new[1:] |= kind[1:] != kind[:-1]
+        return np.flatnonzero(new)
 
-    def part(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each window's short span: its number counted from the naming gram,
-        and the hash of the bytes that all its windows share."""
-        number = (self.at - self.start) // size
-        return number, self.hash(self.at - number * size, self.length - size + 1) + number.astype(np.uint64)
+    def only(self, first: np.ndarray, use: np.ndarray) -> None:
+        """Keep the windows of the runs in use."""
+        keep = np.repeat(use, np.diff(np.append(first, len(self.start))))
+        self.start, self.at, self.row = self.start[keep], self.at[keep], self.row[keep]
 
 
 def spans(w: Windows, step: int, filters: list[np.ndarray]) -> tuple[np.ndarray, ...]:
     """Spans of the step that the filters leave open: core, the hash of what
     all its windows share; full, the hash of all it covers; row, start, end."""
-    if not len(w.start):
-        none = np.zeros(0, np.int64)
-        return none.astype(np.uint64), none.astype(np.uint64), none, none, none
-    core, number = w.names(), np.zeros(len(w.start), np.int64)
-    use = may_hold(filters[0], core)
-    if step >= 1:
-        use &= may_hold(filters[1], core)
-        number, core = w.part(CHUNK)
+    first = w.runs(w.at)
+    core = w.hash(w.at[first], w.gram)
+    use = np.logical_and.reduce([may_hold(f, core) for f in filters[:2]])
+    if step:
+        w.only(first, use)
+        number = (w.at - w.start) // CHUNK  # short spans are counted from the naming gram
+        first = w.runs(w.at, number)
+        core = w.hash(w.at[first] - number[first] * CHUNK, w.length - CHUNK + 1) + number[first].astype(np.uint64)
+        use = np.ones(len(first), bool)
     if step == 2:
-        use &= may_hold(filters[2], core)
-        number = w.start
-    new = np.ones(len(use), bool)
-    new[1:] = (w.at[1:] != w.at[:-1]) | (number[1:] != number[:-1]) | (w.row[1:] != w.row[:-1])
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], len(new)) - 1
-    first, last = first[use[first]], last[use[first]]
+        use = may_hold(filters[2], core)
+        held = np.diff(np.append(first, len(w.start)))[use]
+        w.only(first, use)
+        core = np.repeat(core[use], held)
+        first, use = np.arange(len(w.start)), np.ones(len(w.start), bool)
+    last = np.append(first[1:], len(w.start)) - 1
+    first, last, core = first[use], last[use], core[use]
     start, end = w.start[first], w.start[last] + w.length
     # the place of the gram tells apart windows that lie differently in equal bytes
-    return core[first], mix(w.hash(start, end - start) + (w.at[first] - start).astype(np.uint64)), w.row[first], start, end
+    return core, mix(w.hash(start, end - start) + (w.at[first] - start).astype(np.uint64)), w.row[first], start, end
 
 
 def names_once_each(texts: DataFrame, length: int) -> DataFrame:
     def run(batches):
         for _, data, limits in slices(batches, "text"):
             w = Windows(data, limits, length)
-            new = np.ones(len(w.start), bool)
-            new[1:] = (w.at[1:] != w.at[:-1])
-            names = np.sort(w.names()[new]) if len(new) else np.zeros(0, np.uint64)
-            once, count = np.unique(names, return_counts=True)
+            once, count = np.unique(w.hash(w.at[w.runs(w.at)], w.gram), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(once.view(np.int64)), pa.array(count > 1)], ["name", "again"])
 
     return texts.select("text").mapInArrow(run, "name bigint, again boolean")
