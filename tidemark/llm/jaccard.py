@@ -33,7 +33,7 @@ from .components import components
 from .shared import hash_filter, may_hold, stage, unused
 from .words import FOLDED_WORDS, ODD, buffer_of, mix, repeats, slices, tokens
 
-SHINGLE, PERCENT = 4, 85
+PERCENT, WORDS = 85, 4  # of the union shared, and words in a shingle
 BITS = 512  # of the short sketch, which joins compare; the wide one has about as many as the set has shingles
 SKETCH = [f"s{i}" for i in range(BITS // 64)]
 LARGEST = 1 << 40
@@ -80,7 +80,7 @@ def bands(percent: int) -> Bands:
     return Bands(*np.array(rows, np.int64).T)
 
 
-def shingle_sets(data: np.ndarray, limits: np.ndarray, k: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def shingle_sets(data: np.ndarray, limits: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct shingles of each text: hashes, their rows, and set sizes.
     A text with fewer than k words has them all as its only shingle."""
     words = tokens(data, limits, FOLDED_WORDS)
@@ -146,7 +146,7 @@ def apart_at_least(x: np.ndarray, y: np.ndarray) -> int:
     return int(np.bitwise_count(np.bitwise_xor.reduce(x.reshape(-1, len(y)), axis=0) ^ y).sum())
 
 
-def sets_of(docs: DataFrame, keep: list[str]) -> DataFrame:
+def sets_of(docs: DataFrame, keep: list[str], words: int) -> DataFrame:
     """The kept columns with each set's size, key and sketch.  Sets are equal
     where their 64-bit keys are; an empty set has no key."""
     texts = docs.select(*[F.col(f"`{c}`") for c in keep], F.col("text").alias(unused(docs, "_text")))
@@ -154,7 +154,7 @@ def sets_of(docs: DataFrame, keep: list[str]) -> DataFrame:
 
     def run(batches):
         for batch, data, limits in slices(batches, column):
-            hashes, row, sizes = shingle_sets(data, limits)
+            hashes, row, sizes = shingle_sets(data, limits, words)
             n = len(sizes)
             bits = sketches(hashes, row, np.full(n, BITS))[0].reshape(n, -1).view(np.int64)
             wide, at = sketches(hashes, row, 1 << np.ceil(np.log2(np.maximum(sizes, BITS))).astype(np.int64))
@@ -167,7 +167,7 @@ def sets_of(docs: DataFrame, keep: list[str]) -> DataFrame:
     return texts.mapInArrow(run, ", ".join([*fields, "_n bigint", "_key bigint", *[f"{s} bigint" for s in SKETCH], "_wide binary"]))
 
 
-def signed(docs: DataFrame, plan: Bands, again: bool) -> DataFrame:
+def signed(docs: DataFrame, plan: Bands, words: int, again: bool) -> DataFrame:
     """Signatures with set keys.  Of the sets of one batch with the same
     signature, the first stands for all across batches, with ``more`` set; the
     others come with ``again``.  So a signature that very many sets share
@@ -179,7 +179,7 @@ def signed(docs: DataFrame, plan: Bands, again: bool) -> DataFrame:
         for batch in batches:
             found = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64))]
             for _, data, limits in slices([batch], "text"):
-                hashes, row, sizes = shingle_sets(data, limits)
+                hashes, row, sizes = shingle_sets(data, limits, words)
                 keys = set_keys(hashes, row, sizes)
                 new = np.zeros(len(sizes), bool)
                 for i, key in enumerate(keys.tolist()):
@@ -198,16 +198,16 @@ def signed(docs: DataFrame, plan: Bands, again: bool) -> DataFrame:
     return texts.mapInArrow(run, "sign bigint, key bigint, more boolean")
 
 
-def buckets(docs: DataFrame, plan: Bands) -> DataFrame:
+def buckets(docs: DataFrame, plan: Bands, words: int) -> DataFrame:
     """Sets that share a signature with another: sign, key, and one of the
     sets as pivot, another one for each signature."""
     same = Window.partitionBy("sign")
     mixed = F.col("key").bitwiseXOR(F.col("sign"))
-    first = (signed(docs, plan, False).withColumn("pivot", F.min(mixed).over(same).bitwiseXOR(F.col("sign")))
+    first = (signed(docs, plan, words, False).withColumn("pivot", F.min(mixed).over(same).bitwiseXOR(F.col("sign")))
              .withColumn("_more", F.max("more").over(same)).withColumn("_last", F.max(mixed).over(same).bitwiseXOR(F.col("sign")))
              .where("_more or pivot <> _last").select("sign", "key", "pivot"))
     first = stage(first, "buckets")
-    rest = signed(docs, plan, True).select("sign", "key").join(first.select("sign", "pivot").distinct(), "sign")
+    rest = signed(docs, plan, words, True).select("sign", "key").join(first.select("sign", "pivot").distinct(), "sign")
     return stage(first.unionByName(rest).distinct(), "buckets")
 
 
@@ -218,7 +218,7 @@ def may_link(a: str, b: str, percent: int) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (apart * (100 + percent) <= (100 - percent) * (n + m))
 
 
-def verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int, words: int) -> DataFrame:
     """The pairs of set keys (a, b) whose sets overlap enough: first by their
     wide sketches, then shingle by shingle from a text of each set."""
     wide = sets.select("_key", "_n", "_wide")
@@ -238,7 +238,7 @@ def verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int) -
     def texts(batches):
         done: set[int] = set()
         for batch, data, limits in slices(batches, "text"):
-            hashes, row, sizes = shingle_sets(data, limits)
+            hashes, row, sizes = shingle_sets(data, limits, words)
             keys = set_keys(hashes, row, sizes)
             use = (sizes > 0) & may_hold(bitmap, keys)
             for i in np.flatnonzero(use):
@@ -254,7 +254,7 @@ def verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int) -
         for batch in batches:
             link = []
             for x, y in zip(batch.column("x"), batch.column("y")):
-                hashes, _, sizes = shingle_sets(*buffer_of(pa.array([x.as_py(), y.as_py()])))
+                hashes, _, sizes = shingle_sets(*buffer_of(pa.array([x.as_py(), y.as_py()])), words)
                 common = len(hashes) - len(np.unique(hashes))
                 link.append(100 * common >= percent * (len(hashes) - common))
             yield batch.select(["a", "b"]).filter(pa.array(link, pa.bool_()))
@@ -262,10 +262,10 @@ def verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int) -
     return stage(both.select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint"), "links")
 
 
-def linked_sets(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def linked_sets(docs: DataFrame, sets: DataFrame, percent: int, words: int) -> DataFrame:
     """Components of linked sets: node, component.  ``sets`` has a row with
     size and sketch for each key."""
-    found = buckets(docs, bands(percent))
+    found = buckets(docs, bands(percent), words)
 
     def pairs(left: DataFrame, a: str, b: str) -> DataFrame:
         return (left.join(sets.select(F.col("_key").alias(a), F.struct("_n", *SKETCH).alias("p")), a)
@@ -273,7 +273,7 @@ def linked_sets(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 .where(may_link("p", "q", percent)).select("a", "b"))
 
     near = found.where("key <> pivot").select(F.least("key", "pivot").alias("a"), F.greatest("key", "pivot").alias("b")).distinct()
-    links = verified(docs, sets, pairs(near, "a", "b"), percent)
+    links = verified(docs, sets, pairs(near, "a", "b"), percent, words)
     groups = stage(components(links), "groups")
     # signatures whose sets still lie in several components
     placed = (found.select("sign", "key").join(groups.withColumnRenamed("node", "key"), "key", "left")
@@ -286,24 +286,38 @@ def linked_sets(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     across = apart.join(open_sets.alias("q"), (F.col("p.sign") == F.col("q.sign")) & (F.col("p.component") != F.col("q.component"))
                         & ((F.col("q.component") == F.col("q.main")) | (F.col("p.key") < F.col("q.key"))) & may_link("p", "q", percent))
     across = across.select(F.least("p.key", "q.key").alias("a"), F.greatest("p.key", "q.key").alias("b")).distinct()
-    return components(links.unionByName(verified(docs, sets, across, percent)))
+    return components(links.unionByName(verified(docs, sets, across, percent, words)))
 
 
-def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """One row for each document: doc_id, the size of its shingle set, and the
-    smallest doc_id among all it is linked with, directly or through others.
+def link_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORDS,
+                   keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """One row for each document: the kept columns, the size of its shingle
+    set, and the smallest doc_id among all it is linked with, directly or
+    through others.
 
     Texts without words have an empty set and are linked with nothing.  Equal
     sets are linked, whatever their ids; null ids count only where a group has
-    no other."""
-    members = stage(sets_of(docs, ["doc_id"]), "members")
+    no other.  ``group`` names the group itself, null for empty sets."""
+    members = stage(sets_of(docs, list(keep), words), "members")
     sets = stage(members.where("_key is not null").groupBy("_key")
                  .agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ["_n", *SKETCH, "_wide"]]), "distinct-sets")
-    groups = linked_sets(docs, sets, percent)
-    named = sets.select("_key", "doc_id").join(groups.withColumnRenamed("node", "_key"), "_key", "left").withColumn(
-        "component", F.coalesce("component", "_key"))
-    ids = stage(named, "named")
-    least = ids.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    ids = ids.join(least, "component").select("_key", "component_id")
-    return members.join(ids, "_key", "left").select(
-        "doc_id", F.col("_n").alias("n_shingles"), F.when(F.col("_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+    groups = linked_sets(docs, sets, percent, words)
+    ids = stage(sets.select("_key", "doc_id").join(groups.withColumnRenamed("node", "_key"), "_key", "left")
+                .withColumn("group", F.coalesce("component", "_key")), "named")
+    least = ids.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    members = members.select(*keep, "_n", "_key").join(ids.join(least, "group").select("_key", "group", "component_id"), "_key", "left")
+    return members.select(*keep, F.col("_n").alias("n_shingles"),
+                          F.when(F.col("_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "group")
+
+
+def one_of_each(docs: DataFrame, percent: int = PERCENT, words: int = WORDS) -> DataFrame:
+    """The documents without near copies: of each group of linked ones the one
+    with the smallest doc_id stays, with its own columns; null ids come last.
+    Texts without words all stay."""
+    row = unused(docs, "_row")
+    rows = stage(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    linked = stage(link_documents(rows, percent, words, ("doc_id", row)), "linked")
+    place = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col(row))
+    first = linked.where("group is not null").groupBy("group").agg(F.min(place).alias("first")).select(F.col("first")[row].alias(row))
+    kept = first.union(linked.where("group is null").select(row))
+    return rows.join(kept, row, "left_semi").drop(row)

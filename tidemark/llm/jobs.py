@@ -10,10 +10,14 @@ from tidemark.session import prepare
 from . import chat, decontaminate, jaccard, linededup, mixing, pages, quality, repeats, sharding
 
 
+def prepared(spark: SparkSession) -> SparkSession:
+    """The session with the settings these jobs need."""
+    prepare(spark).conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 16 << 20)  # long texts come in smaller batches
+    return spark
+
+
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    spark = prepare(spark)
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 16 << 20)  # long texts come in smaller batches
-    return spark.read.parquet(f"{sf_dir}/{name}.parquet")
+    return prepared(spark).read.parquet(f"{sf_dir}/{name}.parquet")
 
 
 def judge_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -54,7 +58,7 @@ def rotate_speakers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def link_similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word shingles."""
-    return jaccard.link_documents(table(spark, sf_dir, "documents"))
+    return jaccard.link_documents(table(spark, sf_dir, "documents")).drop("group")
 
 
 def remove_repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -73,14 +73,14 @@ def quotas(sources: DataFrame, shards: int = SHARDS, blocks: int = BLOCKS) -> Da
     return placed.groupBy("source", F.floor(F.col("place") / blocks).cast("long").alias("shard")).agg(F.count("*").alias("blocks"))
 
 
-def mix_plan(docs: DataFrame, weights=(1, 2, 3), seed: int = 17) -> DataFrame:
+def mix_plan(docs: DataFrame, weights=(1, 2, 3), seed: int = 17, keep: tuple[str, ...] = ("doc_id", "source")) -> DataFrame:
     """One row for each document with the words the mix takes from it.
 
     Sources, in order of code points with null last, get the weights in turn.
     ``taken`` counts a document's words once for each time they are used; a
     null or empty text has none.  The plan depends on the rows and the seed
     alone."""
-    rows = stage(with_size(docs, "size", ["doc_id", "source"]), "sizes")
+    rows = stage(with_size(docs, "size", list(keep)), "sizes")
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn("_one", F.lit(1)).withColumn("_all", F.lit(0))
     ranked = before(sources, ["_all"], [F.col("source").isNull(), F.col("source")], "_one", "rank")
     turn = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.col("rank") % len(weights) + 1).cast("int"))
@@ -95,4 +95,17 @@ def mix_plan(docs: DataFrame, weights=(1, 2, 3), seed: int = 17) -> DataFrame:
     rest = F.col("_words") - rounds * F.col("source_size")
     last = F.least(F.greatest(rest - F.col("_from"), F.lit(0)), F.col("size"))
     return (line.join(shares, F.col("source").eqNullSafe(F.col("_s")))
-            .select("doc_id", "size", "source_size", "target", (rounds * F.col("size") + last).cast("long").alias("taken"), "source"))
+            .select("doc_id", "size", "source_size", "target", (rounds * F.col("size") + last).cast("long").alias("taken"),
+                    *[c for c in keep if c != "doc_id"]))
+
+
+def mixed(docs: DataFrame, weights=(1, 2, 3), seed: int = 17) -> DataFrame:
+    """The mix itself: each document as often as the plan uses it, with its own
+    columns.  The one document of a source that the plan cuts comes whole if at
+    least half of it is used.  Texts without words are left out."""
+    row = unused(docs, "_row")
+    rows = stage(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    plan = mix_plan(rows, weights, seed, ("doc_id", "source", row)).where("size > 0")
+    times = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+    plan = plan.select(row, F.explode(F.array_repeat(F.lit(1), times))).select(row)
+    return rows.join(plan, row).drop(row)
