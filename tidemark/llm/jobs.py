@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.session import prepare
 
-from . import chat, decontaminate, jaccard, linededup, mixing, pages, quality, repeats, sharding
+from . import chat, decontaminate, jaccard, linededup, mixing, pages, pitmanyor, quality, repeats, sharding
 
 
 def prepared(spark: SparkSession) -> SparkSession:
@@ -64,3 +64,8 @@ def link_similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def remove_repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What remains of each document without the 200-byte strings found twice."""
     return repeats.without_repeats(table(spark, sf_dir, "documents")).drop("kept")
+
+
+def score_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probabilities of all documents under a model trained on most."""
+    return pitmanyor.score_documents(table(spark, sf_dir, "documents"))
