@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 # Standard padded base64: groups of four from A-Z a-z 0-9 + /, with '='
 # only as final padding.  Length is checked separately (multiple of four).
-_B64_BODY = r"^[A-Za-z0-9+/]*+={0,2}+$"
+_B64_BODY = r"^[A-Za-z0-9+/]*+={0,2}+\z"
 
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
 
@@ -51,9 +51,14 @@ def utf8_text(b: Column) -> Column:
 
 
 def is_json_object(s: Column) -> Column:
-    """True when ``s`` parses as a JSON object (null when ``s`` is null)."""
-    v = F.try_parse_json(s)
-    return v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
+    """True when the whole of ``s`` is one JSON object (null when ``s`` is null).
+
+    The parser stops at the end of a value, so the text is read once as the
+    only element of an array and once as the only member of an object: nothing
+    but blanks can follow a value in both.  Repeated keys and any length pass."""
+    element = F.json_array_length(F.concat(F.lit("["), s, F.lit("]"))) == 1
+    member = F.size(F.json_object_keys(F.concat(F.lit('{"x":'), s, F.lit("}")))) == 1
+    return s.rlike(r"^[ \t\r\n]*+\{") & F.when(s.isNotNull(), F.coalesce(element & member, F.lit(False)))
 
 
 def parse_json(s: Column, schema: T.DataType, strict: bool = True) -> Column:

@@ -46,16 +46,18 @@ SYMBOL_KV = r"(?s),((?:[^\\=,]++|\\.)*+)(=?)((?:[^\\,]++|\\.)*+)"
 # hold commas.
 FIELD_KV = r'(?s)(?:^|,)((?:[^\\=,"]++|\\.)*+)(=?)((?:[^\\,"]++|\\.|"(?:[^"\\]++|\\.)*+")*+)'
 # Text whose last quoted value never closes.
-UNCLOSED = r'(?s)^(?:[^\\"]++|\\.|"(?:[^"\\]++|\\.)*+")*+"(?:[^"\\]++|\\.)*+\\?$'
+UNCLOSED = r'(?s)^(?:[^\\"]++|\\.|"(?:[^"\\]++|\\.)*+")*+"(?:[^"\\]++|\\.)*+\\?\z'
 
-# Value forms.
-QUOTED = r'(?s)^"(?:[^"\\]++|\\.)*+"$'
-BARE = r"(?s)^(?:[^\\\"]++|\\.)*+$"
-INTEGER = r"^-?[0-9]+$"
-INTEGER_I = r"^-?[0-9]+i$"
-INTEGER_T = r"^-?[0-9]+t$"
-DECIMAL = r"^(?:[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?|NaN|\+Inf|-Inf)$"
-BOOLEAN = r"^(?:t|true|f|false)$"
+# Value forms.  They end in \z: $ would also match before a last line break.
+QUOTED = r'(?s)^"(?:[^"\\]++|\\.)*+"\z'
+BARE = r"(?s)^(?:[^\\\"]++|\\.)*+\z"
+INTEGER = r"^-?[0-9]+\z"
+INTEGER_I = r"^-?[0-9]+i\z"
+INTEGER_T = r"^-?[0-9]+t\z"
+DECIMAL = r"^(?:[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?|NaN|\+Inf|-Inf)\z"
+BOOLEAN = r"^(?:t|true|f|false)\z"
+
+MAX_MILLIS = (2 ** 63 - 1) // 1000
 
 # Integer ranges of the integer kinds.
 INT_RANGES = {
@@ -100,7 +102,7 @@ def _inner(raw: Column) -> Column:
 def generic_form_ok(raw: Column) -> Column:
     """Field value forms of tables without a model: quoted string,
     integer with ``i`` or ``t``, boolean word, decimal number, NaN, ±Inf."""
-    int_ok = (F.regexp_replace(raw, r"[it]$", "")).try_cast("bigint").isNotNull()
+    int_ok = (F.regexp_replace(raw, r"[it]\z", "")).try_cast("bigint").isNotNull()
     return (
         raw.rlike(QUOTED)
         | ((raw.rlike(INTEGER_I) | raw.rlike(INTEGER_T)) & int_ok)
@@ -129,7 +131,7 @@ def kind_form_ok(leaf: Leaf, raw: Column) -> Column:
     """Whether a raw field value has the line form of the leaf's kind."""
     kind = leaf.kind
     if kind in ("short", "int", "long"):
-        num = (F.regexp_replace(raw, "i$", "")).try_cast("bigint")
+        num = (F.regexp_replace(raw, r"i\z", "")).try_cast("bigint")
         return raw.rlike(INTEGER_I) & _in_range(num, kind)
     if kind == "byte":
         return raw.rlike(INTEGER) & _in_range((raw).try_cast("bigint"), kind)
@@ -145,9 +147,10 @@ def kind_form_ok(leaf: Leaf, raw: Column) -> Column:
     if kind in ("string", "uuid"):
         return raw.rlike(QUOTED)
     if kind == "date":
-        return raw.rlike(INTEGER) & (raw).try_cast("bigint").isNotNull()
+        ms = raw.try_cast("bigint")  # stored as microseconds, which must fit too
+        return raw.rlike(INTEGER) & ms.isNotNull() & ms.between(-MAX_MILLIS, MAX_MILLIS)
     if kind == "timestamp":
-        return raw.rlike(INTEGER_T) & (F.regexp_replace(raw, "t$", "")).try_cast("bigint").isNotNull()
+        return raw.rlike(INTEGER_T) & (F.regexp_replace(raw, r"t\z", "")).try_cast("bigint").isNotNull()
     if kind == "binary":
         return raw.rlike(QUOTED) & F.coalesce(codecs.is_base64_text(_inner(raw)), F.lit(False))
     if kind == "json":
@@ -162,10 +165,10 @@ def kind_value(leaf: Leaf, raw: Column) -> Column:
     kind = leaf.kind
     if kind in ("short", "int", "long", "byte"):
         target = {"byte": "tinyint", "short": "smallint", "int": "int", "long": "bigint"}[kind]
-        return (F.regexp_replace(raw, "i$", "")).try_cast(target)
+        return (F.regexp_replace(raw, r"i\z", "")).try_cast(target)
     if kind in ("float", "double"):
         # A column inferred as double may also have received integers (``5i``).
-        number = F.when(raw.rlike(INTEGER_I), F.regexp_replace(raw, "i$", "")).otherwise(raw)
+        number = F.when(raw.rlike(INTEGER_I), F.regexp_replace(raw, r"i\z", "")).otherwise(raw)
         d = (
             F.when(raw == "+Inf", F.lit(float("inf")))
             .when(raw == "-Inf", F.lit(float("-inf")))
@@ -181,7 +184,7 @@ def kind_value(leaf: Leaf, raw: Column) -> Column:
     if kind == "date":
         return F.timestamp_millis((raw).try_cast("bigint"))
     if kind == "timestamp":
-        return F.timestamp_micros((F.regexp_replace(raw, "t$", "")).try_cast("bigint"))
+        return F.timestamp_micros((F.regexp_replace(raw, r"t\z", "")).try_cast("bigint"))
     if kind == "binary":
         return codecs.from_base64_text(_inner(raw))
     if kind == "json":
@@ -252,10 +255,10 @@ def parse_records(
     """
     rec = F.col(record_col)
     df = records.withColumn("_head", F.regexp_extract(rec, HEAD, 1))
-    df = df.withColumn("_rest", F.substring(rec, F.length("_head") + 1, 1 << 30))
+    df = df.withColumn("_rest", F.substr(rec, F.length("_head") + 1))
     df = df.withColumn("_parts", F.regexp_extract_all(F.col("_rest"), F.lit(PART), 1))
     df = df.withColumn("_table_raw", F.regexp_extract(F.col("_head"), TABLE, 1))
-    df = df.withColumn("_sym_text", F.substring(F.col("_head"), F.length("_table_raw") + 1, 1 << 30))
+    df = df.withColumn("_sym_text", F.substr(F.col("_head"), F.length("_table_raw") + 1))
     n_parts = F.size("_parts")
     first_is_trailer = (n_parts == 1) & F.col("_parts")[0].rlike(INTEGER)
     df = df.withColumn(
@@ -289,7 +292,8 @@ def parse_records(
         n_parts > 0, F.length(F.array_join("_parts", " ")) + 1).otherwise(0))
     # Quotes only delimit values after the head; symbol values may hold them.
     unclosed = F.col("_rest").rlike(UNCLOSED)
-    trailer_ok = F.col("trailer").isNull() | F.col("trailer").try_cast("bigint").isNotNull()
+    trailer_ok = F.col("trailer").isNull() | (
+        F.col("trailer").rlike(INTEGER) & F.col("trailer").try_cast("bigint").isNotNull())
     keys = F.concat(F.col("sym_keys"), F.col("fld_keys"))
 
     structural = (
