@@ -105,7 +105,7 @@ def apply_batches(spark: SparkSession, ws: Workspace, batches: DataFrame,
         for s in sources:
             m, _, accepted = accepted_by_source[s]
             rows = conform(accepted.where(F.col("_target") == name), m, now)
-            tables.append(spark, rows, table_model, fq, fill_missing=True)
+            tables.append(spark, rows, m, fq, fill_missing=True)
     written = [
         accepted.select("batch_id", F.lit(source).alias("source"), F.col(key).alias("record_key"),
                         F.col("_target").alias("target_table"))

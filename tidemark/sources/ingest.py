@@ -139,6 +139,6 @@ def append_batch(
         table_model = merged_model(name, [m for _, m in group])
         fq = ensure_table(spark, ws, table_model, name)
         for df, model in group:
-            tables.append(spark, conform(df, model, now), table_model, fq, fill_missing=True)
+            tables.append(spark, conform(df, model, now), model, fq, fill_missing=True)
         written[name] = fq
     return written

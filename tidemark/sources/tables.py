@@ -19,9 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.model import PARTITION_COLUMN, ModelError, TableModel
+from tidemark.model import PARTITION_COLUMN, ModelError, TableModel, merged_model
 
 MODEL_PROPERTY = "tidemark.model"
+# Partitions of stream-fed tables: which stream wrote a row, and its
+# micro-batch.  Rows appended outside a stream carry these values.
+NO_STREAM = {"ingest_source": "append", "ingest_batch": -1}
 
 
 def sql_string(text: str) -> str:
@@ -152,18 +155,48 @@ def table_columns(spark: SparkSession, table: str) -> list[str]:
     return spark.table(table).columns
 
 
-def append(spark: SparkSession, df: DataFrame, model: TableModel, table: str, fill_missing: bool = False) -> None:
-    """Append conformed rows to a model table: no overwrite, merge or dedup.
-
-    With ``fill_missing`` the table's columns that ``df`` lacks are written
-    as NULL (a table shared by records of several models)."""
-    target = spark.table(table)
+def add_missing_columns(spark: SparkSession, df: DataFrame, model: TableModel, table: str) -> None:
+    """Add the columns of ``df`` that the table lacks, as when a model has
+    gained a field.  A column stored as another kind is an error."""
+    have = {c.lower() for c in table_columns(spark, table)}
+    new = [f for f in df.schema.fields if f.name.lower() not in have and f.name != PARTITION_COLUMN]
+    if not new:
+        return
+    owner = model_of(spark, table)
+    merged = merged_model(owner.table_name, [owner, model])
+    spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in new)})")
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({sql_string(MODEL_PROPERTY)} = {sql_string(merged.to_json())})")
+
+
+def fitted(spark: SparkSession, df: DataFrame, model: TableModel, table: str, fill_missing: bool = False) -> DataFrame:
+    """Rows conformed to ``model`` with the columns of the table.
+
+    The table grows by the columns it lacks.  Event time and partition follow
+    the table's own model: records with another time column give that time, and
+    with another partition unit are still filed under the table's.  With
+    ``fill_missing`` columns that ``df`` lacks become NULL; those that name a
+    stream's batch always get the values that stand for batch writes."""
+    add_missing_columns(spark, df, model, table)
+    target, owner = spark.table(table), model_of(spark, table)
+    if owner.time_column not in df.columns:
+        df = df.withColumn(owner.time_column, F.col(f"`{model.time_column}`"))
+    if owner.partition_pattern and (owner.partition_pattern, owner.time_column) != (model.partition_pattern, model.time_column):
+        df = df.withColumn(PARTITION_COLUMN, F.date_format(F.col(f"`{owner.time_column}`"), owner.partition_pattern))
+    for name, value in NO_STREAM.items():
+        if name in target.columns and name not in df.columns:
+            df = df.withColumn(name, F.lit(value))
     missing = [f for f in target.schema.fields if f.name not in df.columns]
     if missing and not fill_missing:
         raise ModelError("missing_columns", ", ".join(f.name for f in missing))
     for f in missing:
         df = df.withColumn(f.name, F.lit(None).cast(f.dataType))
-    layout(df, model).select(*target.columns).write.insertInto(table)
+    return layout(df, owner).select(*[F.col(f"`{c}`") for c in target.columns])
+
+
+def append(spark: SparkSession, df: DataFrame, model: TableModel, table: str, fill_missing: bool = False) -> None:
+    """Append rows conformed to ``model`` to a table: no overwrite, merge or
+    dedup, and no column lost (see ``fitted``)."""
+    fitted(spark, df, model, table, fill_missing).write.insertInto(table)
 
 
 def partitions(spark: SparkSession, table: str) -> list[dict[str, str]]:

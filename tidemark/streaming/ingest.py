@@ -32,8 +32,8 @@ from tidemark.sources import linereader, tables
 from tidemark.sources.ingest import LINE_QUARANTINE_SCHEMA, RECORD_QUARANTINE_SCHEMA
 from tidemark.streaming.policy import apply_policy
 
-BATCH_COLUMN = "ingest_batch"
-BATCH_PARTITION = [(BATCH_COLUMN, T.LongType())]
+SOURCE_COLUMN, BATCH_COLUMN = tables.NO_STREAM
+BATCH_PARTITION = [(SOURCE_COLUMN, T.StringType()), (BATCH_COLUMN, T.LongType())]
 
 
 def create_stream_table(spark: SparkSession, ws: Workspace, model: TableModel, name: Optional[str] = None) -> str:
@@ -48,20 +48,21 @@ def create_stream_plain_table(spark: SparkSession, ws: Workspace, name: str, sch
     fq = ws.table(name)
     if not tables.table_exists(spark, fq):
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {fq} ({cols}, `{BATCH_COLUMN}` bigint) USING parquet "
-                  f"PARTITIONED BY (`{BATCH_COLUMN}`) LOCATION {tables.sql_string(ws.table_location(name))}")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {fq} ({cols}, `{SOURCE_COLUMN}` string, `{BATCH_COLUMN}` bigint) USING parquet "
+                  f"PARTITIONED BY (`{SOURCE_COLUMN}`, `{BATCH_COLUMN}`) LOCATION {tables.sql_string(ws.table_location(name))}")
     return fq
 
 
-def overwrite_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Replace the rows of one micro-batch in a batch-partitioned table."""
+def overwrite_batch(df: DataFrame, table: str, batch_id: int, source: str = "stream") -> None:
+    """Replace the rows of one micro-batch of one stream in a table.  Streams
+    number their batches alike, so each must have its own ``source``."""
     spark = df.sparkSession
-    cols = [c for c in spark.table(table).columns if c != BATCH_COLUMN]
+    cols = [c for c in spark.table(table).columns if c not in (SOURCE_COLUMN, BATCH_COLUMN)]
     dynamic = [c for c in cols if c == PARTITION_COLUMN]
     data = [c for c in cols if c != PARTITION_COLUMN]
     view = f"tidemark_batch_{uuid.uuid4().hex}"
     df.select(*data, *dynamic).createOrReplaceTempView(view)
-    spec = f"`{BATCH_COLUMN}` = {int(batch_id)}" + "".join(f", `{c}`" for c in dynamic)
+    spec = f"`{SOURCE_COLUMN}` = {tables.sql_string(source)}, `{BATCH_COLUMN}` = {int(batch_id)}" + "".join(f", `{c}`" for c in dynamic)
     select = ", ".join(f"`{c}`" for c in data + dynamic)
     try:
         spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {select} FROM `{view}`")
@@ -91,9 +92,12 @@ def ingest_stream(
     now: Now = None,
     available_now: bool = False,
     table: Optional[str] = None,
+    source: str = "records",
 ) -> list[StreamingQuery]:
     """Append a stream of records to the model's table, and their rejects to
-    the record quarantine; one query and checkpoint per target table."""
+    the record quarantine; one query and checkpoint per target table.
+
+    Several streams may feed one table, each under its own ``source``."""
     check_source(sdf.schema, model)
     model = bind_json_types(model, sdf.schema)
     name = table or model.table_name
@@ -101,15 +105,15 @@ def ingest_stream(
     qfq = create_stream_plain_table(spark, ws, "quarantine_records", RECORD_QUARANTINE_SCHEMA)
 
     def write_rows(batch: DataFrame, batch_id: int) -> None:
-        overwrite_batch(tables.layout(conform(batch, model, now), model), fq, batch_id)
+        overwrite_batch(tables.fitted(spark, conform(batch, model, now), model, fq, True), fq, batch_id, source)
 
     def write_rejects(batch: DataFrame, batch_id: int) -> None:
         bad = rejects(batch, model.with_table(table)).withColumn("quarantined_at", now_column(now))
-        overwrite_batch(bad, qfq, batch_id)
+        overwrite_batch(bad, qfq, batch_id, f"{source} of {name}")
 
     return [
-        _start(sdf, write_rows, ws.checkpoint(name), model, available_now, _qname(name)),
-        _start(sdf, write_rejects, ws.checkpoint(f"quarantine_records_for_{name}"), model, available_now,
+        _start(sdf, write_rows, ws.checkpoint(f"{source}-{name}"), model, available_now, _qname(name)),
+        _start(sdf, write_rejects, ws.checkpoint(f"{source}-rejected-{name}"), model, available_now,
                _qname("quarantine_records")),
     ]
 
@@ -123,6 +127,7 @@ def ingest_line_stream(
     now: Now = None,
     available_now: bool = False,
     targets: Sequence[str] = ("models", "quarantine", "unmodeled"),
+    source: str = "lines",
 ) -> list[StreamingQuery]:
     """Load a stream of line messages (``message_id``, ``body``) into the
     chosen targets: ``models`` (modeled records into their tables),
@@ -146,11 +151,11 @@ def ingest_line_stream(
         def write_model(batch: DataFrame, batch_id: int, m=m, fq=fq) -> None:
             p = parsed(batch)
             try:
-                overwrite_batch(tables.layout(linereader.typed_rows(p, m, now), m), fq, batch_id)
+                overwrite_batch(tables.fitted(spark, linereader.typed_rows(p, m, now), m, fq, True), fq, batch_id, source)
             finally:
                 p.unpersist()
 
-        queries.append(_start(messages, write_model, ws.checkpoint(m.table_name), m, available_now,
+        queries.append(_start(messages, write_model, ws.checkpoint(f"{source}-{m.table_name}"), m, available_now,
                               _qname(m.table_name)))
 
     if "quarantine" in targets:
@@ -161,11 +166,11 @@ def ingest_line_stream(
             try:
                 bad = linereader.bad(p).select(
                     "message_id", "seq", "table_name", "record", "reason", now_column(now).alias("quarantined_at"))
-                overwrite_batch(bad, qfq, batch_id)
+                overwrite_batch(bad, qfq, batch_id, source)
             finally:
                 p.unpersist()
 
-        queries.append(_start(messages, write_bad, ws.checkpoint("quarantine_lines"), None, available_now,
+        queries.append(_start(messages, write_bad, ws.checkpoint(f"{source}-rejected"), None, available_now,
                               _qname("quarantine_lines")))
 
     if "unmodeled" in targets:
@@ -178,11 +183,11 @@ def ingest_line_stream(
                 kinds = sl.inferred_kinds(p, excluded)
                 for name, (fq, m) in sl.prepare_tables(s, ws, kinds, BATCH_PARTITION).items():
                     rows = linereader.typed_rows(p, m, now)
-                    overwrite_batch(tables.layout(rows, m), fq, batch_id)
+                    overwrite_batch(tables.layout(rows, m), fq, batch_id, source)
             finally:
                 p.unpersist()
 
-        queries.append(_start(messages, write_unmodeled, ws.checkpoint("unmodeled_tables"), None,
+        queries.append(_start(messages, write_unmodeled, ws.checkpoint(f"{source}-unmodeled"), None,
                               available_now, _qname("unmodeled_tables")))
     return queries
 
