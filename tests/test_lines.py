@@ -129,54 +129,49 @@ def test_inferred_kinds_match_plain_reading(spark, data_root, folder):
 # -- golden cases --------------------------------------------------------------
 
 def test_raw_line_then_lookup(spark):
-    # A made-up raw record for a table nobody created: a symbol, three fields and a trailer.
-    body = ("table_abc,symbol_a=abcd1234 col_a=42323532i,col_b=f,ts=1704067200000000t "
-            "1704067200000000000\n")
+    # A record made up for this test, of a table that no model declares.
+    body = "berth_log,quay=north\\ 7 draught_cm=612i,moored=t,left=1773030600000000t 1773032400000000000\n"
     msgs = spark.createDataFrame([(1, body)], "message_id bigint, body string")
     parsed = linereader.parse_records(linereader.frame_records(msgs))
     kinds = {r["column_name"]: r["kind"] for r in linereader.infer_schemas(parsed).collect()}
-    assert kinds == {"symbol_a": "symbol", "col_a": "long", "col_b": "boolean",
-                     "ts": "timestamp", "timestamp": "timestamp"}
+    assert kinds == {"quay": "symbol", "draught_cm": "long", "moored": "boolean",
+                     "left": "timestamp", "timestamp": "timestamp"}
     from tidemark.sources.schemaless import synthesized_model
-    m = synthesized_model("table_abc", kinds)
-    row = linereader.typed_rows(parsed, m).where(F.col("symbol_a") == "abcd1234").select("col_a").collect()
-    assert [r[0] for r in row] == [42323532]
-
-
-def user_model():
-    return TableModel("User", (
-        Field("ignored", None, "ignored"),
-        Field("name", "name", "string"),
-        Field("email", "email", "symbol"),
-        Field("email_me_2", "email_me_2", "string"),
-        Field("age", "age", "short"),
-        Field("long_number", "long_num", "long"),
-        Field("birthday", "birthday", "timestamp"),
-        Field("ts", "ts", "timestamp", designated=True),
-        Field("body", "body", "binary"),
-        Field("options", "options", "embedded", prefix="opts_", fields=(
-            Field("max_age", "max_age", "long"), Field("length_max", "length_max", "string"))),
-        Field("json_field", "json_field", "json"),
-    ), partition_by="DAY", max_uncommitted_rows=40000, commit_lag="240s")
-
-
-def test_user_record_renders_expected_line(spark):
-    # Made-up values for one user record with a nested option struct and a JSON field.
-    schema = ("ignored string, name string, email string, email_me_2 string, age smallint, "
-              "long_number bigint, birthday timestamp, ts timestamp, body binary, "
-              "options struct<max_age:bigint,length_max:string>, json_field struct<abc:bigint,xyz:string>")
+    m = synthesized_model("berth_log", kinds)
+    row = linereader.typed_rows(parsed, m).where(F.col("quay") == "north 7").select("draught_cm", "moored").collect()
+    assert [tuple(r) for r in row] == [(612, True)]
+
+
+def vessel_model():
+    return TableModel("Vessel", (
+        Field("scratch", None, "ignored"),
+        Field("call_sign", "call_sign", "symbol"),
+        Field("title", "title", "string"),
+        Field("decks", "decks", "short"),
+        Field("gross_kg", "gross_kg", "long"),
+        Field("launched", "launched", "timestamp"),
+        Field("log", "log", "binary"),
+        Field("hull", "hull", "embedded", prefix="hull_", fields=(
+            Field("length_cm", "length_cm", "long"), Field("paint", "paint", "string"))),
+        Field("crew", "crew", "json"),
+        Field("seen", "seen", "timestamp", designated=True),
+    ), partition_by="DAY")
+
+
+def test_nested_record_renders_expected_line(spark):
+    # A vessel made up for this test, with a nested struct and a JSON field.
+    schema = ("scratch string, call_sign string, title string, decks smallint, gross_kg bigint, launched timestamp, "
+              "log binary, hull struct<length_cm:bigint,paint:string>, crew struct<pilots:bigint,note:string>, seen timestamp")
     utc = dt.timezone.utc
-    row = ("anything", "Sam Sample", "sam@example.com", "sam.2@example.com", 45, 24325313426134,
-           dt.datetime(2024, 1, 1, tzinfo=utc), dt.datetime(2027, 1, 1, tzinfo=utc),
-           bytearray(b'{"key_1":"value_1"}'), (4325, "455"), (245, "This is a test"))
+    row = ("left out", "QX7 TT", "Gull \"Two\"", 3, 8120400, dt.datetime(1998, 6, 14, tzinfo=utc),
+           bytearray(b"low tide, two tugs"), (4210, "sea green"), (2, "radio on 12"), dt.datetime(2026, 3, 9, 5, tzinfo=utc))
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     df = spark.createDataFrame([row], schema)
-    out = lines.to_lines(conform(df, user_model(), RUN_TIME), user_model()).collect()[0][0]
+    out = lines.to_lines(conform(df, vessel_model(), RUN_TIME), vessel_model()).collect()[0][0]
     assert out == (
-        'users,email=sam@example.com name="Sam Sample",email_me_2="sam.2@example.com",age=45i,'
-        'long_num=24325313426134i,birthday=1704067200000000t,body="eyJrZXlfMSI6InZhbHVlXzEifQ==",'
-        'opts_max_age=4325i,opts_length_max="455",json_field="eyJhYmMiOjI0NSwieHl6IjoiVGhpcyBpcyBhIHRlc3QifQ==" '
-        '1798761600000000000\n')
+        'vessels,call_sign=QX7\\ TT title="Gull \\"Two\\"",decks=3i,gross_kg=8120400i,launched=897782400000000t,'
+        'log="bG93IHRpZGUsIHR3byB0dWdz",hull_length_cm=4210i,hull_paint="sea green",'
+        'crew="eyJwaWxvdHMiOjIsIm5vdGUiOiJyYWRpbyBvbiAxMiJ9" 1773032400000000000\n')
 
 
 def test_value_forms(spark):
