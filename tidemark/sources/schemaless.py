@@ -88,7 +88,7 @@ def widen(spark: SparkSession, ws: Workspace, fq: str, name: str, model: TableMo
     cols = ", ".join(f"`{lf.column}` {SPARK_TYPES[lf.kind].simpleString()}" for lf in new)
     spark.sql(f"ALTER TABLE {fq} ADD COLUMNS ({cols})")
     spark.sql(f"ALTER TABLE {fq} SET TBLPROPERTIES ("
-              f"{tables.sql_string(tables.MODEL_PROPERTY)} = {tables.sql_string(merged.to_json())})")
+              f"{tables.sql_string(tables.MODEL_PROPERTY)} = {tables.sql_string(tables.model_text(merged))})")
     return merged
 
 

@@ -35,7 +35,7 @@ def sql_string(text: str) -> str:
 def table_properties(model: TableModel) -> dict[str, str]:
     """Properties recording the model with its table."""
     props = {
-        MODEL_PROPERTY: model.to_json(),
+        MODEL_PROPERTY: model_text(model),
         "tidemark.kinds": ",".join(f"{lf.column}:{lf.kind}" for lf in model.leaves()),
         "tidemark.indexed": ",".join(lf.column for lf in model.indexed()),
         "tidemark.designated": model.designated.column if model.designated else "",
@@ -109,12 +109,19 @@ def create_table(
     return True
 
 
+def model_text(model: TableModel) -> str:
+    """The model as hexadecimal JSON: Spark hides property values in which it
+    sees a word such as "url", which "hourly" holds too."""
+    return model.to_json().encode().hex()
+
+
 def model_of(spark: SparkSession, table: str) -> TableModel:
     """The model recorded with a table."""
     rows = spark.sql(f"SHOW TBLPROPERTIES {table} ({sql_string(MODEL_PROPERTY)})").collect()
     if not rows or rows[0]["value"].startswith("Table "):
         raise ModelError("no_model", table)
-    return TableModel.from_json(rows[0]["value"])
+    text = rows[0]["value"]  # tables of earlier versions hold plain JSON
+    return TableModel.from_json(text if text.startswith("{") else bytes.fromhex(text).decode())
 
 
 def layout(df: DataFrame, model: TableModel) -> DataFrame:
@@ -165,7 +172,7 @@ def add_missing_columns(spark: SparkSession, df: DataFrame, model: TableModel, t
     owner = model_of(spark, table)
     merged = merged_model(owner.table_name, [owner, model])
     spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in new)})")
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({sql_string(MODEL_PROPERTY)} = {sql_string(merged.to_json())})")
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({sql_string(MODEL_PROPERTY)} = {sql_string(model_text(merged))})")
 
 
 def fitted(spark: SparkSession, df: DataFrame, model: TableModel, table: str, fill_missing: bool = False) -> DataFrame:
