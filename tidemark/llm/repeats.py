@@ -20,18 +20,23 @@ compared like the rest, so results are exact up to 64-bit hashes.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .shared import hash_filter, may_hold, stage
-from .words import BASE, INVERSES, POWERS, _powers, mix, slices
+from .words import BASE, INVERSES, POWERS, _powers, mix, repeats, slices
 
 LENGTH = 200
 BYTES = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 CHUNK = 8  # windows in a short span
+HELD = 1 << 20  # spans compared at once in a task
+SPAN = ["core", "full", "key", "start", "end"]
 
 
 class Windows:
@@ -102,33 +107,70 @@ def spans(w: Windows, step: int, filters: list[np.ndarray]) -> tuple[np.ndarray,
     return core, mix(w.hash(start, end - start) + (w.at[first] - start).astype(np.uint64)), w.row[first], start, end
 
 
+def unseen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows whose key has not come before in this task: equal texts are
+    known to repeat, so one stands for all."""
+    done: set[int] = set()
+    for batch in batches:
+        new = []
+        for key in batch.column("key").to_pylist():
+            new.append(key not in done)
+            done.add(key)
+        yield batch.filter(pa.array(new, pa.bool_()))
+
+
+def union(row: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The spans of each row with touching and overlapping ones made one, in order."""
+    if not len(row):
+        return row, start, end
+    order = np.lexsort((start, row))
+    row, start, end = row[order], start[order], end[order]
+    far = row * (int(end.max()) + 1)
+    reach = np.maximum.accumulate(far + end)
+    first = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (far[1:] + start[1:] > reach[:-1])))
+    last = np.append(first[1:], len(row)) - 1
+    return row[first], start[first], reach[last] - far[last]
+
+
 def names_once_each(texts: DataFrame, length: int) -> DataFrame:
     def run(batches):
-        for _, data, limits in slices(batches, "text"):
+        for _, data, limits in slices(unseen(batches), "text"):
             w = Windows(data, limits, length)
             once, count = np.unique(w.hash(w.at[w.runs(w.at)], w.gram), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(once.view(np.int64)), pa.array(count > 1)], ["name", "again"])
 
-    return texts.select("text").mapInArrow(run, "name bigint, again boolean")
+    return texts.select("key", "text").mapInArrow(run, "name bigint, again boolean")
 
 
 def open_spans(texts: DataFrame, length: int, step: int, filters: list[np.ndarray]) -> DataFrame:
+    """Spans of the step.  Those found twice in one batch are settled there:
+    they come merged, without hashes, and one row without a place tells other
+    tasks of each of their hashes."""
+    def settled(parts):
+        core, full, key, start, end = (np.concatenate(x) for x in zip(*parts))
+        again, seen = repeats(full)
+        keys, row = np.unique(key[again], return_inverse=True)
+        row, first, last = union(row, start[again], end[again])
+        hashes = lambda use: [pa.array(core[use].view(np.int64)), pa.array(full[use].view(np.int64))]
+        one = again & ~seen
+        for columns in ([*hashes(~again), *[pa.array(x[~again]) for x in (key, start, end)]],
+                        [*hashes(one), *[pa.nulls(int(one.sum()), pa.int64())] * 3],
+                        [*[pa.nulls(len(row), pa.int64())] * 2, pa.array(keys[row]), pa.array(first), pa.array(last)]):
+            yield pa.RecordBatch.from_arrays(columns, SPAN)
+
     def run(batches):
-        done: set[int] = set()  # equal texts are known to repeat; one stands for all
-        for batch, data, limits in slices(batches, "text"):
-            keys = batch.column("key").to_numpy()
-            new = np.zeros(len(keys), bool)
-            for i, key in enumerate(keys.tolist()):
-                new[i] = key not in done
-                done.add(key)
+        parts, held = [], 0
+        for batch, data, limits in slices(unseen(batches), "text"):
             core, full, row, start, end = spans(Windows(data, limits, length), step, filters)
-            use = new[row]
-            row = row[use]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (core[use].view(np.int64), full[use].view(np.int64), keys[row], start[use] - limits[row], end[use] - limits[row])],
-                ["core", "full", "key", "start", "end"])
+            parts.append((core, full, batch.column("key").to_numpy()[row], start - limits[row], end - limits[row]))
+            held += len(core)
+            if held >= HELD:
+                yield from settled(parts)
+                parts, held = [], 0
+        if parts:
+            yield from settled(parts)
 
-    return texts.select("key", "text").mapInArrow(run, "core bigint, full bigint, key bigint, start bigint, end bigint")
+    return texts.select("key", "text").mapInArrow(run, ", ".join(f"{c} bigint" for c in SPAN))
 
 
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -139,11 +181,29 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     found = []
     for step in range(3):
         rows = stage(open_spans(texts, length, step, filters), "spans")
-        kinds = stage(rows.groupBy("core", "full").agg(F.count("*").alias("n")), "span-kinds")
-        found.append(rows.join(kinds.where("n > 1").select("full").distinct(), "full", "left_semi").select("key", "start", "end"))
+        kinds = stage(rows.where("full is not null").groupBy("core", "full").agg(
+            (F.count("*") + F.count(F.when(F.col("key").isNull(), 1))).alias("n")), "span-kinds")
+        shared = kinds.where("n > 1").select("full").distinct()
+        found += [rows.where("full is null").select("key", "start", "end"),
+                  rows.where("key is not null").join(shared, "full", "left_semi").select("key", "start", "end")]
         if step < 2:
             filters.append(hash_filter(kinds.groupBy("core").count().where("count > 1"), "core"))
-    return found[0].unionByName(found[1]).unionByName(found[2])
+    return reduce(DataFrame.unionByName, found)
+
+
+def merged(spans: DataFrame) -> DataFrame:
+    """One row for each key with its spans merged and in order."""
+    def run(batches):
+        for batch in batches:
+            held = batch.column("spans")
+            flat, row = held.flatten(), pc.list_parent_indices(held).to_numpy()
+            row, start, end = union(row, flat.field("start").to_numpy(), flat.field("end").to_numpy())
+            at = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
+            places = pa.StructArray.from_arrays([pa.array(start), pa.array(end)], ["start", "end"])
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.ListArray.from_arrays(pa.array(at), places)], ["key", "spans"])
+
+    return spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")).mapInArrow(
+        run, "key bigint, spans array<struct<start:bigint,end:bigint>>")
 
 
 def cut(text: str | None, spans: list) -> tuple[int, int, int, str, bytes]:
@@ -171,9 +231,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("key"))
     copies = texts.groupBy("key").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).alias("end")).where(
         (F.col("n") > 1) & (F.col("end") >= length)).select("key", F.lit(0).cast("long").alias("start"), F.col("end").cast("long").alias("end"))
-    gone = repeated_spans(texts, length).unionByName(copies).groupBy("key").agg(
-        F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    gone = stage(gone, "removed")
+    gone = stage(merged(repeated_spans(texts, length).unionByName(copies)), "removed")
     bitmap = hash_filter(gone.select(F.xxhash64("key").alias("key")), "key")
     spread = F.xxhash64("key")
 

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLAB = 1 << 19  # bytes of text worked on at once
+SLAB = 1 << 17  # bytes of text worked on at once, so that work arrays stay in a core's cache
 ODD = np.uint64(0x9E3779B97F4A7C15)
 BASE = 0xD1342543DE82EF95  # odd, 5 mod 8: its powers repeat as late as possible
 
@@ -61,7 +61,7 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-POWERS, INVERSES = _powers(BASE, SLAB), _powers(pow(BASE, -1, 1 << 64), SLAB)
+POWERS, INVERSES = _powers(BASE, 4 * SLAB), _powers(pow(BASE, -1, 1 << 64), 4 * SLAB)
 
 
 def buffer_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -150,7 +150,7 @@ def repeats(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut batches into runs of rows with about half a megabyte of text, or one
+    """Cut batches into runs of rows with about 128 kB of text, or one
     longer text, with the bytes and limits of the column's texts.  Memory per
     task so depends on the longest text alone, about 40 times its size."""
     for batch in batches:
