@@ -131,6 +131,13 @@ def test_line_passages(spark):
     assert got == {1: (0, "a\nb\nc\nd\nx"), 2: (3, "y\n\nz"), 3: (0, "b\nc"), None: (0, None), 4: (0, "")}
 
 
+def test_line_passages_of_very_long_texts(spark):
+    same = "\n".join(f"line {i}" for i in range(60_000))
+    table = spark.createDataFrame([(1, same), (2, f"{same}\nown\nend"), (3, "x\nx\nx\nx\nx")], "doc_id long, text string")
+    got = {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in linededup.without_repeated_lines(table).collect()}
+    assert got == {1: (60_000, 0, same), 2: (60_002, 60_000, "own\nend"), 3: (5, 4, "x")}
+
+
 def test_page_text():
     text = "The reef is close to the shore and it is one of the places that we have seen from the boat."
     page = f"""<html><head><title>no</title></head><body><nav><a href=/>Home</a></nav><div class="cookie-notice">{text}</div>
