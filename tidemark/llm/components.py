@@ -17,7 +17,9 @@ def components(links: DataFrame) -> DataFrame:
     with the logarithm of the longest chain; a much-linked id is reduced to
     its minimum before the shuffle and split in the join."""
     low, high = F.least("a", "b"), F.greatest("a", "b")
+    shape = lambda t: t.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
     tree = stage(links.where("a <> b").select(high.alias("u"), low.alias("v")).distinct(), "links")
+    last = shape(tree)
     while True:
         both = tree.unionByName(tree.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
@@ -26,8 +28,8 @@ def components(links: DataFrame) -> DataFrame:
         joined = hung.join(least, "u")
         new = stage(joined.select("u", F.col("m").alias("v"))
                     .unionByName(joined.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))).distinct(), "links")
-        shape = lambda t: t.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if shape(new) == shape(tree):
+        now = shape(new)
+        if now == last:
             return new.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
                 new.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
-        tree = new
+        tree, last = new, now

@@ -286,7 +286,7 @@ def linked_sets(docs: DataFrame, sets: DataFrame, percent: int, words: int) -> D
     across = apart.join(open_sets.alias("q"), (F.col("p.sign") == F.col("q.sign")) & (F.col("p.component") != F.col("q.component"))
                         & ((F.col("q.component") == F.col("q.main")) | (F.col("p.key") < F.col("q.key"))) & may_link("p", "q", percent))
     across = across.select(F.least("p.key", "q.key").alias("a"), F.greatest("p.key", "q.key").alias("b")).distinct()
-    return components(links.unionByName(verified(docs, sets, across, percent, words)))
+    return components(groups.toDF("a", "b").unionByName(verified(docs, sets, across, percent, words)))
 
 
 def link_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORDS,
