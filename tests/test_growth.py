@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark import Field, TableModel
+from tidemark.model import ModelError
 from tidemark.functions import codecs
 from tidemark.session import prepare, workspace
-from tidemark.sources import linereader
+from tidemark.plans import ingest_jobs
+from tidemark.sources import linereader, schemaless, tables
 from tidemark.sources.ingest import append_batch, ingest
 from tidemark.streaming.ingest import await_all, ingest_line_stream, ingest_stream
 
@@ -31,6 +33,55 @@ def test_new_field_is_stored(spark):
     assert {(r.unit, r.n) for r in spark.table(fq).collect()} == {("p1", None), ("p2", 7)}
 
 
+def test_other_kind_is_refused(spark):
+    ws = workspace(prepare(spark))
+    fq = ingest(spark, ws, spark.createDataFrame([("p1", 7, at(1))], "unit string, n long, at timestamp"), model(Field("n", "n", "long")))
+    with pytest.raises(ModelError, match="kind_conflict"):
+        ingest(spark, ws, spark.createDataFrame([("p2", "x", at(1))], "unit string, n string, at timestamp"), model(Field("n", "n", "string")))
+    assert spark.table(fq).count() == 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_readings_model_grows(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    later = ["loc_lat", "loc_lon", "loc_alt_m", "attrs", "trace_id"]
+    whole = ingest_jobs.ingest_sensor_readings(spark, path)
+    arrived = spark.read.parquet(f"{path}/sensor_readings.parquet").groupBy("reading_id").agg(
+        F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    since = F.lit(ingest_jobs.GROWN_SINCE)
+    one_side = arrived.where((F.col("first") >= since) | (F.col("last") < since))  # copies may lie on both
+    expected = whole.join(one_side, "reading_id").select(
+        *[F.when(F.col("first") >= since, F.col(c)).alias(c) if c in later else F.col(c) for c in whole.columns])
+    grown = ingest_jobs.grow_readings_model(spark, path)
+    assert grown.columns == whole.columns and grown.count() == whole.count()
+    got = grown.join(one_side.select("reading_id"), "reading_id").select(*whole.columns)
+    assert not got.exceptAll(expected).count() and not expected.exceptAll(got).count()
+
+
+def test_rewrite_gives_files_narrow_ranges(spark):
+    ws = workspace(prepare(spark))
+    rows = spark.range(4000).selectExpr("concat('p', id % 97) unit", "timestamp'2026-02-01' + make_interval(0, 0, 0, 0, 0, 0, id) at")
+    fq = ingest(spark, ws, rows, model())
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tables.recluster(spark, fq, ws.path("recluster", "pumps"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = spark.table(fq).groupBy(F.input_file_name(), "ts_part").agg(F.min("unit").alias("low"), F.max("unit").alias("high")).collect()
+    ranges = sorted((r.ts_part, r.low, r.high) for r in files)
+    assert len(ranges) > 2 and spark.table(fq).count() == 4000
+    assert all(a[2] <= b[1] for a, b in zip(ranges, ranges[1:]) if a[0] == b[0])
+
+
+def test_table_names_that_differ_in_case_stay_apart(spark):
+    ws = workspace(prepare(spark))
+    for again in range(2):
+        lines = spark.createDataFrame([(f"Meter,k=a v=1i {again}",), (f"meter,k=b v=2i {again}",)], "record string")
+        found = schemaless.ingest_schemaless(spark, ws, linereader.parse_records(lines, []), [])
+    assert {n: [(r.k, r.v) for r in spark.table(t).collect()] for n, t in found.items()} == {
+        "Meter": [("a", 1)] * 2, "meter": [("b", 2)] * 2}
+
+
 def test_shared_table_keeps_its_own_partition_unit(spark):
     ws = workspace(prepare(spark))
     day = spark.createDataFrame([("p1", at(5))], "unit string, at timestamp")

@@ -8,6 +8,8 @@ lazy DataFrame.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import datetime, timezone
 from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,6 +101,10 @@ def orders_table(spark: SparkSession, data_dir: str, now: Now = RUN_TIME,
     return ingest(spark, ws, read_table(spark, data_dir, "orders"), m, now=now)
 
 
+# When the readings model gained its later fields.
+GROWN_SINCE = datetime(2026, 2, 15, tzinfo=timezone.utc)
+
+
 # -- declarations --------------------------------------------------------------
 
 def validate_table_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,6 +173,20 @@ def recluster_by_symbols(spark: SparkSession, data_dir: str, now: Now = RUN_TIME
     return spark.table(fq)
 
 
+def grow_readings_model(spark: SparkSession, data_dir: str, since: datetime = GROWN_SINCE, now: Now = RUN_TIME) -> DataFrame:
+    """Append readings received before ``since`` under a model without
+    location, attributes and trace id, and the later ones to the same table
+    once the model has gained them; earlier rows have NULL there."""
+    ws = start(spark)
+    full = model(spark, data_dir, "Reading")
+    short = replace(full, fields=tuple(f for f in full.fields if f.source not in ("location", "attrs", "trace_id")))
+    rows = read_table(spark, data_dir, "sensor_readings")
+    early = F.col("received_at") < F.lit(since)
+    ingest(spark, ws, rows.where(early), short, now=now)
+    fq = ingest(spark, ws, rows.where(~early), full, now=now)
+    return spark.table(fq).select(*[c for c, _ in full.stored_columns()])
+
+
 def commit_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The write settings each valid model's commit options turn into."""
     from tidemark.streaming.policy import commit_policies

@@ -10,6 +10,7 @@ through the same typed path as modeled tables.
 
 from __future__ import annotations
 
+import itertools
 import uuid
 from dataclasses import replace
 from typing import Mapping, Sequence
@@ -92,17 +93,29 @@ def widen(spark: SparkSession, ws: Workspace, fq: str, name: str, model: TableMo
     return merged
 
 
+def own_name(spark: SparkSession, ws: Workspace, name: str) -> str:
+    """The catalog's name for the table that records call ``name``.  The
+    catalog ignores case, so a name that differs from an earlier one in case
+    alone, or is taken by another kind of table, gets a number."""
+    for n in itertools.count():
+        own = f"{name}_{n}" if n else name
+        fq = ws.table(own)
+        if not tables.table_exists(spark, fq) or tables.recorded_name(spark, fq) == name:
+            return own
+
+
 def prepare_tables(spark: SparkSession, ws: Workspace, kinds: Mapping[str, Mapping[str, str]],
                    leading_partitions=()) -> dict[str, tuple[str, TableModel]]:
     """Create or widen one table per unmodeled table name."""
     out = {}
     for name, cols in sorted(kinds.items()):
         m = synthesized_model(name, cols).validate()
-        fq = ws.table(name)
-        if tables.create_table(spark, m, fq, ws.table_location(name), leading_partitions=leading_partitions):
+        own = own_name(spark, ws, name)
+        fq = ws.table(own)
+        if tables.create_table(spark, m, fq, ws.table_location(own), leading_partitions=leading_partitions):
             out[name] = (fq, m)
         else:
-            out[name] = (fq, widen(spark, ws, fq, name, m, leading_partitions))
+            out[name] = (fq, widen(spark, ws, fq, own, m, leading_partitions))
     return out
 
 

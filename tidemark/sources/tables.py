@@ -124,6 +124,14 @@ def model_of(spark: SparkSession, table: str) -> TableModel:
     return TableModel.from_json(text if text.startswith("{") else bytes.fromhex(text).decode())
 
 
+def recorded_name(spark: SparkSession, table: str) -> Optional[str]:
+    """The table name in the model recorded with a table, None without one."""
+    try:
+        return model_of(spark, table).table_name
+    except ModelError:
+        return None
+
+
 def layout(df: DataFrame, model: TableModel) -> DataFrame:
     """Arrange rows for writing.
 
@@ -165,12 +173,12 @@ def table_columns(spark: SparkSession, table: str) -> list[str]:
 def add_missing_columns(spark: SparkSession, df: DataFrame, model: TableModel, table: str) -> None:
     """Add the columns of ``df`` that the table lacks, as when a model has
     gained a field.  A column stored as another kind is an error."""
+    owner = model_of(spark, table)
+    merged = merged_model(owner.table_name, [owner, model])
     have = {c.lower() for c in table_columns(spark, table)}
     new = [f for f in df.schema.fields if f.name.lower() not in have and f.name != PARTITION_COLUMN]
     if not new:
         return
-    owner = model_of(spark, table)
-    merged = merged_model(owner.table_name, [owner, model])
     spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in new)})")
     spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({sql_string(MODEL_PROPERTY)} = {sql_string(model_text(merged))})")
 
@@ -222,7 +230,10 @@ def recluster(spark: SparkSession, table: str, staging: str, model: Optional[Tab
     """Rewrite a table so each partition's files are ordered by indexed
     symbols and event time, without changing any row.
 
-    The new files are written in full to ``staging`` first.  Only then does
+    Rows are dealt out by ranges of partition, symbols and time, so where a
+    partition needs several files, each covers its own range of symbols.  The
+    new files are written in full to ``staging`` first; if rows were appended
+    meanwhile, the table stays as it is and ``table_changed`` is raised.  Only then does
     each catalog partition switch to its new folder, one atomic catalog
     update per partition, so readers see either the old or the new files
     of a partition and never a mix.  The old files are left in place.
@@ -231,16 +242,18 @@ def recluster(spark: SparkSession, table: str, staging: str, model: Optional[Tab
     current = spark.table(table)
     part_cols = [c.name for c in spark.catalog.listColumns(table.replace("`", "")) if c.isPartition]
     keys = part_cols + [lf.column for lf in model.indexed()] + [model.time_column]
-    out = current
-    if part_cols:
-        out = out.hint("rebalance", *part_cols)
-    out = out.sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys])
+    before = set(current.inputFiles())
+    order = [F.col(f"`{k}`").asc_nulls_first() for k in keys]
+    out = current.repartitionByRange(*order).sortWithinPartitions(*order)
     writer = out.write.mode("errorifexists").format("parquet")
     for k, v in table_options(model).items():
         writer = writer.option(k, v)
     if part_cols:
         writer = writer.partitionBy(*part_cols)
     writer.save(staging)
+    spark.catalog.refreshTable(table.replace("`", ""))
+    if set(spark.table(table).inputFiles()) != before:
+        raise ModelError("table_changed", f"{table}: rows were written during the rewrite")
     if not part_cols:
         spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_string(staging)}")
         spark.catalog.refreshTable(table.replace("`", ""))
