@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 sys.path.insert(0, os.path.dirname(__file__))
 import brute
-from tidemark.llm import (chat, decontaminate, jaccard, linededup, mixing, pages, pitmanyor, quality, repeats, sharding)
+from tidemark.llm import (chat, components, decontaminate, jaccard, linededup, mixing, pages, pitmanyor, quality, repeats, sharding)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words int, _row string"
 
@@ -77,6 +77,15 @@ def test_links(docs, plain):
     assert rows(got, "doc_id", "n_shingles", "component_id") == Counter(brute.linked(plain))
 
 
+def test_components_of_chains_rings_and_repeated_links(spark):
+    chain = [(i, i + 1) for i in range(100, 160)]
+    ring = [(7, 9), (9, 11), (11, 7), (9, 7), (7, 9)]
+    hub = [(50, i) for i in range(20, 40)]
+    links = spark.createDataFrame(chain + ring + hub + [(5, 5)], "a long, b long")
+    expected = [(i, 100) for i in range(100, 161)] + [(i, 7) for i in (7, 9, 11)] + [(i, 20) for i in (50, *range(20, 40))]
+    assert rows(components.components(links), "node", "component") == Counter(expected)
+
+
 def test_one_of_each(docs, plain):
     kept = jaccard.one_of_each(docs)
     groups = {c for _, n, c in brute.linked(plain) if n}

@@ -232,7 +232,7 @@ def verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int, w
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     pairs = stage(both.select("a", "b", "n", "m", "x", "y").mapInArrow(near, "a bigint, b bigint"), "pairs")
-    wanted = stage(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct(), "wanted")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     bitmap = hash_filter(wanted, "key")
 
     def texts(batches):
