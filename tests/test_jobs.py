@@ -282,3 +282,18 @@ def test_pages_export_round_trips(spark, data_root, folder):
     back = linereader.read_lines(spark, path, m, RUN_TIME)
     r = compare.multiset_difference(rows.select(*cols), back.select(*cols), m).collect()[0]
     assert r["rows_in"] == r["rows_out"] and r["unmatched"] == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_rebuilt_readings_hold_no_retries(spark, data_root, folder):
+    from tidemark.session import prepare, workspace
+
+    path, ws = d(data_root, folder), workspace(prepare(spark))
+    count = lambda df: collections.Counter(r[0] for r in df.select(F.to_json(F.struct("*"))).collect())
+    typed = ingest_jobs.ingest_sensor_readings(spark, path)
+    retried = {r.message_id for r in line_jobs.retried_message_report(spark, path).collect()}
+    lines = line_jobs.load_reading_lines(spark, path)
+    kept = lines.where(~F.coalesce(F.col("message_id").isin(list(retried)), F.lit(False))).select(*typed.columns)
+    expected = collections.Counter(set(count(typed))) + count(kept)
+    for _ in range(2):  # the second run replaces the table of the first
+        assert count(line_jobs.rebuild_readings_without_retries(spark, path, ws=ws).select(*typed.columns)) == expected

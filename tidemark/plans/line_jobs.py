@@ -3,6 +3,7 @@ schema inference and traffic reports."""
 
 from __future__ import annotations
 
+import uuid
 from typing import Optional, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,12 @@ from pyspark.sql import functions as F
 
 from tidemark.model import TableModel
 from tidemark.operators import compare
-from tidemark.operators.conform import Now, conform
+from tidemark.operators.conform import Now, bind_json_types, conform, rejects
 from tidemark.plans.common import RUN_TIME, declarations_of, model, read_table, start
 from tidemark.plans.ingest_jobs import events_table, orders_table, readings_table, users_table
 from tidemark.session import Workspace, spread
 from tidemark.sources import declarations, linereader, lines, tables
-from tidemark.sources.ingest import ensure_table, quarantine_lines
+from tidemark.sources.ingest import ensure_table, quarantine_lines, quarantine_records
 
 # Records per exported text file; a reader frames each file whole.
 LINES_PER_FILE = 50_000
@@ -275,3 +276,31 @@ def ingest_all_reading_feeds(spark: SparkSession, data_dir: str, now: Now = RUN_
     tables.append(spark, linereader.typed_rows(parsed, m, now), m, fq)
     quarantine_lines(spark, ws, linereader.bad(parsed).where(F.col("table_name") == m.table_name), now)
     return spark.table(fq)
+
+
+def rebuild_readings_without_retries(spark: SparkSession, data_dir: str, now: Now = RUN_TIME,
+                                     ws: Optional[Workspace] = None) -> DataFrame:
+    """Rebuild the readings table of a workspace from both feeds without the
+    copies that client retries left: records resent with their id, and messages
+    whose body repeats an earlier one of their sender.
+
+    The new table is written in full under a name of its own before it takes
+    the place of the one there is."""
+    from tidemark.operators.profile import message_digests, repeated_bodies
+
+    ws = ws or start(spark)
+    records = read_table(spark, data_dir, "sensor_readings").dropDuplicates(["reading_id"])
+    m = bind_json_types(model(spark, data_dir, "Reading"), records.schema)
+    name = f"{m.table_name}_{uuid.uuid4().hex[:12]}"
+    built = ensure_table(spark, ws, m, name)
+    tables.append(spark, conform(records, m, now), m, built)
+    quarantine_records(spark, ws, rejects(records, m), now)
+    digests = ws.stage(message_digests(messages(spark, data_dir)), "message_digests")
+    first = messages(spark, data_dir).join(repeated_bodies(digests).select("message_id"), "message_id", "left_anti")
+    framed = linereader.frame_records(first, "body", keep=("message_id",))
+    parsed = ws.stage(linereader.parse_records(framed, line_models(spark, data_dir)), "parsed_records")
+    tables.append(spark, linereader.typed_rows(parsed, m, now), m, built)
+    quarantine_lines(spark, ws, linereader.bad(parsed).where(F.col("table_name") == m.table_name), now)
+    fq = ws.table(m.table_name)
+    tables.put_in_place(spark, built, fq)
+    return spark.table(fq)

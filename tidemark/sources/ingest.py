@@ -39,15 +39,20 @@ LINE_QUARANTINE_SCHEMA = T.StructType([
 ])
 
 
-def create_plain_table(spark: SparkSession, table: str, schema: T.StructType, location: Optional[str]) -> None:
-    """Create an unpartitioned Parquet table unless it exists."""
-    if tables.table_exists(spark, table):
-        return
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    sql = f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet"
-    if location:
-        sql += f" LOCATION '{location}'"
-    spark.sql(sql)
+def quarantine_table(spark: SparkSession, ws: Workspace, name: str, schema: T.StructType) -> str:
+    """Create a quarantine unless it exists; return its qualified name.  It is
+    partitioned by stream and batch, so that streams and appends share it."""
+    fq = ws.table(name)
+    if not tables.table_exists(spark, fq):
+        source, batch = tables.NO_STREAM
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {fq} ({cols}, `{source}` string, `{batch}` bigint) USING parquet "
+                  f"PARTITIONED BY (`{source}`, `{batch}`) LOCATION {tables.sql_string(ws.table_location(name))}")
+    return fq
+
+
+def append_to_quarantine(bad: DataFrame, table: str) -> None:
+    bad.select("*", *[F.lit(v).alias(k) for k, v in tables.NO_STREAM.items()]).write.insertInto(table)
 
 
 def ensure_table(spark: SparkSession, ws: Workspace, model: TableModel, name: Optional[str] = None) -> str:
@@ -60,19 +65,17 @@ def ensure_table(spark: SparkSession, ws: Workspace, model: TableModel, name: Op
 
 
 def quarantine_records(spark: SparkSession, ws: Workspace, bad: DataFrame, now: Now = None) -> str:
-    fq = ws.table(RECORD_QUARANTINE)
-    create_plain_table(spark, fq, RECORD_QUARANTINE_SCHEMA, ws.table_location(RECORD_QUARANTINE))
-    bad.select("table_name", "reason", "record", now_column(now).alias("quarantined_at")).write.insertInto(fq)
+    fq = quarantine_table(spark, ws, RECORD_QUARANTINE, RECORD_QUARANTINE_SCHEMA)
+    append_to_quarantine(bad.select("table_name", "reason", "record", now_column(now).alias("quarantined_at")), fq)
     return fq
 
 
 def quarantine_lines(spark: SparkSession, ws: Workspace, bad: DataFrame, now: Now = None) -> str:
     """Append bad line records (``message_id``, ``seq``, ``table_name``,
     ``record``, ``reason``) to the line quarantine."""
-    fq = ws.table(LINE_QUARANTINE)
-    create_plain_table(spark, fq, LINE_QUARANTINE_SCHEMA, ws.table_location(LINE_QUARANTINE))
-    bad.select("message_id", "seq", "table_name", "record", "reason",
-               now_column(now).alias("quarantined_at")).write.insertInto(fq)
+    fq = quarantine_table(spark, ws, LINE_QUARANTINE, LINE_QUARANTINE_SCHEMA)
+    append_to_quarantine(bad.select("message_id", "seq", "table_name", "record", "reason",
+                                    now_column(now).alias("quarantined_at")), fq)
     return fq
 
 
@@ -96,8 +99,7 @@ def ingest(
     if bad.select(F.lit(1)).limit(1).count():
         quarantine_records(spark, ws, bad, now)
     else:
-        create_plain_table(spark, ws.table(RECORD_QUARANTINE), RECORD_QUARANTINE_SCHEMA,
-                           ws.table_location(RECORD_QUARANTINE))
+        quarantine_table(spark, ws, RECORD_QUARANTINE, RECORD_QUARANTINE_SCHEMA)
     return fq
 
 

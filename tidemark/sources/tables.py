@@ -13,6 +13,7 @@ indexed symbols, the per-file record bound) are table ``OPTIONS``:
 
 from __future__ import annotations
 
+import uuid
 from typing import Iterable, Optional, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -214,6 +215,15 @@ def append(spark: SparkSession, df: DataFrame, model: TableModel, table: str, fi
     fitted(spark, df, model, table, fill_missing).write.insertInto(table)
 
 
+def put_in_place(spark: SparkSession, built: str, table: str) -> None:
+    """Give a finished table the name of another, which then goes by a name of
+    its own and keeps its files.  Both are catalog updates; after a stop between
+    them both tables are still whole under their own names."""
+    if table_exists(spark, table):
+        spark.sql(f"ALTER TABLE {table} RENAME TO {table[:-1]}_before_{uuid.uuid4().hex[:12]}`")
+    spark.sql(f"ALTER TABLE {built} RENAME TO {table}")
+
+
 def partitions(spark: SparkSession, table: str) -> list[dict[str, str]]:
     """Partition specs of a table, from the catalog."""
     out = []

@@ -29,7 +29,8 @@ from tidemark.model import PARTITION_COLUMN, TableModel
 from tidemark.operators.conform import Now, bind_json_types, check_source, conform, now_column, rejects
 from tidemark.session import Workspace
 from tidemark.sources import linereader, tables
-from tidemark.sources.ingest import LINE_QUARANTINE_SCHEMA, RECORD_QUARANTINE_SCHEMA
+from tidemark.sources.ingest import (
+    LINE_QUARANTINE, LINE_QUARANTINE_SCHEMA, RECORD_QUARANTINE, RECORD_QUARANTINE_SCHEMA, quarantine_table)
 from tidemark.streaming.policy import apply_policy
 
 SOURCE_COLUMN, BATCH_COLUMN = tables.NO_STREAM
@@ -43,16 +44,6 @@ def create_stream_table(spark: SparkSession, ws: Workspace, model: TableModel, n
     return fq
 
 
-def create_stream_plain_table(spark: SparkSession, ws: Workspace, name: str, schema: T.StructType) -> str:
-    """An unmodeled stream-fed table (quarantines), partitioned by batch."""
-    fq = ws.table(name)
-    if not tables.table_exists(spark, fq):
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {fq} ({cols}, `{SOURCE_COLUMN}` string, `{BATCH_COLUMN}` bigint) USING parquet "
-                  f"PARTITIONED BY (`{SOURCE_COLUMN}`, `{BATCH_COLUMN}`) LOCATION {tables.sql_string(ws.table_location(name))}")
-    return fq
-
-
 def overwrite_batch(df: DataFrame, table: str, batch_id: int, source: str = "stream") -> None:
     """Replace the rows of one micro-batch of one stream in a table.  Streams
     number their batches alike, so each must have its own ``source``."""
@@ -102,7 +93,7 @@ def ingest_stream(
     model = bind_json_types(model, sdf.schema)
     name = table or model.table_name
     fq = create_stream_table(spark, ws, model, name)
-    qfq = create_stream_plain_table(spark, ws, "quarantine_records", RECORD_QUARANTINE_SCHEMA)
+    qfq = quarantine_table(spark, ws, RECORD_QUARANTINE, RECORD_QUARANTINE_SCHEMA)
 
     def write_rows(batch: DataFrame, batch_id: int) -> None:
         overwrite_batch(tables.fitted(spark, conform(batch, model, now), model, fq, True), fq, batch_id, source)
@@ -159,7 +150,7 @@ def ingest_line_stream(
                               _qname(m.table_name)))
 
     if "quarantine" in targets:
-        qfq = create_stream_plain_table(spark, ws, "quarantine_lines", LINE_QUARANTINE_SCHEMA)
+        qfq = quarantine_table(spark, ws, LINE_QUARANTINE, LINE_QUARANTINE_SCHEMA)
 
         def write_bad(batch: DataFrame, batch_id: int) -> None:
             p = parsed(batch)
