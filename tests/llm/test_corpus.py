@@ -5,6 +5,7 @@ All texts are made up for the tests."""
 import os
 import random
 import sys
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -174,6 +175,19 @@ def test_model_beats_counts_on_held_out_texts(spark, data_root):
     assert [r.n_tokens for r in odd] == [1, 1]
 
 
+def test_rare_pairs_of_words_count_in_the_model(spark, monkeypatch):
+    monkeypatch.setattr(pitmanyor, "SHARE", 4)  # nearly every word and pair is rare, as in a large corpus
+    held = [i for i in range(4000, 5000) if zlib.crc32(str(i).encode()) % 7 == 2]
+    rng = random.Random(4)
+    texts = [(i, " ".join(f"a{j} b{j}" for j in rng.sample(range(40), 10))) for i in range(300)]
+    texts += [(held[0], "a1 b1 a2 b2 a3 b3"), (held[1], "a1 b2 a2 b3 a3 b1")]
+    scores = {r.doc_id: r for r in pitmanyor.score_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    seen, unseen = scores[held[0]], scores[held[1]]
+    assert seen.n_known == unseen.n_known == 7
+    assert seen.base_score == pytest.approx(unseen.base_score)
+    assert seen.score > unseen.score + 3  # each of three pairs is more than ten times as likely
+
+
 @pytest.mark.parametrize("run", [jaccard.link_documents, repeats.without_repeats, mixing.mix_plan, sharding.shard_plan,
                                  linededup.without_repeated_lines, pitmanyor.score_documents, mixing.mixed, jaccard.one_of_each])
 def test_empty_table(spark, run):

@@ -7,12 +7,13 @@ tables draw from all known words and one for unknown ones, evenly.  Gibbs
 sweeps seat each word's customers anew given all others, and predictive
 probabilities are averaged over the sweeps after the first.
 
-The parent keeps every word of the training texts and is sampled in tasks over
-the table of words.  A context keeps tables of its own for the pairs that make
-up at least 2**-20 of all tokens, a share that bounds them at any size of
-corpus; customers of its rarer pairs go straight to the parent.  Likewise words
-above that share are scored where the text is, and rarer ones are looked up
-with a join.
+Every pair of neighbouring words has a row with its customers and tables, so the
+model grows with the training texts.  Seats are sampled row by row: a row needs
+only the parent's probability of its word and the number of tables in its
+context, and a context may lie in any number of tasks.  A pair seen once has
+one table and is never sampled.  Words, contexts and pairs that make up at least
+2**-20 of all tokens are sent to every task, which no corpus can make more than
+2**20 each; rarer ones meet their values in joins, where none of them is hot.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from .shared import stage
 from .words import FOLDED_WORDS, lists, slices, tokens
 
-SHARE, CONTEXTS = 1 << 20, 1 << 17  # least share of common words and pairs, and of words in pairs
+SHARE = 1 << 20  # one in so many tokens makes a word, context or pair common
 END = np.uint64(0x5DEECE66D1234567)  # the token that closes every text
 SWEEPS, STRENGTH, DISCOUNT = 4, 1.0, 0.8
 
@@ -68,91 +69,133 @@ def seat(customers: np.ndarray, chance: np.ndarray, open_mass: np.ndarray, disco
     return tables
 
 
-def counted(texts: DataFrame, common: np.ndarray | None) -> DataFrame:
-    """Counts of words by hash, or of pairs of common words by their places."""
+def pair_keys(context, word):
+    """One hash for each pair of word hashes; ``pair_key`` is the same for columns."""
+    return context ^ (word << np.uint64(1))
+
+
+def pair_key(context: Column, word: Column) -> Column:
+    return context.bitwiseXOR(F.shiftleft(word, 1))
+
+
+def counted(texts: DataFrame) -> DataFrame:
+    """Counts of words by hash."""
     def run(batches):
         for batch in batches:
             found = [np.zeros(0, np.int64)]
             for _, data, limits in slices([batch], "text"):
-                hashes, _, begins = with_ends(data, limits)
-                if common is None:
-                    found.append(hashes.view(np.int64))
-                else:
-                    at = find(common, hashes.view(np.int64))
-                    pair = np.flatnonzero((at[1:] >= 0) & (at[:-1] >= 0) & ~begins[1:])
-                    found.append(at[pair] * CONTEXTS + at[pair + 1])
+                found.append(with_ends(data, limits)[0].view(np.int64))
             token, n = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(token), pa.array(n)], ["token", "n"])
 
     return texts.select("text").mapInArrow(run, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
 
 
+def counted_pairs(texts: DataFrame) -> DataFrame:
+    """Counts of neighbouring words by the hashes of both."""
+    def run(batches):
+        for batch in batches:
+            before, after = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+            for _, data, limits in slices([batch], "text"):
+                hashes, _, begins = with_ends(data, limits)
+                pair = np.flatnonzero(~begins[1:])
+                before.append(hashes[pair])
+                after.append(hashes[pair + 1])
+            before, after = np.concatenate(before), np.concatenate(after)
+            _, first, n = np.unique(pair_keys(before, after), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(before[first].view(np.int64)), pa.array(after[first].view(np.int64)), pa.array(n)],
+                                             ["context", "word", "n"])
+
+    return (texts.select("text").mapInArrow(run, "context bigint, word bigint, n bigint")
+            .groupBy("context", "word").agg(F.sum("n").alias("n")))
+
+
+def with_values(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """Join values by a key that both have.  Those marked ``common`` go to
+    every task, so only rows with a rare key are shuffled."""
+    common = F.broadcast(values.where("common").drop("common"))
+    rare = rows.join(common.select(key), key, "left_anti").join(values.where("not common").drop("common"), key)
+    return rows.join(common, key).unionByName(rare)
+
+
+def seated(rows: DataFrame, discount: float, seed: list[int]) -> DataFrame:
+    """Seat each row's ``n`` customers anew: sets ``tables`` from ``chance`` and ``mass``."""
+    names = [c for c in rows.columns if c not in ("chance", "mass")]
+
+    def run(batches):
+        for batch in batches:
+            n, chance, mass = (batch.column(c).to_numpy().astype(float) for c in ("n", "chance", "mass"))
+            rng = np.random.default_rng([*seed, batch.column(0)[0].as_py() & 0xFFFFFFFF] if len(n) else 0)
+            tables = pa.array(seat(n, chance, mass, discount, rng))
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in names], tables], [*names, "tables"])
+
+    kinds = dict(rows.dtypes)
+    return rows.mapInArrow(run, ", ".join([*[f"{c} {kinds[c]}" for c in names], "tables double"]))
+
+
 class Model:
-    """Bounded tables of common words and pairs, and the settings of the
-    parent's sweeps, from which any word's probability follows."""
+    """A table with a row for each word and pair of the training texts.
+
+    ``values`` has their hash as ``token``, their count ``n``, ``known`` (1 for
+    a word), ``base`` (a word's log10 probability by counts) and ``score``.  A
+    text's log10 probability is the sum of ``score`` over its words and pairs:
+    a word brings the parent's probability of itself and the chance that what
+    follows it comes from the parent, a pair what its own tables add."""
 
-    def __init__(self, words: DataFrame, texts: DataFrame, seed: int = 29):
+    def __init__(self, texts: DataFrame, seed: int = 29):
+        words = stage(counted(texts), "words")
         total = words.agg(F.sum("n"), F.count("*"), F.count(F.when(F.col("n") == 1, 1)), F.count(F.when(F.col("n") == 2, 1))).first()
         self.tokens, self.types = total[0] or 0, total[1]
-        self.discount = min(max(total[2] / max(total[2] + 2 * total[3], 1), 0.05), 0.95)
-        self.seed = seed
-        common = words.where(F.col("n") * SHARE >= self.tokens).toPandas().sort_values("token")  # at most SHARE rows
-        self.word, self.count = common["token"].to_numpy(np.int64), common["n"].to_numpy(np.int64)
-        self.context = self.word[self.count * CONTEXTS >= self.tokens]
-        pairs = counted(texts, self.context).where(F.col("n") * SHARE >= self.tokens).toPandas().sort_values("token")
-        self.pair, pair_count = pairs["token"].to_numpy(np.int64), pairs["n"].to_numpy(float)
-        before, after = self.pair // CONTEXTS, self.pair % CONTEXTS
-        place = find(self.word, self.context)
-        followed = self.count[place].astype(float)
-        size, known = len(self.context), np.bincount(before, pair_count, len(self.context))
-        tables = np.ones(len(self.pair))
-        self.sweeps, own, back = [], [], []
-        opened = float(self.types)
+        discount = min(max(total[2] / max(total[2] + 2 * total[3], 1), 0.05), 0.95)
+        pairs = stage(counted_pairs(texts), "pairs")
+        alone = pairs.groupBy("context").agg(F.count(F.when(F.col("n") == 1, 1)).alias("alone"), F.sum("n").alias("_n"))
+        alone = stage(alone.select("context", "alone", self.common("_n")), "contexts")
+        seats = with_values(pairs.where("n > 1"), alone, "context").withColumns({"tables": F.lit(1.0), "sum": F.lit(0.0)})
+        parent = words.withColumn("sum", F.lit(0.0))
+        opened, unknown = float(self.types), []
         for sweep in range(SWEEPS):
             # customers of a context's own tables reach the parent once for each table
-            moved = np.zeros(len(self.word))
-            moved[place] = np.bincount(after, tables - pair_count, size)
-            customers = self.tokens + moved.sum()
-            setting = (moved, opened, customers)
-            opened = words.mapInArrow(self._tables(setting, sweep), "tables double").agg(F.sum("tables")).first()[0] or 0.0
-            self.sweeps.append((moved, opened, customers))
-            chance = self.parent(self.word, self.count, self.sweeps[-1:], np.random.default_rng(seed + sweep))[place]
-            rare = np.maximum(followed - known, 0)
-            open_mass = STRENGTH + DISCOUNT * np.bincount(before, tables, size) + rare
-            tables = seat(pair_count, chance[after], open_mass[before], DISCOUNT, np.random.default_rng(seed - sweep - 1))
-            own.append((pair_count - DISCOUNT * tables) / (STRENGTH + followed[before]))
-            back.append((STRENGTH + DISCOUNT * np.bincount(before, tables, size) + rare) / (STRENGTH + known + rare))
-        self.own, self.back = np.mean(own[1:], axis=0), np.mean(back[1:], axis=0)
-        self.sweeps = self.sweeps[1:]
-        self.chance = self.parent(self.word, self.count, self.sweeps, np.random.default_rng(seed))
-
-    def _seated(self, word, count, sweep, rng):
-        moved, opened, _ = sweep
-        at = find(self.word, word)
-        customers = np.maximum(count + np.where(at >= 0, moved[at] if len(moved) else 0, 0), 1.0)
-        even = np.full(len(word), 1.0 / (self.types + 1))
-        return customers, seat(customers, even, np.full(len(word), STRENGTH + self.discount * opened), self.discount, rng)
-
-    def _tables(self, setting, sweep: int):
-        def run(batches):
-            for batch in batches:
-                word = batch.column("token").to_numpy()
-                rng = np.random.default_rng([self.seed, sweep, int(word[0]) & 0xFFFFFFFF] if len(word) else 0)
-                tables = self._seated(word, batch.column("n").to_numpy(), setting, rng)[1]
-                yield pa.RecordBatch.from_arrays([pa.array([float(tables.sum())])], ["tables"])
-        return run
-
-    def unknown(self, sweeps=None) -> float:
-        """The parent's probability of a word it has never seen."""
-        return float(np.mean([(STRENGTH + self.discount * t) / (STRENGTH + c) / (self.types + 1) for _, t, c in sweeps or self.sweeps]))
-
-    def parent(self, word, count, sweeps, rng) -> np.ndarray:
-        """The parent's probability of each word, averaged over sweeps."""
-        total = np.zeros(len(word))
-        for sweep in sweeps:
-            customers, tables = self._seated(word, count, sweep, rng)
-            total += (customers - self.discount * tables) / (STRENGTH + sweep[2])
-        return total / len(sweeps) + self.unknown(sweeps)
+            spared = seats.groupBy(F.col("word").alias("token")).agg(F.sum(F.col("n") - F.col("tables")).alias("spared"))
+            customers = F.greatest(F.col("count") - F.coalesce("spared", F.lit(0.0)), F.lit(1.0))
+            parent = parent.withColumnRenamed("n", "count").join(spared, "token", "left").select(
+                "token", "count", "sum", customers.alias("n"), F.lit(1 / (self.types + 1)).alias("chance"), F.lit(STRENGTH + discount * opened).alias("mass"))
+            parent = stage(seated(parent, discount, [seed, sweep, 0]), "parent")
+            found = parent.agg(F.sum("tables"), F.sum("n")).first()
+            opened, everyone = found[0] or 0.0, found[1] or 0.0
+            unknown.append((STRENGTH + discount * opened) / (STRENGTH + everyone) / (self.types + 1))
+            chance = (F.col("n") - discount * F.col("tables")) / (STRENGTH + everyone) + unknown[-1]
+            parent = parent.select("token", F.col("count").alias("n"), (F.col("sum") + chance * int(sweep > 0)).alias("sum"), chance.alias("chance"))
+            masses = seats.groupBy("context").agg((STRENGTH + DISCOUNT * (F.max("alone") + F.sum("tables"))).alias("mass"), F.sum("n").alias("_n"))
+            seats = with_values(seats.drop("tables"), parent.select(F.col("token").alias("word"), "chance", self.common("n")), "word")
+            seats = with_values(seats, masses.select("context", "mass", self.common("_n")), "context")
+            seats = stage(seated(seats, DISCOUNT, [seed, sweep, 1]), "seats").withColumn("sum", F.col("sum") + F.col("tables") * int(sweep > 0))
+            parent = parent.drop("chance")
+        self.unknown = float(np.mean(unknown[1:]))
+        self.values = stage(self._values(parent, pairs, seats), "values")
+
+    def common(self, n: str) -> Column:
+        return (F.col(n) * SHARE >= self.tokens).alias("common")
+
+    def _values(self, parent: DataFrame, pairs: DataFrame, seats: DataFrame) -> DataFrame:
+        """Rows of words and pairs from sums over the sweeps after the first."""
+        mean = F.col("sum") / (SWEEPS - 1)
+        pairs = (pairs.where("n = 1").withColumn("tables", F.lit(1.0))
+                 .unionByName(seats.select("context", "word", "n", mean.alias("tables"))))
+        contexts = pairs.groupBy("context").agg(F.sum("n").alias("_n"), (STRENGTH + DISCOUNT * F.sum("tables")).alias("mass"))
+        contexts = stage(contexts.select("context", "mass", (F.col("mass") / (STRENGTH + F.col("_n"))).alias("back"), self.common("_n")), "masses")
+        words = parent.select("token", "n", mean.alias("chance"))
+        own = with_values(pairs, words.select(F.col("token").alias("word"), "chance", self.common("n")), "word")
+        own = with_values(own, contexts.drop("back"), "context")
+        gain = F.log10(1 + (F.col("n") - DISCOUNT * F.col("tables")) / (F.col("mass") * F.col("chance")))
+        own = own.select(pair_key(F.col("context"), F.col("word")).alias("token"), "n", F.lit(0).alias("known"), F.lit(0.0).alias("base"), gain.alias("score"))
+        words = words.join(contexts.select(F.col("context").alias("token"), "back"), "token", "left").select(
+            "token", "n", F.lit(1).alias("known"), F.log10((F.col("n") + 1) / self.floor).alias("base"),
+            (F.log10("chance") + F.log10(F.coalesce("back", F.lit(1.0)))).alias("score"))
+        return words.unionByName(own)
+
+    @property
+    def floor(self) -> float:
+        return float(self.tokens + self.types + 1)
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -164,46 +207,33 @@ def score_documents(docs: DataFrame) -> DataFrame:
     of the text, ``score`` that of this one.  A null or empty text has its end
     alone.  Without training texts every word is unknown."""
     texts = docs.select("doc_id", "text", held_out(F.col("doc_id")).alias("held_out"))
-    train = texts.where("not held_out")
-    words = stage(counted(train, None), "words")
-    model = Model(words, train)
-    floor = model.tokens + model.types + 1
+    model = Model(texts.where("not held_out"))
+    common = model.values.where(model.common("n")).drop("n").toPandas().sort_values("token")  # at most 2 * SHARE rows
+    token, values = common["token"].to_numpy(np.int64), [common[c].to_numpy(float) for c in ("known", "base", "score")]
 
     def local(batches):
         for batch, data, limits in slices(batches, "text"):
             hashes, row, begins = with_ends(data, limits)
-            word, n = find(model.word, hashes.view(np.int64)), len(limits) - 1
-            context = find(model.context, hashes.view(np.int64))
-            before = np.where(begins, -1, np.append(-1, context[:-1]))
-            back, own = np.ones(len(word)), np.zeros(len(word))
-            if len(model.context):
-                back = np.where(before >= 0, model.back[before], 1.0)
-                pair = np.where((before >= 0) & (context >= 0), find(model.pair, before * CONTEXTS + context), -1)
-                own = np.where(pair >= 0, model.own[pair], 0.0) if len(model.pair) else own
-            common = word >= 0
-            chance, count = (np.where(common, x[word], 0) if len(x) else np.zeros(len(word)) for x in (model.chance, model.count))
-            score = np.log10(np.where(common, own + back * chance, back))
-            base = np.where(common, np.log10((count + 1) / floor), 0.0)
-            per = lambda x: pa.array(np.bincount(row, x, n))
+            n = len(limits) - 1
+            keys = np.stack([hashes, pair_keys(np.roll(hashes, 1), hashes)], axis=1).view(np.int64)
+            asked = np.stack([np.ones(len(hashes), bool), ~begins], axis=1)
+            keys, rows = keys[asked], np.repeat(row, 2)[asked.ravel()]
+            at = find(token, keys)
+            here = at >= 0
+            sums = [pa.array(np.bincount(rows[here], v[at[here]], n).astype(float)) for v in values]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("held_out"), pa.array(np.bincount(row, minlength=n)), per(common), per(base), per(score),
-                 lists(hashes.view(np.int64)[~common], row[~common], n)], ["doc_id", "held_out", "n_tokens", "known", "base", "own", "rare"])
-
-    def rates(batches):
-        for batch in batches:
-            word, count = batch.column("token").to_numpy(), batch.column("n").to_numpy()
-            rng = np.random.default_rng([model.seed, int(word[0]) & 0xFFFFFFFF] if len(word) else 0)
-            chance = np.log10(model.parent(word, count, model.sweeps, rng))
-            yield pa.RecordBatch.from_arrays([batch.column("token"), pa.array(np.log10((count + 1) / floor)), pa.array(chance)], ["token", "b", "s"])
+                [batch.column("doc_id"), batch.column("held_out"), pa.array(np.bincount(row, minlength=n)), *sums, lists(keys[~here], rows[~here], n)],
+                ["doc_id", "held_out", "n_tokens", "known", "base", "score", "rare"])
 
     kind = docs.select("doc_id").dtypes[0][1]
-    found = stage(texts.mapInArrow(local, f"doc_id {kind}, held_out boolean, n_tokens bigint, known double, base double, own double, rare array<bigint>")
+    found = stage(texts.mapInArrow(local, f"doc_id {kind}, held_out boolean, n_tokens bigint, known double, base double, score double, rare array<bigint>")
                   .withColumn("_row", F.monotonically_increasing_id()), "scores")
-    rare = words.where(F.col("n") * SHARE < model.tokens).mapInArrow(rates, "token bigint, b double, s double")
-    unseen_base, unseen = float(np.log10(1 / floor)), float(np.log10(model.unknown()))
-    rest = (found.select("_row", F.explode("rare").alias("token")).join(rare, "token", "left").groupBy("_row")
-            .agg(F.count("s").alias("k"), F.sum(F.coalesce("b", F.lit(unseen_base))).alias("b"), F.sum(F.coalesce("s", F.lit(unseen))).alias("s")))
+    rare = model.values.where(~model.common("n")).select("token", F.col("known").alias("k"), F.col("base").alias("b"), F.col("score").alias("s"))
+    rest = (found.select("_row", F.explode("rare").alias("token")).join(rare, "token").groupBy("_row")
+            .agg(F.sum("k").alias("k"), F.sum("b").alias("b"), F.sum("s").alias("s")))
     add = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
+    unknown = F.col("n_tokens") - add("known", "k")
     return found.drop("rare").join(rest, "_row", "left").select(
         "doc_id", "held_out", "n_tokens", add("known", "k").cast("long").alias("n_known"), F.lit(model.tokens).cast("long").alias("train_tokens"),
-        add("base", "b").alias("base_score"), add("own", "s").alias("score"))
+        (add("base", "b") + unknown * float(np.log10(1 / model.floor))).alias("base_score"),
+        (add("score", "s") + unknown * float(np.log10(model.unknown))).alias("score"))
