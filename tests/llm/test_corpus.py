@@ -73,6 +73,15 @@ def test_cutoffs_limit_false_rejection():
     assert wrong <= 20  # 5 % of 200, with room for chance
 
 
+def test_a_few_hundred_labels_are_enough_to_reject(spark):
+    rng = random.Random(8)
+    text = lambda mark: " ".join("".join(rng.choices("abcdefgh", k=5)) + mark for _ in range(80))
+    texts = [(i, text("" if i % 4 else "$#"), "de") for i in range(600)]  # made up: every fourth is full of symbols
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(500)], "doc_id long, quality int")
+    report = quality.quality_report(spark.createDataFrame(texts, "doc_id long, text string, lang string"), labels)
+    assert {r.doc_id for r in report.where("not kept").collect()} == set(range(0, 600, 4))
+
+
 def test_links(docs, plain):
     got = jaccard.link_documents(docs)
     assert rows(got, "doc_id", "n_shingles", "component_id") == Counter(brute.linked(plain))

@@ -1,18 +1,21 @@
 """Quality rules whose cutoffs come from labelled documents.
 
-Each rule compares a ratio measured on the text with a cutoff.  Cutoffs are
-learned for each stratum (by default the language) from labelled documents,
-so that with confidence ``1 - delta`` no rule of any stratum rejects more
-than its share of ``alpha`` of the good ones:
+Each rule measures a ratio on the text.  For each stratum (by default the
+language) half of the labelled documents, by a hash of their id, say how many
+points a ratio brings: one each time the share of bad documents that reach it
+is another ``2 ** 0.5`` times that of good ones.  A document's points are added
+up over the rules, and a single cutoff on the sum is learned from the other
+half, so that with confidence ``1 - delta`` no stratum rejects more than
+``alpha`` of its good documents:
 
 - For each candidate cutoff the exact binomial tail says how likely the few
-  rejected good documents seen would be if the true rate were above the limit.
+  rejected good documents seen would be if the true rate were above ``alpha``.
 - Candidates are tested from the loosest to the strictest and testing stops
   at the first failure, so many candidates cost no confidence.  ``delta`` is
-  split evenly over rules and strata.
+  split evenly over the strata.
 - Among the certified cutoffs the one is used that rejects the most bad
-  documents, less ten times the good ones.  A rule that gains nothing, or a
-  stratum with too few labels to certify anything, rejects nothing.
+  documents, less ten times the good ones.  A stratum where that gains nothing,
+  or with too few labels to certify anything, rejects nothing.
 """
 
 from __future__ import annotations
@@ -34,7 +37,7 @@ MEASURES = "struct<" + ",".join(f"{c}:bigint" for c in COUNTS) + ">"
 SYMBOLS, MARKS = np.zeros(256, bool), np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
 MARKS[list(b"!?")] = True
-LEVELS = 1000  # cutoffs are thousandths of a rule's scale
+LEVELS = 1000  # thousandths of a rule's scale, and more points than any document gets
 
 
 def measure(data: np.ndarray, limits: np.ndarray) -> list[np.ndarray]:
@@ -110,7 +113,7 @@ def binomial_tail(k: int, n: int, p: float) -> float:
 
 
 def choose_cutoff(level: np.ndarray, good: np.ndarray, bad: np.ndarray, limit: float, delta: float) -> int:
-    """The level above which a rule rejects, from counts of good and bad
+    """The level above which documents are rejected, from counts of good and bad
     documents by level; LEVELS rejects nothing."""
     order = np.argsort(level)[::-1]
     total_good, total_bad = int(good.sum()), int(bad.sum())
@@ -125,41 +128,65 @@ def choose_cutoff(level: np.ndarray, good: np.ndarray, bad: np.ndarray, limit: f
     return best
 
 
+def point_levels(level: np.ndarray, good: np.ndarray, bad: np.ndarray) -> list[int]:
+    """The levels of a rule that bring one more point each, ascending."""
+    order = np.argsort(level)[::-1]
+    share = lambda n: (np.cumsum(n[order]) + 1) / (n.sum() + 1)  # of those at this level or above
+    points = np.floor(2 * np.log2(share(bad) / share(good)))[::-1]
+    points = np.maximum.accumulate(np.maximum(points, 0)).astype(int)
+    return np.repeat(level[order][::-1], np.diff(points, prepend=0)).tolist()
+
+
+def points(levels: dict[str, Column], steps: Column) -> Column:
+    """The sum of a document's points; ``steps`` maps rules to their point levels."""
+    def reached(rule: str) -> Column:
+        return F.greatest(F.size(F.filter(steps[rule], lambda x: x <= levels[rule])), F.lit(0))
+
+    return F.least(reduce(Column.__add__, map(reached, levels)), F.lit(LEVELS))
+
+
 def learn_cutoffs(measures: DataFrame, labels: DataFrame, m: str, stratum: str, alpha: float, delta: float) -> DataFrame:
-    """A row for each stratum with labels: its value and each rule's cutoff.
+    """A row for each stratum with labels: its value, each rule's point levels
+    and the cutoff on the sum of points.
 
     A document id labelled both good and bad is left out."""
     marks = (labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull()).groupBy("doc_id")
              .agg(F.min("quality").alias("_low"), F.max("quality").alias("_good")).where("_low = _good").drop("_low"))
     levels = rule_levels(m)
-    rules = F.explode(F.array(*[F.struct(F.lit(k).alias("rule"), v.alias("level")) for k, v in levels.items()]))
-    seen = (measures.where(~base_failed(m)).join(marks, "doc_id")
-            .select(F.col(f"`{stratum}`").alias("stratum"), F.col("_good").alias("good"), rules.alias("r"))
-            .groupBy("stratum", "r.rule", "r.level")
-            .agg(F.sum(F.when(F.col("good") > 0, 1).otherwise(0)).alias("good"),
-                 F.sum(F.when(F.col("good") > 0, 0).otherwise(1)).alias("bad")))
-    seen = stage(seen, "rule-levels")
+    seen = stage(measures.where(~base_failed(m)).join(marks, "doc_id")
+                 .select(F.col(f"`{stratum}`").alias("stratum"), (F.col("_good") > 0).alias("is_good"),
+                         (F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0).alias("fits"), F.struct(*[v.alias(k) for k, v in levels.items()]).alias("levels")),
+                 "labelled")
+    counts = [F.count(F.when(F.col("is_good"), 1)).alias("good"), F.count(F.when(~F.col("is_good"), 1)).alias("bad")]
     strata = max(1, seen.select("stratum").distinct().count())
-    limit, share = alpha / len(levels), delta / (strata * len(levels))
+    kind = seen.schema["stratum"].dataType.simpleString()
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:  # at most LEVELS + 1 rows
+        found = point_levels(*(rows[c].to_numpy() for c in ("level", "good", "bad")))
+        return pd.DataFrame({"stratum": [rows["stratum"].iloc[0]], "rule": [rows["rule"].iloc[0]], "steps": [found]})
+
+    rules = F.explode(F.array(*[F.struct(F.lit(k).alias("rule"), F.col("levels")[k].alias("level")) for k in levels]))
+    steps = (seen.where("fits").select("stratum", "is_good", rules.alias("r")).groupBy("stratum", "r.rule", "r.level").agg(*counts)
+             .groupBy("stratum", "rule").applyInPandas(fit, f"stratum {kind}, rule string, steps array<int>"))
+    steps = stage(steps.groupBy(F.col("stratum").alias("_s")).agg(F.map_from_entries(F.collect_list(F.struct("rule", "steps"))).alias("steps")), "points")
 
     def choose(rows: pd.DataFrame) -> pd.DataFrame:  # at most LEVELS + 1 rows
-        cutoff = choose_cutoff(rows["level"].to_numpy(), rows["good"].to_numpy(), rows["bad"].to_numpy(),
-                               limit, share)
-        return pd.DataFrame({"stratum": [rows["stratum"].iloc[0]], "rule": [rows["rule"].iloc[0]], "cutoff": [cutoff]})
+        cutoff = choose_cutoff(*(rows[c].to_numpy() for c in ("level", "good", "bad")), alpha, delta / strata)
+        return pd.DataFrame({"stratum": [rows["stratum"].iloc[0]], "cutoff": [cutoff]})
 
-    kind = seen.schema["stratum"].dataType.simpleString()
-    cutoffs = seen.groupBy("stratum", "rule").applyInPandas(choose, f"stratum {kind}, rule string, cutoff int")
-    wide = cutoffs.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
-    return stage(wide, "cutoffs")
+    level = points({k: F.col("levels")[k] for k in levels}, F.col("steps"))
+    cutoffs = (seen.where("not fits").join(steps, F.col("stratum").eqNullSafe(F.col("_s"))).groupBy("stratum", level.alias("level")).agg(*counts)
+               .groupBy("stratum").applyInPandas(choose, f"stratum {kind}, cutoff int"))
+    return stage(cutoffs.join(steps, F.col("stratum").eqNullSafe(F.col("_s"))).drop("_s"), "cutoffs")
 
 
 def judged(measures: DataFrame, cutoffs: DataFrame, m: str, stratum: str) -> DataFrame:
     """Add booleans ``base_failed`` and ``kept`` for measured documents."""
-    over = [F.coalesce(v > F.col("_cut.cutoffs")[k], F.lit(False)) for k, v in rule_levels(m).items()]
-    cuts = cutoffs.select(F.col("stratum").alias("_stratum"), F.struct("cutoffs").alias("_cut"))
+    over = F.coalesce(points(rule_levels(m), F.col("_cut.steps")) > F.col("_cut.cutoff"), F.lit(False))
+    cuts = cutoffs.select(F.col("stratum").alias("_stratum"), F.struct("steps", "cutoff").alias("_cut"))
     failed = base_failed(m)
     return (measures.join(cuts, F.col(f"`{stratum}`").eqNullSafe(F.col("_stratum")), "left")
-            .withColumn("base_failed", failed).withColumn("kept", ~failed & ~reduce(Column.__or__, over))
+            .withColumn("base_failed", failed).withColumn("kept", ~failed & ~over)
             .drop("_stratum", "_cut"))
 
 
