@@ -144,6 +144,13 @@ def test_mix(docs):
     assert mixing.mixed(docs).columns == docs.columns
 
 
+def test_mix_keeps_tiny_sources_of_large_corpora(spark):
+    large = spark.range(9).select(F.col("id").alias("doc_id"), F.repeat(F.lit("a "), 1_000_000).alias("text"), F.lit("large").alias("source"))
+    tiny = spark.createDataFrame([(10, "word", "tiny")], "doc_id long, text string, source string")
+    row = mixing.mix_plan(large.union(tiny)).where("source = 'tiny'").first()
+    assert row.taken == row.target == 3
+
+
 def test_line_passages(spark):
     table = spark.createDataFrame([(1, "a\nb\nc\nd\nx"), (2, "y\nb\n\nc\nd\nz"), (3, "b\nc"), (None, None), (4, "")], "doc_id long, text string")
     got = {r.doc_id: (r.n_removed, r.text) for r in linededup.without_repeated_lines(table).collect()}

@@ -7,7 +7,8 @@ next block goes to the source with the highest quotient of target and
 so on, which gives whole quotas for every shard and keeps each shard's mix
 near the targets.  Each source then lays its documents in a seeded order and
 gives as many blocks from the start of that line as its quota says, starting
-over when the line ends.
+over when the line ends.  A source whose target is less than one block gives
+just its target.
 """
 
 from __future__ import annotations
@@ -87,7 +88,8 @@ def mix_plan(docs: DataFrame, weights=(1, 2, 3), seed: int = 17, keep: tuple[str
     aims = stage(targets(stage(ranked.drop("_one", "_all"), "sources"), turn), "targets")
     given = quotas(aims).groupBy(F.col("source").alias("_s")).agg(F.sum("blocks").alias("blocks"))
     block = (aims.agg(F.sum("target")).first()[0] or 0.0) / (SHARDS * BLOCKS)
-    words = F.least(F.round(F.coalesce("blocks", F.lit(0)) * F.lit(block)).cast("long"), MOST * F.col("source_size"))
+    given_words = F.when(F.col("target") < block, F.ceil("target")).otherwise(F.round(F.coalesce("blocks", F.lit(0)) * F.lit(block)))
+    words = F.least(given_words.cast("long"), MOST * F.col("source_size"))
     shares = stage(aims.join(given, F.col("source").eqNullSafe(F.col("_s")), "left")
                    .select(F.col("source").alias("_s"), "source_size", "target", words.alias("_words")), "shares")
     line = before(rows, ["source"], [F.xxhash64(F.lit(seed), "doc_id", "size"), F.col("doc_id"), F.col("size")], "size", "_from")
