@@ -173,6 +173,13 @@ def test_page_text():
     assert [pages.main_text(x) for x in (None, "", "<p", "<!-- open", "<nav>a</nav>")] == [""] * 5
 
 
+@pytest.mark.parametrize("before", ['<svg viewBox="0 0 1 1"/>', "<svg><svg><text>no</text></svg><text>no</text></svg>", "<button>Menu", "<object data=x>",
+                                    "<select><option>no<option>no", "<button><div>no</div></button>"])
+def test_graphics_and_controls_leave_the_article(before):
+    text = "The reef is close to the shore and it is one of the places that we have seen from the boat."
+    assert pages.main_text(f"<body>{before}<article><p>{text}</p></article><button>Send</button><svg></svg>") == text
+
+
 def test_speakers(spark):
     turns = [(1, 0, "system", "Be brief."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bo", None), (1, 3, "ann", "Bye"), (2, 0, None, "x"), (None, 0, "ann", "y")]
     got = chat.perspectives(spark.createDataFrame(turns, "conv_id int, turn int, role string, text string"), part_turns=3).collect()

@@ -41,9 +41,17 @@ HINTS = re.compile(r"""(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|c
     |menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|search|share|sharing|sidebar|social|sponsor\w*
     |subscribe|toolbar|widget)(?![a-z])""", re.I | re.X)
 ATTRIBUTES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-PARTS = re.compile(r"""<!--.*?(?:-->|\Z)
-    |<(script|style|noscript|template|title|iframe|svg|textarea|select|button|object)\b.*?(?:</\1\s*>|\Z)
-    |<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>
+INSIDE = r"""(?:[^>"']|"[^"]*"|'[^']*')*+"""  # the rest of a tag
+RAW = "script|style|noscript|template|title|iframe|textarea"
+# Scripts and the like run to the end of the page if never closed.  A graphic or
+# control without an end of its own ends at the next block-level tag.
+PARTS = re.compile(rf"""<!--.*?(?:-->|\Z)
+    |<(?P<raw>{RAW})\b.*?(?:</(?P=raw)\s*>|\Z)
+    |<svg\b{INSIDE}(?<=/)>
+    |<(?P<part>svg|select|button|object)\b{INSIDE}>(?:
+        (?:(?!</?(?P=part)\b).|<(?P=part)\b{INSIDE}(?:(?<=/)>|>(?:(?!</?(?P=part)\b).)*+</(?P=part)\s*>))*+</(?P=part)\s*>
+        |(?:(?!<!--|</?(?:{RAW}|svg|select|button|object|{"|".join(sorted(BLOCKS - {"option", "optgroup"}))})\b).)*+)
+    |<(?P<closing>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>{INSIDE})>
     |<[/!?a-z][^>]*(?:>|\Z)""", re.I | re.S | re.X)
 LONG, SHORT, LINKED, FUNCTION_WORDS = 200, 70, 0.5, 0.25
 WORD = re.compile(r"[^\W\d_]+")
@@ -69,7 +77,7 @@ def blocks(html: str):
         if m.start() > at:
             add(html[at:m.start()])
         at = m.end()
-        closing, tag = m[2], (m[3] or "").lower()
+        closing, tag = m["closing"], (m["tag"] or "").lower()
         if tag == "a":
             links = 0 if closing else 1
         elif tag == "br":
@@ -82,7 +90,7 @@ def blocks(html: str):
                     is_main = tag in ("article", "main")
                     mains += is_main
                     inside = main or (mains if is_main else 0)
-                    hint = not is_main and any(HINTS.search(a) for a in ATTRIBUTES.findall(m[4] or ""))
+                    hint = not is_main and any(HINTS.search(a) for a in ATTRIBUTES.findall(m["attributes"] or ""))
                     outside = around or hint or (tag in AROUND and not (tag == "header" and inside))
                     open_parts.append((tag, outside, inside))
                 elif any(tag == p[0] for p in open_parts):
