@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.session import prepare
 
-from . import chat, decontaminate, jaccard, linededup, mixing, pages, pitmanyor, quality, repeats, sharding
+from . import chat, decontaminate, infill, jaccard, linededup, mixing, pages, pieces, pitmanyor, quality, repeats, sharding
 
 
 def prepared(spark: SparkSession) -> SparkSession:
@@ -69,3 +71,22 @@ def remove_repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def score_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log probabilities of all documents under a model trained on most."""
     return pitmanyor.score_documents(table(spark, sf_dir, "documents"))
+
+
+def fill_in_middle(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Half of the documents with a part moved to the end, and proof that each
+    text can be put together again."""
+    out = infill.fill_in_middle(table(spark, sf_dir, "documents"))
+    digest = lambda text: F.sha2(text, 256)
+    return out.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+                      digest(infill.restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def encode_pieces(spark: SparkSession, sf_dir: str, model: str | None = None) -> DataFrame:
+    """Every document in SentencePiece ids, and back.  The model defaults to
+    the 32k byte-pair one in the folder that TOKENIZER_DIR names."""
+    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    out = pieces.decode_ids(pieces.encode_texts(table(spark, sf_dir, "documents"), model), model)
+    return out.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                      F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                      F.sha2("decoded", 256).alias("decoded_sha256"))
