@@ -100,7 +100,6 @@ def test_partition_and_cluster(df):
 
 def test_schema_on_write_widens_long_to_double(spark):
     from tidemark.sources import schemaless
-    from tidemark.streaming.ingest import BATCH_PARTITION, overwrite_batch
 
     ws = workspace(prepare(spark))
     # Made-up meter records: kwh first arrives as an integer, later as a decimal.
@@ -108,9 +107,8 @@ def test_schema_on_write_widens_long_to_double(spark):
     for batch_id, body in enumerate(waves):
         msgs = spark.createDataFrame([(batch_id, body)], "message_id bigint, body string")
         parsed = linereader.parse_records(linereader.frame_records(msgs))
-        kinds = schemaless.inferred_kinds(parsed, [])
-        for name, (fq, m) in schemaless.prepare_tables(spark, ws, kinds, BATCH_PARTITION).items():
-            overwrite_batch(tables.layout(linereader.typed_rows(parsed, m), m), fq, batch_id)
+        for _ in range(2):  # the second time the batch is there already
+            schemaless.ingest_schemaless(spark, ws, parsed, [], source="lines", batch=batch_id)
     rows = sorted((r["m"], r["kwh"], r["volts"]) for r in spark.table(ws.table("meter")).collect())
     assert rows == [("a", 5.0, None), ("b", 2.5, 230)]
     assert dict(spark.table(ws.table("meter")).dtypes)["kwh"] == "double"

@@ -105,7 +105,7 @@ def test_streams_and_appends_feed_one_table(spark, tmp_path):
     await_all(ingest_line_stream(spark, lines, [m], ws, available_now=True, targets=("models",)))
     fq = ingest(spark, ws, spark.createDataFrame([("p4", "x", at(3)), ("worst", "xy", at(3))], schema), m)
     assert sorted(r.unit for r in spark.table(fq).collect()) == ["p1", "p2", "p3", "p4"]
-    rejected = spark.table(ws.table("quarantine_records")).collect()
+    rejected = spark.table(ws.table("quarantine")).collect()
     assert sorted(w for r in rejected for w in ("bad", "worse", "worst") if f'"{w}"' in r.record) == ["bad", "worse", "worst"]
 
 

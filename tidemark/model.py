@@ -126,7 +126,8 @@ class Field:
     from, ``column`` the stored name.  ``fields`` holds the children of an
     ``embedded`` field.  ``json_schema`` is the Spark type a ``json`` value
     is parsed into on read.  ``decoder`` optionally converts the stored
-    column on read; it maps a ``Column`` to a ``Column``.
+    column on read; it maps a ``Column`` to a ``Column``.  ``key`` is the
+    value's name in lines where that differs from the column's.
     """
 
     source: str
@@ -139,6 +140,7 @@ class Field:
     fields: tuple["Field", ...] = ()
     json_schema: Optional[T.DataType] = None
     decoder: Optional[Callable[[Column], Column]] = field(default=None, compare=False)
+    key: Optional[str] = None
 
     @property
     def stored(self) -> bool:
@@ -157,6 +159,11 @@ class Leaf:
     def kind(self) -> str:
         return self.field.kind
 
+    @property
+    def key(self) -> str:
+        """The value's name in lines."""
+        return self.column if self.field.key is None else self.field.key
+
     @property
     def source(self) -> str:
         return ".".join(self.path)
@@ -285,9 +292,9 @@ class TableModel:
         unit = (self.partition_by or "NONE").upper()
         if unit != "NONE" and unit not in PARTITION_PATTERNS:
             raise ModelError("unknown_partition_unit", unit)
-        for name in [self.table_name] + [lf.column for lf in self.leaves()]:
-            if not _SAFE_NAME.match(name):
-                raise ModelError("unsafe_name", name)
+        for lf in self.leaves():
+            if not _SAFE_NAME.match(lf.column):
+                raise ModelError("unsafe_name", lf.column)
         return self
 
     # -- persistence -------------------------------------------------------
@@ -303,6 +310,8 @@ class TableModel:
             }
             if f.json_schema is not None:
                 d["json_schema"] = f.json_schema.json()
+            if f.key is not None:
+                d["key"] = f.key
             return d
 
         return json.dumps({
@@ -321,7 +330,7 @@ class TableModel:
             js = T._parse_datatype_json_string(x["json_schema"]) if x.get("json_schema") else None
             return Field(
                 x["source"], x["column"], x["kind"], x["designated"], x["keep_zero"],
-                x["index"], x["prefix"], tuple(dec(c) for c in x["fields"]), js,
+                x["index"], x["prefix"], tuple(dec(c) for c in x["fields"]), js, key=x.get("key"),
             )
 
         return TableModel(
@@ -399,20 +408,32 @@ def model_from_declaration(row: dict) -> TableModel:
 def merged_model(name: str, models: list[TableModel]) -> TableModel:
     """One model holding the columns of several, for a table that receives
     records of more than one model.  The first model's fields come first
-    and decide the time column and partitioning; later models add the
-    fields whose columns are new.  A column declared with two kinds is an
-    error."""
-    first = models[0]
-    kinds = {lf.column: lf.kind for lf in first.leaves()}
-    fields = list(first.fields)
+    and decide the time column and partitioning; later models add the fields,
+    and members of embedded records, whose columns are new.  A column declared
+    with two kinds is an error."""
+    kinds = {lf.column: lf.kind for lf in models[0].leaves()}
+
+    def merged(fields: tuple[Field, ...], more: tuple[Field, ...], prefix: str) -> tuple[Field, ...]:
+        out = list(fields)
+        for f in more:
+            if f.kind == "embedded":
+                at = next((i for i, x in enumerate(out) if x.kind == "embedded" and (x.source, x.prefix) == (f.source, f.prefix)), None)
+                inner = merged(out[at].fields if at is not None else (), f.fields, f.prefix)
+                if at is not None:
+                    out[at] = replace(out[at], fields=inner)
+                elif inner:
+                    out.append(replace(f, fields=inner))
+            elif f.stored:
+                column = prefix + f.column
+                if kinds.setdefault(column, f.kind) != f.kind:
+                    raise ModelError("kind_conflict", column)
+                if column not in known:
+                    known.add(column)
+                    out.append(replace(f, designated=False))
+        return tuple(out)
+
+    known = set(kinds)
+    fields = models[0].fields
     for m in models[1:]:
-        for f in m.fields:
-            part = TableModel(m.name, (f,))
-            cols = {lf.column: lf.kind for lf in part.leaves()}
-            clash = {c for c in cols if c in kinds and kinds[c] != cols[c]}
-            if clash:
-                raise ModelError("kind_conflict", ", ".join(sorted(clash)))
-            if cols and not any(c in kinds for c in cols):
-                fields.append(replace(f, designated=False) if f.designated else f)
-                kinds.update(cols)
-    return replace(first, name=name, table=name, fields=tuple(fields))
+        fields = merged(fields, m.fields, "")
+    return replace(models[0], name=name, table=name, fields=fields)

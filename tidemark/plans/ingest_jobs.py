@@ -21,7 +21,7 @@ from tidemark.operators.conform import Now, source_report
 from tidemark.plans.common import RUN_TIME, declarations_of, model, read_table, start
 from tidemark.session import Workspace
 from tidemark.sources import declarations, tables
-from tidemark.sources.ingest import ensure_table, ingest
+from tidemark.sources.ingest import QUARANTINE, ensure_table, ingest
 
 
 def _ingest_job(spark: SparkSession, data_dir: str, source: str, model_name: str, now: Now,
@@ -29,7 +29,7 @@ def _ingest_job(spark: SparkSession, data_dir: str, source: str, model_name: str
     ws = ws or start(spark)
     m = model(spark, data_dir, model_name)
     fq = ingest(spark, ws, read_table(spark, data_dir, source), m, now=now)
-    return spark.table(fq)
+    return tables.rows(spark, fq)
 
 
 def ingest_sensor_readings(spark: SparkSession, data_dir: str, now: Now = RUN_TIME) -> DataFrame:
@@ -129,7 +129,8 @@ def create_model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
             ensure_table(spark, ws, m)
     rows = []
     for m in sorted(models.values(), key=lambda x: x.table_name):
-        for pos, c in enumerate(spark.catalog.listColumns(f"{ws.database}.{m.table_name}"), start=1):
+        columns = spark.catalog.listColumns(f"{ws.database}.{m.table_name}")
+        for pos, c in enumerate((c for c in columns if c.name not in (tables.SOURCE_COLUMN, tables.BATCH_COLUMN)), start=1):
             rows.append((m.table_name, pos, c.name, T._parse_datatype_string(c.dataType).simpleString(),
                          bool(c.isPartition)))
     schema = "table_name string, position int, column_name string, spark_type string, is_partition boolean"
@@ -170,7 +171,7 @@ def recluster_by_symbols(spark: SparkSession, data_dir: str, now: Now = RUN_TIME
     ws = start(spark)
     fq = readings_table(spark, data_dir, now, ws)
     tables.recluster(spark, fq, ws.path("recluster", "readings"))
-    return spark.table(fq)
+    return tables.rows(spark, fq)
 
 
 def grow_readings_model(spark: SparkSession, data_dir: str, since: datetime = GROWN_SINCE, now: Now = RUN_TIME) -> DataFrame:
@@ -184,7 +185,7 @@ def grow_readings_model(spark: SparkSession, data_dir: str, since: datetime = GR
     early = F.col("received_at") < F.lit(since)
     ingest(spark, ws, rows.where(early), short, now=now)
     fq = ingest(spark, ws, rows.where(~early), full, now=now)
-    return spark.table(fq).select(*[c for c, _ in full.stored_columns()])
+    return tables.rows(spark, fq).select(*[c for c, _ in full.stored_columns()])
 
 
 def commit_policy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,10 +200,8 @@ def quarantine_record_summary(spark: SparkSession, data_dir: str, now: Now = RUN
     """Ingest readings and users, then count the records the typed write
     path refused, per target table and reason, to watch what clients send
     that cannot be stored."""
-    from tidemark.sources.ingest import RECORD_QUARANTINE
-
     ws = start(spark)
     readings_table(spark, data_dir, now, ws)
     users_table(spark, data_dir, now, ws)
-    return spark.table(ws.table(RECORD_QUARANTINE)).groupBy("table_name", "reason").agg(
+    return tables.rows(spark, ws.table(QUARANTINE)).groupBy("table_name", "reason").agg(
         F.count(F.lit(1)).alias("records"))

@@ -16,7 +16,7 @@ from tidemark.plans.common import RUN_TIME, declarations_of, model, read_table,
 from tidemark.plans.ingest_jobs import events_table, orders_table, readings_table, users_table
 from tidemark.session import Workspace, spread
 from tidemark.sources import declarations, linereader, lines, tables
-from tidemark.sources.ingest import ensure_table, quarantine_lines, quarantine_records
+from tidemark.sources.ingest import ensure_table, quarantine
 
 # Records per exported text file; a reader frames each file whole.
 LINES_PER_FILE = 50_000
@@ -28,7 +28,7 @@ LINE_MODELS = ("Reading", "User")
 # -- export --------------------------------------------------------------------
 
 def _export(spark: SparkSession, ws: Workspace, fq: str, m: TableModel, name: str) -> DataFrame:
-    stored = spark.table(fq)
+    stored = tables.rows(spark, fq)
     lines.write_lines(stored, m, ws.path("lines", name), max_records_per_file=LINES_PER_FILE)
     return lines.to_lines(stored, m)
 
@@ -110,7 +110,7 @@ def _load(spark: SparkSession, data_dir: str, model_name: str, now: Now) -> Data
     rows = linereader.typed_rows(parsed, m, now, keep=("message_id", "seq"))
     fq = ensure_table(spark, ws, m)
     tables.append(spark, rows.drop("message_id", "seq"), m, fq)
-    quarantine_lines(spark, ws, linereader.bad(parsed).where(F.col("table_name") == m.table_name), now)
+    quarantine(spark, ws, linereader.bad(parsed).where(F.col("table_name") == m.table_name), now)
     return rows
 
 
@@ -129,8 +129,8 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, now: Now = RUN_TIME
     quarantine and return them with a reason."""
     ws = start(spark)
     bad = linereader.bad(parsed_records(spark, data_dir, ws))
-    fq = quarantine_lines(spark, ws, bad, now)
-    return spark.table(fq).select("message_id", "seq", "record", "reason")
+    fq = quarantine(spark, ws, bad, now)
+    return tables.rows(spark, fq).select("message_id", "seq", "record", "reason")
 
 
 def _unmodeled_tables(spark: SparkSession, data_dir: str) -> list[str]:
@@ -154,7 +154,7 @@ def ingest_unmodeled_lines(spark: SparkSession, data_dir: str, now: Now = RUN_TI
     written = ingest_schemaless(spark, ws, parsed, _unmodeled_tables(spark, data_dir), now)
     out = None
     for name, fq in sorted(written.items()):
-        t = spark.table(fq)
+        t = tables.rows(spark, fq)
         one = t.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), F.lit(len(t.columns)).alias("columns"), "rows")
         out = one if out is None else out.unionByName(one)
@@ -244,7 +244,7 @@ def line_round_trip_check(spark: SparkSession, data_dir: str, now: Now = RUN_TIM
     fq = readings_table(spark, data_dir, now, ws)
     m = tables.model_of(spark, fq)
     path = ws.path("lines", "readings")
-    stored = spark.table(fq)
+    stored = tables.rows(spark, fq)
     lines.write_lines(stored, m, path, max_records_per_file=LINES_PER_FILE)
     parsed = ws.stage(linereader.parse_records(linereader.records_of_files(spark, path), [m]), "parsed_lines")
     back = linereader.typed_rows(parsed, m, now)
@@ -274,8 +274,8 @@ def ingest_all_reading_feeds(spark: SparkSession, data_dir: str, now: Now = RUN_
     fq = ingest(spark, ws, read_table(spark, data_dir, "sensor_readings"), m, now=now)
     parsed = parsed_records(spark, data_dir, ws)
     tables.append(spark, linereader.typed_rows(parsed, m, now), m, fq)
-    quarantine_lines(spark, ws, linereader.bad(parsed).where(F.col("table_name") == m.table_name), now)
-    return spark.table(fq)
+    quarantine(spark, ws, linereader.bad(parsed).where(F.col("table_name") == m.table_name), now)
+    return tables.rows(spark, fq)
 
 
 def rebuild_readings_without_retries(spark: SparkSession, data_dir: str, now: Now = RUN_TIME,
@@ -294,13 +294,13 @@ def rebuild_readings_without_retries(spark: SparkSession, data_dir: str, now: No
     name = f"{m.table_name}_{uuid.uuid4().hex[:12]}"
     built = ensure_table(spark, ws, m, name)
     tables.append(spark, conform(records, m, now), m, built)
-    quarantine_records(spark, ws, rejects(records, m), now)
+    quarantine(spark, ws, rejects(records, m), now)
     digests = ws.stage(message_digests(messages(spark, data_dir)), "message_digests")
     first = messages(spark, data_dir).join(repeated_bodies(digests).select("message_id"), "message_id", "left_anti")
     framed = linereader.frame_records(first, "body", keep=("message_id",))
     parsed = ws.stage(linereader.parse_records(framed, line_models(spark, data_dir)), "parsed_records")
     tables.append(spark, linereader.typed_rows(parsed, m, now), m, built)
-    quarantine_lines(spark, ws, linereader.bad(parsed).where(F.col("table_name") == m.table_name), now)
+    quarantine(spark, ws, linereader.bad(parsed).where(F.col("table_name") == m.table_name), now)
     fq = ws.table(m.table_name)
     tables.put_in_place(spark, built, fq)
-    return spark.table(fq)
+    return tables.rows(spark, fq)

@@ -25,13 +25,13 @@ def read_back_users(spark: SparkSession, data_dir: str, now: Now = RUN_TIME) ->
     """Ingest users, then read them back as nested ``User`` records."""
     ws = start(spark)
     fq = users_table(spark, data_dir, now, ws)
-    return records.as_records(spark.table(fq), tables.model_of(spark, fq))
+    return records.as_records(tables.rows(spark, fq), tables.model_of(spark, fq))
 
 
 def read_back_readings(spark: SparkSession, data_dir: str, now: Now = RUN_TIME) -> DataFrame:
     ws = start(spark)
     fq = readings_table(spark, data_dir, now, ws)
-    return records.as_records(spark.table(fq), tables.model_of(spark, fq))
+    return records.as_records(tables.rows(spark, fq), tables.model_of(spark, fq))
 
 
 def apply_column_decoders(spark: SparkSession, data_dir: str, now: Now = RUN_TIME) -> DataFrame:
@@ -45,7 +45,7 @@ def apply_column_decoders(spark: SparkSession, data_dir: str, now: Now = RUN_TIM
         "email": records.checked(lambda c: F.lower(F.trim(c)), "email is not decodable"),
         "birthday": records.checked(codecs.epoch_us, "birthday is out of range"),
     })
-    return records.as_records(spark.table(fq), m)
+    return records.as_records(tables.rows(spark, fq), m)
 
 
 # -- lookups -------------------------------------------------------------------
@@ -64,13 +64,13 @@ def lookup_device_readings(spark: SparkSession, data_dir: str, device: str = DEV
     ws = start(spark)
     fq = readings_table(spark, data_dir, now, ws)
     m = tables.model_of(spark, fq)
-    return query.lookup(spark.table(fq), m, {"device": device}, ["ts", "metric", "value"], start_at, end_at)
+    return query.lookup(tables.rows(spark, fq), m, {"device": device}, ["ts", "metric", "value"], start_at, end_at)
 
 
 def lookup_user_by_email(spark: SparkSession, data_dir: str, email: str = EMAIL, now: Now = RUN_TIME) -> DataFrame:
     ws = start(spark)
     fq = users_table(spark, data_dir, now, ws)
-    return query.lookup(spark.table(fq), tables.model_of(spark, fq), {"email": email}, ["name", "email", "ts"])
+    return query.lookup(tables.rows(spark, fq), tables.model_of(spark, fq), {"email": email}, ["name", "email", "ts"])
 
 
 def newest_readings(spark: SparkSession, data_dir: str, n: int = 10, now: Now = RUN_TIME) -> DataFrame:
@@ -78,7 +78,7 @@ def newest_readings(spark: SparkSession, data_dir: str, n: int = 10, now: Now =
     NULL last)."""
     ws = start(spark)
     fq = readings_table(spark, data_dir, now, ws)
-    return query.latest(spark.table(fq), tables.model_of(spark, fq), n,
+    return query.latest(tables.rows(spark, fq), tables.model_of(spark, fq), n,
                         [F.col("reading_id").desc_nulls_last()],
                         ["reading_id", "device", "metric", "value", "ts"])
 
@@ -88,7 +88,7 @@ def newest_purchase_event(spark: SparkSession, data_dir: str, now: Now = RUN_TIM
     ws = start(spark)
     fq = events_table(spark, data_dir, now, ws)
     m = tables.model_of(spark, fq)
-    hits = query.lookup(spark.table(fq), m, {"event_type": "purchase"})
+    hits = query.lookup(tables.rows(spark, fq), m, {"event_type": "purchase"})
     return query.latest(hits, m, 1, [F.col("event_id").desc_nulls_last()],
                         ["event_id", "ts", "user_id", "event_type", "value"])
 
@@ -97,7 +97,7 @@ def latest_reading_per_device(spark: SparkSession, data_dir: str, now: Now = RUN
     """The most recent reading of every (device, metric)."""
     ws = start(spark)
     fq = readings_table(spark, data_dir, now, ws)
-    return profile.latest_per_key(spark.table(fq), ["device", "metric"], ["ts", "reading_id"],
+    return profile.latest_per_key(tables.rows(spark, fq), ["device", "metric"], ["ts", "reading_id"],
                                   ["ts", "value", "reading_id"])
 
 
@@ -135,20 +135,20 @@ def table_time_bounds(spark: SparkSession, data_dir: str, now: Now = RUN_TIME) -
     ws = start(spark)
     r = readings_table(spark, data_dir, now, ws)
     u = users_table(spark, data_dir, now, ws)
-    return profile.time_bounds(spark.table(r), "ts", "readings").unionByName(
-        profile.time_bounds(spark.table(u), "ts", "users"))
+    return profile.time_bounds(tables.rows(spark, r), "ts", "readings").unionByName(
+        profile.time_bounds(tables.rows(spark, u), "ts", "users"))
 
 
 def symbol_cardinality(spark: SparkSession, data_dir: str, now: Now = RUN_TIME) -> DataFrame:
     ws = start(spark)
     fq = readings_table(spark, data_dir, now, ws)
-    return profile.symbol_cardinality(spark.table(fq), tables.model_of(spark, fq))
+    return profile.symbol_cardinality(tables.rows(spark, fq), tables.model_of(spark, fq))
 
 
 def approx_symbol_cardinality(spark: SparkSession, data_dir: str, now: Now = RUN_TIME) -> DataFrame:
     ws = start(spark)
     fq = readings_table(spark, data_dir, now, ws)
-    return profile.approx_symbol_cardinality(spark.table(fq), tables.model_of(spark, fq))
+    return profile.approx_symbol_cardinality(tables.rows(spark, fq), tables.model_of(spark, fq))
 
 
 def late_rows_beyond_lag(spark: SparkSession, data_dir: str, lag_seconds: float = 240) -> DataFrame:

@@ -14,24 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.model import TableModel
-from tidemark.operators.conform import Now, bind_json_types, check_source, conform, now_column, rejects
+from tidemark.model import ModelError, TableModel, merged_model
+from tidemark.operators.conform import Now, bind_json_types, check_source, conform, now_column, reject_reason, rejects
 from tidemark.session import Workspace
 from tidemark.sources import tables
+from tidemark.sources.commits import APPEND, BATCH_PARTITION, commit
 
-RECORD_QUARANTINE = "quarantine_records"
-LINE_QUARANTINE = "quarantine_lines"
+QUARANTINE = "quarantine"
 
-RECORD_QUARANTINE_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("reason", T.StringType()),
-    T.StructField("record", T.StringType()),
-    T.StructField("quarantined_at", T.TimestampType()),
-])
-
-LINE_QUARANTINE_SCHEMA = T.StructType([
-    T.StructField("message_id", T.LongType()),
-    T.StructField("seq", T.IntegerType()),
+# Where a record came from: typed records have none of these, records of line
+# messages a message and their place in it, those of files a file and a byte.
+ORIGIN = {"message_id": T.LongType(), "seq": T.IntegerType(), "origin": T.StringType(), "start": T.LongType()}
+QUARANTINE_SCHEMA = T.StructType([T.StructField(n, t) for n, t in ORIGIN.items()] + [
     T.StructField("table_name", T.StringType()),
     T.StructField("record", T.StringType()),
     T.StructField("reason", T.StringType()),
@@ -39,43 +33,35 @@ LINE_QUARANTINE_SCHEMA = T.StructType([
 ])
 
 
-def quarantine_table(spark: SparkSession, ws: Workspace, name: str, schema: T.StructType) -> str:
-    """Create a quarantine unless it exists; return its qualified name.  It is
-    partitioned by stream and batch, so that streams and appends share it."""
-    fq = ws.table(name)
+def quarantine_table(spark: SparkSession, ws: Workspace) -> str:
+    """Create the workspace's quarantine unless it exists; return its qualified
+    name.  All writers share it."""
+    fq = ws.table(QUARANTINE)
     if not tables.table_exists(spark, fq):
-        source, batch = tables.NO_STREAM
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {fq} ({cols}, `{source}` string, `{batch}` bigint) USING parquet "
-                  f"PARTITIONED BY (`{source}`, `{batch}`) LOCATION {tables.sql_string(ws.table_location(name))}")
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in [*QUARANTINE_SCHEMA.fields, *(T.StructField(*p) for p in BATCH_PARTITION)])
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {fq} ({cols}) USING parquet PARTITIONED BY ({', '.join(n for n, _ in BATCH_PARTITION)}) "
+                  f"LOCATION {tables.sql_string(ws.table_location(QUARANTINE))}")
     return fq
 
 
-def append_to_quarantine(bad: DataFrame, table: str) -> None:
-    bad.select("*", *[F.lit(v).alias(k) for k, v in tables.NO_STREAM.items()]).write.insertInto(table)
+def quarantine(spark: SparkSession, ws: Workspace, bad: DataFrame, now: Now = None, source: str = APPEND, batch: Optional[int] = None) -> str:
+    """Keep refused records (``table_name``, ``record``, ``reason`` and what is
+    known of their origin) in the quarantine."""
+    fq = quarantine_table(spark, ws)
+    cols = [F.col(n) if n in bad.columns else F.lit(None).cast(t).alias(n) for n, t in ORIGIN.items()]
+    commit(bad.select(*cols, "table_name", "record", "reason", now_column(now).alias("quarantined_at")), fq, source, batch)
+    return fq
 
 
 def ensure_table(spark: SparkSession, ws: Workspace, model: TableModel, name: Optional[str] = None) -> str:
     """Create the model's table in a workspace unless it exists; return its
-    qualified name."""
+    qualified name.  The table may have a name of any form (see
+    ``tables.own_name``)."""
     name = name or model.table_name
-    fq = ws.table(name)
-    tables.create_table(spark, model, fq, ws.table_location(name))
-    return fq
-
-
-def quarantine_records(spark: SparkSession, ws: Workspace, bad: DataFrame, now: Now = None) -> str:
-    fq = quarantine_table(spark, ws, RECORD_QUARANTINE, RECORD_QUARANTINE_SCHEMA)
-    append_to_quarantine(bad.select("table_name", "reason", "record", now_column(now).alias("quarantined_at")), fq)
-    return fq
-
-
-def quarantine_lines(spark: SparkSession, ws: Workspace, bad: DataFrame, now: Now = None) -> str:
-    """Append bad line records (``message_id``, ``seq``, ``table_name``,
-    ``record``, ``reason``) to the line quarantine."""
-    fq = quarantine_table(spark, ws, LINE_QUARANTINE, LINE_QUARANTINE_SCHEMA)
-    append_to_quarantine(bad.select("message_id", "seq", "table_name", "record", "reason",
-                                    now_column(now).alias("quarantined_at")), fq)
+    own = tables.own_name(spark, ws.database, name)
+    fq = ws.table(own)
+    tables.finish_rebuild(spark, fq)
+    tables.create_table(spark, model.with_table(name), fq, ws.table_location(own))
     return fq
 
 
@@ -97,9 +83,9 @@ def ingest(
     # Probe with a scan of only the columns that can reject a record; the
     # full-width quarantine scan runs only when there is something to keep.
     if bad.select(F.lit(1)).limit(1).count():
-        quarantine_records(spark, ws, bad, now)
+        quarantine(spark, ws, bad, now)
     else:
-        quarantine_table(spark, ws, RECORD_QUARANTINE, RECORD_QUARANTINE_SCHEMA)
+        quarantine_table(spark, ws)
     return fq
 
 
@@ -118,11 +104,6 @@ def append_batch(
     ``ModelError`` is raised and nothing is appended.  Returns the target
     names and their qualified table names.
     """
-    from pyspark.sql import functions as F
-
-    from tidemark.model import ModelError, merged_model
-    from tidemark.operators.conform import reject_reason
-
     for df, model in members:
         check_source(df.schema, model)
     checks = [df.where(reject_reason(model, df.schema).isNotNull()).select(F.lit(i).alias("member"))

@@ -228,8 +228,8 @@ def _model_bad_values(m: TableModel) -> Column:
     per-item lambda), so the checks stay in generated code."""
     checks = []
     for lf in m.value_fields():
-        raw = F.col(_value_column(lf.column))
-        checks.append(F.when(raw.isNotNull() & ~F.coalesce(kind_form_ok(lf, raw), F.lit(False)), F.lit(lf.column)))
+        raw = F.col(_value_column(lf.key))
+        checks.append(F.when(raw.isNotNull() & ~F.coalesce(kind_form_ok(lf, raw), F.lit(False)), F.lit(lf.key)))
     return F.array_compact(F.array(*checks)) if checks else F.array().cast("array<string>")
 
 
@@ -308,8 +308,8 @@ def parse_records(
     )
     for m in models:
         is_m = F.col("table_name") == F.lit(m.table_name)
-        bad_sym = F.array_except(F.col("sym_keys"), _string_array([lf.column for lf in m.symbols()]))
-        bad_fld = F.array_except(F.col("fld_keys"), _string_array([lf.column for lf in m.value_fields()]))
+        bad_sym = F.array_except(F.col("sym_keys"), _string_array([lf.key for lf in m.symbols()]))
+        bad_fld = F.array_except(F.col("fld_keys"), _string_array([lf.key for lf in m.value_fields()]))
         structural = structural.when(
             is_m & (F.size(bad_sym) > 0),
             F.concat(F.lit("not a symbol of the model: "), F.array_join(bad_sym, ",")),
@@ -318,7 +318,7 @@ def parse_records(
             F.concat(F.lit("not a field of the model: "), F.array_join(bad_fld, ",")),
         )
     # Raw values of every modeled field, each looked up once.
-    modeled = sorted({lf.column for m in models for lf in m.value_fields()})
+    modeled = sorted({lf.key for m in models for lf in m.value_fields()})
     df = df.select("*", structural.alias("structural_reason"),
                    *[field_raw(c).alias(_value_column(c)) for c in modeled])
 
@@ -367,7 +367,9 @@ def typed_rows(parsed: DataFrame, model: TableModel, now: Now = None, keep: Sequ
         if lf.field.designated:
             cols.append(event_time.alias(lf.column))
             continue
-        raw = symbol_raw(lf.column) if lf.kind == "symbol" else field_raw(lf.column)
+        raw = symbol_raw(lf.key) if lf.kind == "symbol" else field_raw(lf.key)
+        if lf.field.key is not None and lf.kind != "symbol":  # an inferred column takes values of its own kind
+            raw = F.when(generic_kind(raw).isin(["long", "double"] if lf.kind == "double" else [lf.kind]), raw)
         cols.append(kind_value(lf, raw).alias(lf.column))
     if model.designated is None:
         cols.append(event_time.alias(IMPLICIT_TIMESTAMP))

@@ -1,131 +1,101 @@
 """Schema-on-write for line records of tables that have no declared model.
 
-The kinds of each table's columns are inferred from the records
-(``linereader.infer_schemas``); from them a model is synthesized whose
-designated time is the implicit ``timestamp`` (the trailer, or the
-ingestion time), partitioned by day.  Tables are created when absent and
-widened with new columns (and from long to double) as they appear; the records are then appended
-through the same typed path as modeled tables.
+The kinds of each table's columns are taken from the records; from them a
+model is made whose designated time is the trailer or the ingestion time,
+partitioned by day.  Tables are created when absent and gain columns as new
+ones appear; the records are then appended like any others.
+
+Lines may use names of any form for tables and columns.  The model kept with
+each table is the dictionary between them and the names in the catalog:
+``Field.source`` and ``Field.key`` hold a column's exact name, and reading the
+table as records gives the columns those names.  A column that holds integers
+and later decimals becomes double, for which its table is rewritten once.
+Values of other kinds under one name each get a column of their own, so no
+record stops the others.
 """
 
 from __future__ import annotations
 
-import itertools
 import uuid
 from dataclasses import replace
-from typing import Mapping, Sequence
+from typing import Iterable, Optional
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.model import IMPLICIT_TIMESTAMP, SPARK_TYPES, Field, ModelError, TableModel
+from tidemark.model import IMPLICIT_TIMESTAMP, PARTITION_COLUMN, SPARK_TYPES, Field, TableModel
 from tidemark.operators.conform import Now
 from tidemark.session import Workspace
 from tidemark.sources import linereader, tables
+from tidemark.sources.ingest import ensure_table
 
+RESERVED = {PARTITION_COLUMN, tables.SOURCE_COLUMN, tables.BATCH_COLUMN}
 
-def synthesized_model(table: str, kinds: Mapping[str, str], partition_by: str = "DAY") -> TableModel:
-    """A model for an unmodeled table: symbols first, then fields, each in
-    name order, and the designated ``timestamp``."""
-    syms = sorted(c for c, k in kinds.items() if k == "symbol")
-    flds = sorted(c for c, k in kinds.items() if k != "symbol" and c != IMPLICIT_TIMESTAMP)
-    fields = [Field(c, c, "symbol") for c in syms] + [Field(c, c, kinds[c]) for c in flds]
-    fields.append(Field(IMPLICIT_TIMESTAMP, IMPLICIT_TIMESTAMP, "timestamp", designated=True))
-    return TableModel(name=table, fields=tuple(fields), table=table, partition_by=partition_by)
 
+def new_table(name: str, partition_by: str = "DAY") -> TableModel:
+    """The model of an unmodeled table without columns: only its time."""
+    return TableModel(name, (Field("event_time", IMPLICIT_TIMESTAMP, "timestamp", designated=True),), name, partition_by)
 
-def inferred_kinds(parsed: DataFrame, exclude_tables: Sequence[str]) -> dict[str, dict[str, str]]:
-    """Inferred kinds per table; the summary holds one row per column and
-    is all that reaches the driver."""
-    out: dict[str, dict[str, str]] = {}
-    for r in linereader.infer_schemas(parsed, exclude_tables).collect():
-        out.setdefault(r["table_name"], {})[r["column_name"]] = r["kind"]
-    return out
 
+def widened(model: TableModel, items: Iterable[tuple[str, str]]) -> tuple[TableModel, set[str]]:
+    """The model with columns for all (name, kind) pairs, symbols first, and
+    the columns that turn from long to double."""
+    fields = list(model.fields)
+    taken = RESERVED | {f.column.lower() for f in model.fields}
+    promoted = set()
+    for name, kind in sorted(items, key=lambda i: (i[1] != "symbol", *i)):
+        at = {f.kind: i for i, f in enumerate(fields) if f.key == name}
+        if kind in at or kind == "long" and "double" in at:
+            continue
+        if kind == "double" and "long" in at:
+            f = fields[at["long"]]
+            fields[at["long"]] = replace(f, kind="double")
+            promoted.add(f.column)
+            continue
+        column = tables.safe_name(name, lambda own: own.lower() in taken)
+        taken.add(column.lower())
+        fields.append(Field(name, column, kind, key=name))
+    return replace(model, fields=tuple(fields)), promoted
 
-def _rewrite(spark: SparkSession, ws: Workspace, fq: str, name: str, widened: TableModel,
-             leading_partitions: Sequence) -> None:
-    """Copy a table with wider column types into a new folder and point the
-    catalog at it.  Parquet columns cannot change type in place, so this is
-    the one case where schema-on-write rewrites data; it happens once per
-    widened column.  The old files are left where they are."""
-    current = spark.table(fq)
-    types = dict(widened.stored_columns())
-    cols = [F.col(f"`{c}`").cast(types[c]).alias(c) if c in types and current.schema[c].dataType != types[c]
-            else F.col(f"`{c}`") for c in current.columns]
-    parts = [c.name for c in spark.catalog.listColumns(fq.replace("`", "")) if c.isPartition]
-    location = f"{ws.table_location(name)}-{uuid.uuid4().hex[:12]}"
-    current.select(*cols).write.partitionBy(*parts).parquet(location)
-    spark.sql(f"DROP TABLE {fq}")
-    tables.create_table(spark, widened, fq, location, leading_partitions=leading_partitions)
-    if parts:
-        spark.sql(f"ALTER TABLE {fq} RECOVER PARTITIONS")
-
-
-def widen(spark: SparkSession, ws: Workspace, fq: str, name: str, model: TableModel,
-          leading_partitions: Sequence = ()) -> TableModel:
-    """Bring an existing table up to the columns of ``model``: new columns
-    are added, and a column stored as long that now also holds doubles is
-    widened to double.  Any other change of kind is an error."""
+
+def prepare_table(spark: SparkSession, ws: Workspace, name: str, items: Iterable[tuple[str, str]]) -> tuple[str, TableModel]:
+    """Create a table, or bring an existing one up to the given columns."""
+    items = list(items)
+    model, _ = widened(new_table(name), items)
+    fq = ensure_table(spark, ws, model)
     current = tables.model_of(spark, fq)
-    have = {lf.column: lf.kind for lf in current.leaves()}
-    new = [lf for lf in model.leaves() if lf.column not in have]
-    promote = set()
-    for lf in model.leaves():
-        old = have.get(lf.column)
-        if old is None or old == lf.kind:
-            continue
-        if {old, lf.kind} != {"long", "double"}:
-            raise ModelError("kind_conflict", f"{fq}.{lf.column}: stored {old}, now {lf.kind}")
-        if old == "long":
-            promote.add(lf.column)
-    fields = [replace(f, kind="double") if f.column in promote else f for f in current.fields[:-1]]
-    merged = replace(current, fields=tuple(fields + [lf.field for lf in new] + [current.fields[-1]]))
-    if promote:
-        _rewrite(spark, ws, fq, name, merged, leading_partitions)
-        return merged
-    if not new:
-        return current
-    cols = ", ".join(f"`{lf.column}` {SPARK_TYPES[lf.kind].simpleString()}" for lf in new)
-    spark.sql(f"ALTER TABLE {fq} ADD COLUMNS ({cols})")
-    spark.sql(f"ALTER TABLE {fq} SET TBLPROPERTIES ("
-              f"{tables.sql_string(tables.MODEL_PROPERTY)} = {tables.sql_string(tables.model_text(merged))})")
-    return merged
-
-
-def own_name(spark: SparkSession, ws: Workspace, name: str) -> str:
-    """The catalog's name for the table that records call ``name``.  The
-    catalog ignores case, so a name that differs from an earlier one in case
-    alone, or is taken by another kind of table, gets a number."""
-    for n in itertools.count():
-        own = f"{name}_{n}" if n else name
-        fq = ws.table(own)
-        if not tables.table_exists(spark, fq) or tables.recorded_name(spark, fq) == name:
-            return own
-
-
-def prepare_tables(spark: SparkSession, ws: Workspace, kinds: Mapping[str, Mapping[str, str]],
-                   leading_partitions=()) -> dict[str, tuple[str, TableModel]]:
-    """Create or widen one table per unmodeled table name."""
-    out = {}
-    for name, cols in sorted(kinds.items()):
-        m = synthesized_model(name, cols).validate()
-        own = own_name(spark, ws, name)
-        fq = ws.table(own)
-        if tables.create_table(spark, m, fq, ws.table_location(own), leading_partitions=leading_partitions):
-            out[name] = (fq, m)
-        else:
-            out[name] = (fq, widen(spark, ws, fq, own, m, leading_partitions))
+    model, promoted = widened(current, items)
+    if promoted:
+        kinds = {lf.column: SPARK_TYPES[lf.kind] for lf in model.leaves()}
+
+        def change(rows: DataFrame) -> DataFrame:
+            new = {c: F.lit(None).cast(t) for c, t in kinds.items() if c not in rows.columns}
+            return rows.withColumns({c: F.col(c).cast("double") for c in promoted} | new)
+
+        tables.rebuild(spark, fq, model, ws.table_location(f"{fq.split('`')[-2]}-{uuid.uuid4().hex[:12]}"), change)
+    elif model != current:
+        tables.add_missing_columns(spark, spark.createDataFrame([], model.schema()), model, fq, current)
+    return fq, model
+
+
+def inferred_items(parsed: DataFrame, exclude_tables: Iterable[str]) -> dict[str, list[tuple[str, str]]]:
+    """The (name, kind) pairs of each table; one row for each reaches the driver."""
+    out: dict[str, list[tuple[str, str]]] = {}
+    rows = linereader.good(parsed).where(~F.col("table_name").isin(list(exclude_tables))).select("table_name").distinct()
+    for r in rows.collect():
+        out[r[0]] = []
+    for table, name, kind in linereader.item_kinds(parsed, exclude_tables).distinct().collect():
+        out[table].append((name, kind))
     return out
 
 
-def ingest_schemaless(spark: SparkSession, ws: Workspace, parsed: DataFrame, exclude_tables: Sequence[str],
-                      now: Now = None) -> dict[str, str]:
+def ingest_schemaless(spark: SparkSession, ws: Workspace, parsed: DataFrame, exclude_tables: Iterable[str],
+                      now: Now = None, source: str = "append", batch: Optional[int] = None) -> dict[str, str]:
     """Create tables for the good records of unmodeled tables and append
     the records; returns table name to qualified name."""
-    kinds = inferred_kinds(parsed, exclude_tables)
-    prepared = prepare_tables(spark, ws, kinds)
-    for name, (fq, m) in prepared.items():
-        rows = linereader.typed_rows(parsed, m, now)
-        tables.append(spark, rows, m, fq)
-    return {name: fq for name, (fq, _) in prepared.items()}
+    written = {}
+    for name, items in sorted(inferred_items(parsed, exclude_tables).items()):
+        fq, model = prepare_table(spark, ws, name, items)
+        tables.append(spark, linereader.typed_rows(parsed, model, now), model, fq, False, source, batch)
+        written[name] = fq
+    return written

@@ -8,29 +8,28 @@ properties so that any later reader can map rows back to records.
 
 Writer settings that must hold for every later append (bloom filters on
 indexed symbols, the per-file record bound) are table ``OPTIONS``:
-``insertInto`` ignores options given to the writer itself.
+the writers in ``commits``, which all rows pass, take them from there.
 """
 
 from __future__ import annotations
 
+import itertools
+import json
+import re
 import uuid
-from typing import Iterable, Optional, Sequence
+from typing import Callable, Optional
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.model import PARTITION_COLUMN, ModelError, TableModel, merged_model
+from tidemark.sources.commits import (
+    BATCH_COLUMN, BATCH_PARTITION, MERGE_PROPERTY, SOURCE_COLUMN, commit, described, merge_record, partitions, register, rows,
+    spec_of, sql_string, stored, write_files, written_partitions)
 
 MODEL_PROPERTY = "tidemark.model"
-# Partitions of stream-fed tables: which stream wrote a row, and its
-# micro-batch.  Rows appended outside a stream carry these values.
-NO_STREAM = {"ingest_source": "append", "ingest_batch": -1}
-
-
-def sql_string(text: str) -> str:
-    """A SQL string literal of ``text``."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+READY_PROPERTY = "tidemark.ready"  # set on a rebuilt table once it is whole
 
 
 def table_properties(model: TableModel) -> dict[str, str]:
@@ -76,32 +75,26 @@ def create_table(
     model: TableModel,
     table: str,
     location: Optional[str] = None,
-    leading_partitions: Sequence[tuple[str, T.DataType]] = (),
-    extra_options: Optional[dict[str, str]] = None,
 ) -> bool:
     """Create the model's table unless it exists; return whether it was made.
-
-    ``leading_partitions`` adds partition columns before ``ts_part``; the
-    stream writers use one to make replayed micro-batches idempotent.
-    """
+    Partition columns for the batch of each row come before ``ts_part``."""
     model.validate()
     if table_exists(spark, table):
         return False
     cols = model.stored_columns()
-    parts = [n for n, _ in leading_partitions]
+    parts = [n for n, _ in BATCH_PARTITION]
     if model.partition_pattern:
         parts.append(PARTITION_COLUMN)
     data_cols = [(n, t) for n, t in cols if n != PARTITION_COLUMN]
-    ordered = data_cols + list(leading_partitions)
+    ordered = data_cols + BATCH_PARTITION
     if model.partition_pattern:
         ordered.append((PARTITION_COLUMN, T.StringType()))
     ddl_cols = ", ".join(f"`{n}` {t.simpleString()}" for n, t in ordered)
-    opts = {**table_options(model), **(extra_options or {})}
+    opts = table_options(model)
     sql = f"CREATE TABLE IF NOT EXISTS {table} ({ddl_cols}) USING parquet"
     if opts:
         sql += " OPTIONS (" + ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in opts.items()) + ")"
-    if parts:
-        sql += " PARTITIONED BY (" + ", ".join(f"`{p}`" for p in parts) + ")"
+    sql += " PARTITIONED BY (" + ", ".join(f"`{p}`" for p in parts) + ")"
     if location:
         sql += f" LOCATION {sql_string(location)}"
     props = table_properties(model)
@@ -118,11 +111,10 @@ def model_text(model: TableModel) -> str:
 
 def model_of(spark: SparkSession, table: str) -> TableModel:
     """The model recorded with a table."""
-    rows = spark.sql(f"SHOW TBLPROPERTIES {table} ({sql_string(MODEL_PROPERTY)})").collect()
-    if not rows or rows[0]["value"].startswith("Table "):
+    text = described(spark, table)["table_properties"].get(MODEL_PROPERTY)
+    if not text:
         raise ModelError("no_model", table)
-    text = rows[0]["value"]  # tables of earlier versions hold plain JSON
-    return TableModel.from_json(text if text.startswith("{") else bytes.fromhex(text).decode())
+    return TableModel.from_json(text if text.startswith("{") else bytes.fromhex(text).decode())  # early tables hold plain JSON
 
 
 def recorded_name(spark: SparkSession, table: str) -> Optional[str]:
@@ -133,6 +125,25 @@ def recorded_name(spark: SparkSession, table: str) -> Optional[str]:
         return None
 
 
+def safe_name(name: str, taken: Callable[[str], bool]) -> str:
+    """A name that the catalog takes for one of any form, numbered until it is
+    free.  The catalog ignores case."""
+    base = re.sub(r"[^A-Za-z0-9_]", "_", name)[:100]
+    base = base if base[:1].isalpha() or base[:1] == "_" else f"_{base}"
+    return next(own for own in itertools.chain([base], (f"{base}_{n}" for n in itertools.count(1))) if not taken(own))
+
+
+def own_name(spark: SparkSession, database: str, name: str) -> str:
+    """The catalog's name for the table that records call ``name``.  Each table
+    records its exact name, so those that differ in case, blanks or marks alone
+    stay apart."""
+    def taken(own: str) -> bool:
+        fq = f"`{database}`.`{own}`"
+        return table_exists(spark, fq) and recorded_name(spark, fq) != name
+
+    return safe_name(name, taken)
+
+
 def layout(df: DataFrame, model: TableModel) -> DataFrame:
     """Arrange rows for writing.
 
@@ -167,16 +178,11 @@ def cluster_by_symbols(df: DataFrame, model: TableModel) -> DataFrame:
     return layout(df, model)
 
 
-def table_columns(spark: SparkSession, table: str) -> list[str]:
-    return spark.table(table).columns
-
-
-def add_missing_columns(spark: SparkSession, df: DataFrame, model: TableModel, table: str) -> None:
+def add_missing_columns(spark: SparkSession, df: DataFrame, model: TableModel, table: str, owner: TableModel) -> None:
     """Add the columns of ``df`` that the table lacks, as when a model has
     gained a field.  A column stored as another kind is an error."""
-    owner = model_of(spark, table)
     merged = merged_model(owner.table_name, [owner, model])
-    have = {c.lower() for c in table_columns(spark, table)}
+    have = {c.lower() for c in spark.table(table).columns}
     new = [f for f in df.schema.fields if f.name.lower() not in have and f.name != PARTITION_COLUMN]
     if not new:
         return
@@ -190,17 +196,15 @@ def fitted(spark: SparkSession, df: DataFrame, model: TableModel, table: str, fi
     The table grows by the columns it lacks.  Event time and partition follow
     the table's own model: records with another time column give that time, and
     with another partition unit are still filed under the table's.  With
-    ``fill_missing`` columns that ``df`` lacks become NULL; those that name a
-    stream's batch always get the values that stand for batch writes."""
-    add_missing_columns(spark, df, model, table)
-    target, owner = spark.table(table), model_of(spark, table)
+    ``fill_missing`` columns that ``df`` lacks become NULL."""
+    owner = model_of(spark, table)
+    if owner != model:
+        add_missing_columns(spark, df, model, table, owner)
+    target = spark.table(table).drop(SOURCE_COLUMN, BATCH_COLUMN)
     if owner.time_column not in df.columns:
         df = df.withColumn(owner.time_column, F.col(f"`{model.time_column}`"))
     if owner.partition_pattern and (owner.partition_pattern, owner.time_column) != (model.partition_pattern, model.time_column):
         df = df.withColumn(PARTITION_COLUMN, F.date_format(F.col(f"`{owner.time_column}`"), owner.partition_pattern))
-    for name, value in NO_STREAM.items():
-        if name in target.columns and name not in df.columns:
-            df = df.withColumn(name, F.lit(value))
     missing = [f for f in target.schema.fields if f.name not in df.columns]
     if missing and not fill_missing:
         raise ModelError("missing_columns", ", ".join(f.name for f in missing))
@@ -209,10 +213,12 @@ def fitted(spark: SparkSession, df: DataFrame, model: TableModel, table: str, fi
     return layout(df, owner).select(*[F.col(f"`{c}`") for c in target.columns])
 
 
-def append(spark: SparkSession, df: DataFrame, model: TableModel, table: str, fill_missing: bool = False) -> None:
+def append(spark: SparkSession, df: DataFrame, model: TableModel, table: str, fill_missing: bool = False,
+           source: str = "append", batch: Optional[int] = None) -> None:
     """Append rows conformed to ``model`` to a table: no overwrite, merge or
-    dedup, and no column lost (see ``fitted``)."""
-    fitted(spark, df, model, table, fill_missing).write.insertInto(table)
+    dedup, and no column lost (see ``fitted``).  Any number of appends and
+    streams may run at once (see ``commits.commit``)."""
+    commit(fitted(spark, df, model, table, fill_missing), table, source, batch)
 
 
 def put_in_place(spark: SparkSession, built: str, table: str) -> None:
@@ -224,16 +230,41 @@ def put_in_place(spark: SparkSession, built: str, table: str) -> None:
     spark.sql(f"ALTER TABLE {built} RENAME TO {table}")
 
 
-def partitions(spark: SparkSession, table: str) -> list[dict[str, str]]:
-    """Partition specs of a table, from the catalog."""
-    out = []
-    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
-        spec = {}
-        for part in row[0].split("/"):
-            k, v = part.split("=", 1)
-            spec[k] = v
-        out.append(spec)
-    return out
+def _next(table: str) -> str:
+    return f"{table[:-1]}__next`"
+
+
+def finish_rebuild(spark: SparkSession, table: str) -> None:
+    """Settle what a stopped ``rebuild`` left: a finished new table takes its
+    place, an unfinished one is set aside."""
+    built = _next(table)
+    if table_exists(spark, built):
+        if READY_PROPERTY in described(spark, built)["table_properties"]:
+            put_in_place(spark, built, table)
+        else:
+            spark.sql(f"ALTER TABLE {built} RENAME TO {table[:-1]}_unfinished_{uuid.uuid4().hex[:12]}`")
+
+
+def rebuild(spark: SparkSession, table: str, model: TableModel, location: str, change: Callable[[DataFrame], DataFrame]) -> None:
+    """Bring the rows of a table under a changed model, as ``change`` turns the
+    old columns into the new ones; each row stays in its batch.
+
+    The new table is written in full beside the old one, marked as ready and
+    only then put in its place.  After a stop at any step, ``ensure_table``
+    and the next ``rebuild`` go on from there.  Batches that arrive meanwhile
+    stop the rebuild (``table_changed``), which leaves the table as it was."""
+    finish_rebuild(spark, table)
+    built, before = _next(table), partitions(spark, table)
+    create_table(spark, model, built, location)
+    about = described(spark, built)
+    by = about["partition_columns"]
+    _, found = write_files(change(stored(spark, table)).select(*[F.col(f"`{c}`") for c in spark.table(built).columns]), about, by)
+    register(spark, built, [(dict(zip(by, values)), path) for values, path in found])
+    if partitions(spark, table) != before:
+        raise ModelError("table_changed", f"{table}: rows were written during the rebuild")
+    record = json.dumps(merge_record(spark, table) | {"appends": [], "parts": None})
+    spark.sql(f"ALTER TABLE {built} SET TBLPROPERTIES ({sql_string(MERGE_PROPERTY)} = {sql_string(record)}, {sql_string(READY_PROPERTY)} = 'true')")
+    finish_rebuild(spark, table)
 
 
 def recluster(spark: SparkSession, table: str, staging: str, model: Optional[TableModel] = None) -> None:
@@ -242,81 +273,17 @@ def recluster(spark: SparkSession, table: str, staging: str, model: Optional[Tab
 
     Rows are dealt out by ranges of partition, symbols and time, so where a
     partition needs several files, each covers its own range of symbols.  The
-    new files are written in full to ``staging`` first; if rows were appended
-    meanwhile, the table stays as it is and ``table_changed`` is raised.  Only then does
-    each catalog partition switch to its new folder, one atomic catalog
-    update per partition, so readers see either the old or the new files
-    of a partition and never a mix.  The old files are left in place.
+    new files are written in full to ``staging`` first; batches committed
+    meanwhile are partitions of their own and stay as they are.  Then each
+    catalog partition switches to its new folder, one atomic catalog update
+    per partition, so readers see either the old or the new files of a
+    partition and never a mix.  The old files are left in place.
     """
     model = model or model_of(spark, table)
-    current = spark.table(table)
-    part_cols = [c.name for c in spark.catalog.listColumns(table.replace("`", "")) if c.isPartition]
-    keys = part_cols + [lf.column for lf in model.indexed()] + [model.time_column]
-    before = set(current.inputFiles())
-    order = [F.col(f"`{k}`").asc_nulls_first() for k in keys]
-    out = current.repartitionByRange(*order).sortWithinPartitions(*order)
-    writer = out.write.mode("errorifexists").format("parquet")
-    for k, v in table_options(model).items():
-        writer = writer.option(k, v)
-    if part_cols:
-        writer = writer.partitionBy(*part_cols)
-    writer.save(staging)
-    spark.catalog.refreshTable(table.replace("`", ""))
-    if set(spark.table(table).inputFiles()) != before:
-        raise ModelError("table_changed", f"{table}: rows were written during the rewrite")
-    if not part_cols:
-        spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_string(staging)}")
-        spark.catalog.refreshTable(table.replace("`", ""))
-        return
-    rewritten = _written_partitions(spark, staging, part_cols)
-    existing = {tuple(p[c] for c in part_cols) for p in partitions(spark, table)}
-    for values, sub in rewritten:
-        spec = ", ".join(f"`{c}` = {sql_string(v)}" for c, v in zip(part_cols, values))
-        path = f"{staging}/{sub}"
-        if values in existing:
-            spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION {sql_string(path)}")
-        else:
-            spark.sql(f"ALTER TABLE {table} ADD PARTITION ({spec}) LOCATION {sql_string(path)}")
+    part_cols = described(spark, table)["partition_columns"]
+    order = [F.col(f"`{k}`").asc_nulls_first() for k in part_cols + [lf.column for lf in model.indexed()] + [model.time_column]]
+    out = stored(spark, table).repartitionByRange(*order).sortWithinPartitions(*order)
+    out.write.options(**table_options(model)).partitionBy(*part_cols).parquet(staging)
+    for values, path in written_partitions(spark, staging, len(part_cols)):
+        spark.sql(f"ALTER TABLE {table} {spec_of(dict(zip(part_cols, values)))} SET LOCATION {sql_string(path)}")
     spark.catalog.refreshTable(table.replace("`", ""))
-
-
-def _written_partitions(spark: SparkSession, path: str, part_cols: list[str]) -> list[tuple[tuple[str, ...], str]]:
-    """Partition values present under a freshly written folder, with the
-    relative folder of each as written (read from the file listing, not the
-    data)."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    found: list[tuple[tuple[str, ...], str]] = []
-
-    def walk(p, depth, acc, rel):
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if not st.isDirectory() or "=" not in name or name.startswith(("_", ".")):
-                continue
-            _, v = name.split("=", 1)
-            values, sub = acc + [_unescape_path(v)], rel + [name]
-            if depth + 1 == len(part_cols):
-                found.append((tuple(values), "/".join(sub)))
-            else:
-                walk(st.getPath(), depth + 1, values, sub)
-
-    walk(hpath, 0, [], [])
-    return found
-
-
-def _unescape_path(v: str) -> str:
-    """Undo the %XX escaping Spark applies to partition values in paths."""
-    out, i = [], 0
-    while i < len(v):
-        if v[i] == "%" and i + 2 < len(v) + 1 and all(ch in "0123456789ABCDEFabcdef" for ch in v[i + 1:i + 3]):
-            out.append(chr(int(v[i + 1:i + 3], 16)))
-            i += 3
-        else:
-            out.append(v[i])
-            i += 1
-    return "".join(out)
-
-
-def drop_partition_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
-    return df.drop(*[n for n in names if n in df.columns])

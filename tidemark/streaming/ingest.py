@@ -1,15 +1,10 @@
 """Continuous ingestion with Structured Streaming.
 
-Every stream writer uses ``foreachBatch`` and makes each micro-batch
-idempotent: stream-fed tables carry a leading partition column
-``ingest_batch``, and a micro-batch is written with
-
-    INSERT OVERWRITE TABLE t PARTITION (ingest_batch = <id>, ts_part) ...
-
-so a replayed batch (after a failure between the write and the commit
-of its offsets) replaces exactly its own rows and nothing else.  Each
-target table has its own streaming query and checkpoint for its whole
-life; a restart resumes from the checkpoint and adds no rows.
+Every stream writer uses ``foreachBatch`` and commits each micro-batch under
+its own number (see ``sources.commits``).  A batch sent again after a stop is
+found to be there and changes nothing, so one query may feed several tables:
+those that got the batch before the stop skip it, the others get it now.  A
+restart resumes from the query's checkpoint and adds no rows.
 
 Records are neither deduplicated nor dropped for lateness: no watermark
 is used, since a record's event time may lie years ahead of arrival.
@@ -21,45 +16,15 @@ import uuid
 from typing import Callable, Optional, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.model import PARTITION_COLUMN, TableModel
-from tidemark.operators.conform import Now, bind_json_types, check_source, conform, now_column, rejects
+from tidemark.model import TableModel
+from tidemark.operators.conform import Now, bind_json_types, check_source, conform, rejects
 from tidemark.session import Workspace
-from tidemark.sources import linereader, tables
-from tidemark.sources.ingest import (
-    LINE_QUARANTINE, LINE_QUARANTINE_SCHEMA, RECORD_QUARANTINE, RECORD_QUARANTINE_SCHEMA, quarantine_table)
+from tidemark.sources import linereader, lines, schemaless, tables
+from tidemark.sources.ingest import ensure_table, quarantine, quarantine_table
 from tidemark.streaming.policy import apply_policy
 
-SOURCE_COLUMN, BATCH_COLUMN = tables.NO_STREAM
-BATCH_PARTITION = [(SOURCE_COLUMN, T.StringType()), (BATCH_COLUMN, T.LongType())]
-
-
-def create_stream_table(spark: SparkSession, ws: Workspace, model: TableModel, name: Optional[str] = None) -> str:
-    name = name or model.table_name
-    fq = ws.table(name)
-    tables.create_table(spark, model, fq, ws.table_location(name), leading_partitions=BATCH_PARTITION)
-    return fq
-
-
-def overwrite_batch(df: DataFrame, table: str, batch_id: int, source: str = "stream") -> None:
-    """Replace the rows of one micro-batch of one stream in a table.  Streams
-    number their batches alike, so each must have its own ``source``."""
-    spark = df.sparkSession
-    cols = [c for c in spark.table(table).columns if c not in (SOURCE_COLUMN, BATCH_COLUMN)]
-    dynamic = [c for c in cols if c == PARTITION_COLUMN]
-    data = [c for c in cols if c != PARTITION_COLUMN]
-    view = f"tidemark_batch_{uuid.uuid4().hex}"
-    df.select(*data, *dynamic).createOrReplaceTempView(view)
-    spec = f"`{SOURCE_COLUMN}` = {tables.sql_string(source)}, `{BATCH_COLUMN}` = {int(batch_id)}" + "".join(f", `{c}`" for c in dynamic)
-    select = ", ".join(f"`{c}`" for c in data + dynamic)
-    try:
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {select} FROM `{view}`")
-    finally:
-        spark.catalog.dropTempView(view)
-
 
 def _start(sdf: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str, model: Optional[TableModel],
            available_now: bool, name: str) -> StreamingQuery:
@@ -86,27 +51,21 @@ def ingest_stream(
     source: str = "records",
 ) -> list[StreamingQuery]:
     """Append a stream of records to the model's table, and their rejects to
-    the record quarantine; one query and checkpoint per target table.
+    the quarantine.
 
-    Several streams may feed one table, each under its own ``source``."""
+    Several streams may feed one table, each under its own ``source``, next to
+    any number of appends."""
     check_source(sdf.schema, model)
     model = bind_json_types(model, sdf.schema)
     name = table or model.table_name
-    fq = create_stream_table(spark, ws, model, name)
-    qfq = quarantine_table(spark, ws, RECORD_QUARANTINE, RECORD_QUARANTINE_SCHEMA)
-
-    def write_rows(batch: DataFrame, batch_id: int) -> None:
-        overwrite_batch(tables.fitted(spark, conform(batch, model, now), model, fq, True), fq, batch_id, source)
+    fq = ensure_table(spark, ws, model, name)
+    quarantine_table(spark, ws)
 
-    def write_rejects(batch: DataFrame, batch_id: int) -> None:
-        bad = rejects(batch, model.with_table(table)).withColumn("quarantined_at", now_column(now))
-        overwrite_batch(bad, qfq, batch_id, f"{source} of {name}")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tables.append(batch.sparkSession, conform(batch, model, now), model, fq, True, source, batch_id)
+        quarantine(batch.sparkSession, ws, rejects(batch, model.with_table(table)), now, f"{source} of {name}", batch_id)
 
-    return [
-        _start(sdf, write_rows, ws.checkpoint(f"{source}-{name}"), model, available_now, _qname(name)),
-        _start(sdf, write_rejects, ws.checkpoint(f"{source}-rejected-{name}"), model, available_now,
-               _qname("quarantine_records")),
-    ]
+    return [_start(sdf, write, ws.checkpoint(f"{source}-{name}"), model, available_now, _qname(name))]
 
 
 def ingest_line_stream(
@@ -122,65 +81,28 @@ def ingest_line_stream(
 ) -> list[StreamingQuery]:
     """Load a stream of line messages (``message_id``, ``body``) into the
     chosen targets: ``models`` (modeled records into their tables),
-    ``quarantine`` (bad records into the line quarantine) and
-    ``unmodeled`` (records of other tables into tables created and widened
-    as their columns appear).  One query and checkpoint per target."""
-    from tidemark.sources import schemaless as sl
-
-    queries = []
-
-    def parsed(batch: DataFrame) -> DataFrame:
-        """The micro-batch's records, parsed once and kept for the batch:
-        the filters that split good from bad rows then read the kept rows
-        instead of re-running the parse."""
-        recs = linereader.frame_records(batch, "body", keep=("message_id",))
-        return linereader.parse_records(recs, models).persist()
-
-    for m in (models if "models" in targets else ()):
-        fq = create_stream_table(spark, ws, m)
-
-        def write_model(batch: DataFrame, batch_id: int, m=m, fq=fq) -> None:
-            p = parsed(batch)
-            try:
-                overwrite_batch(tables.fitted(spark, linereader.typed_rows(p, m, now), m, fq, True), fq, batch_id, source)
-            finally:
-                p.unpersist()
-
-        queries.append(_start(messages, write_model, ws.checkpoint(f"{source}-{m.table_name}"), m, available_now,
-                              _qname(m.table_name)))
-
-    if "quarantine" in targets:
-        qfq = quarantine_table(spark, ws, LINE_QUARANTINE, LINE_QUARANTINE_SCHEMA)
-
-        def write_bad(batch: DataFrame, batch_id: int) -> None:
-            p = parsed(batch)
-            try:
-                bad = linereader.bad(p).select(
-                    "message_id", "seq", "table_name", "record", "reason", now_column(now).alias("quarantined_at"))
-                overwrite_batch(bad, qfq, batch_id, source)
-            finally:
-                p.unpersist()
-
-        queries.append(_start(messages, write_bad, ws.checkpoint(f"{source}-rejected"), None, available_now,
-                              _qname("quarantine_lines")))
-
-    if "unmodeled" in targets:
-        excluded = list(exclude_unmodeled) + [m.table_name for m in models]
-
-        def write_unmodeled(batch: DataFrame, batch_id: int) -> None:
-            s = batch.sparkSession
-            p = parsed(batch)
-            try:
-                kinds = sl.inferred_kinds(p, excluded)
-                for name, (fq, m) in sl.prepare_tables(s, ws, kinds, BATCH_PARTITION).items():
-                    rows = linereader.typed_rows(p, m, now)
-                    overwrite_batch(tables.layout(rows, m), fq, batch_id, source)
-            finally:
-                p.unpersist()
-
-        queries.append(_start(messages, write_unmodeled, ws.checkpoint(f"{source}-unmodeled"), None,
-                              available_now, _qname("unmodeled_tables")))
-    return queries
+    ``quarantine`` (bad records into the quarantine) and ``unmodeled``
+    (records of other tables into tables created and widened as their columns
+    appear).  One query feeds them all, so each message is parsed once."""
+    found = {m.table_name: ensure_table(spark, ws, m) for m in (models if "models" in targets else ())}
+    quarantine_table(spark, ws)
+    excluded = [*exclude_unmodeled, *(m.table_name for m in models)]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        records = linereader.frame_records(batch, "body", keep=("message_id",))
+        parsed = linereader.parse_records(records, models).persist()
+        try:
+            for m in models if found else ():
+                tables.append(s, linereader.typed_rows(parsed, m, now), m, found[m.table_name], True, source, batch_id)
+            if "quarantine" in targets:
+                quarantine(s, ws, linereader.bad(parsed), now, source, batch_id)
+            if "unmodeled" in targets:
+                schemaless.ingest_schemaless(s, ws, parsed, excluded, now, source, batch_id)
+        finally:
+            parsed.unpersist()
+
+    return [_start(messages, write, ws.checkpoint(source), models[0] if models else None, available_now, _qname(source))]
 
 
 def export_stream(
@@ -195,8 +117,6 @@ def export_stream(
     """Render a stream of stored rows as line files under ``path``.  Each
     micro-batch overwrites its own folder ``batch=<id>``, so a replay writes
     no line twice."""
-    from tidemark.sources import lines
-
     def write(batch: DataFrame, batch_id: int) -> None:
         lines.write_lines(batch, model, f"{path}/batch={int(batch_id)}",
                           max_records_per_file=max_records_per_file, mode="overwrite")
