@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tidemark import Field, TableModel
 from tidemark.model import ModelError
-from tidemark.operators import records
+from tidemark.operators import query, records
 from tidemark.session import prepare, workspace
 from tidemark.sources import commits, linereader, schemaless, tables
+from tidemark.sources import compaction, reload
 from tidemark.sources.ingest import ingest
 from tidemark.streaming.ingest import await_all, ingest_line_stream, ingest_stream
 
@@ -128,3 +129,76 @@ def test_kind_change_survives_a_stop(spark, monkeypatch, step):
         assert load("2.5", 1) == fq
     assert {(r.k, r.v) for r in tables.rows(spark, fq).collect()} == {("0", 1.0), ("1", 2.5)}
     assert tables.rows(spark, fq).count() == 2
+
+
+STEPS = ["_save", "write_files", "register", "_clean"]
+
+
+def stopped_at(monkeypatch, module, step, call, job):
+    """Run a job and stop it before the given call of a function."""
+    with monkeypatch.context() as m:
+        real, calls = getattr(module, step), []
+
+        def stop(*args):
+            calls.append(1)
+            if len(calls) == call:
+                raise RuntimeError("stopped")
+            return real(*args)
+
+        m.setattr(module, step, stop)
+        try:
+            job()
+        except RuntimeError:
+            return True
+    return False
+
+
+@pytest.mark.parametrize("step", STEPS)
+def test_compaction_stopped_midway(spark, monkeypatch, step):
+    ws = workspace(prepare(spark))
+    for batch in range(3):
+        fq = ingest(spark, ws, rows(spark, "a", 20), model())
+        tables.append(spark, tables.rows(spark, fq).where("unit = 'a' and n < 5").withColumn("unit", F.lit(f"s{batch}")), model(), fq, source="s", batch=batch)
+    want = counts(spark, fq)
+    for call in (1, 2, 3):
+        stopped_at(monkeypatch, compaction, step, call, lambda: compaction.compact(spark, fq))
+        assert counts(spark, fq) == want
+        more = tables.rows(spark, fq).where("unit = 'a'").limit(2).withColumn("unit", F.lit(f"t{call}"))
+        tables.append(spark, more, model(), fq, source="t", batch=call)  # arrives between the stop and the next run
+        want = counts(spark, fq)
+    while compaction.compact(spark, fq):
+        assert counts(spark, fq) == want
+    tables.append(spark, tables.rows(spark, fq).limit(3), model(), fq, source="s", batch=2)  # sent again
+    assert counts(spark, fq) == want and {r.files for r in compaction.partition_files(spark, fq).collect()} == {1}
+    assert compaction.compact(spark, fq, everything=True, max_rows=5) and counts(spark, fq) == want
+    assert max(r.files for r in compaction.partition_files(spark, fq).collect()) > 1
+
+
+@pytest.mark.parametrize("step", STEPS)
+def test_reload_stopped_midway(spark, monkeypatch, step):
+    ws, source = workspace(prepare(spark)), rows(spark, "a", 40)
+    wide = source.withColumn("grade", F.when(F.col("n") == 10, ",").otherwise(F.col("grade")))
+    fq = ingest(spark, ws, wide, model())
+    text = TableModel("Pump", tuple(Field("grade", "grade", "string") if f.column == "grade" else f for f in model().fields), partition_by="DAY")
+    other = TableModel("Quay", model().fields, partition_by="DAY")
+    ingest(spark, ws, wide, other)
+    kept = tables.rows(spark, ws.table("quarantine")).where("table_name = 'quays'").count()
+    again = lambda: reload.reload_quarantined(spark, ws, text, wide.schema)
+    for call in (1, 2, 3):
+        stopped_at(monkeypatch, compaction, step, call, again)
+    again()
+    again()
+    got = sorted((r.n, r.grade, r.at) for r in tables.rows(spark, fq).collect())
+    assert got == sorted((r.n, r.grade, r.at) for r in wide.collect())
+    left = tables.rows(spark, ws.table("quarantine")).collect()
+    assert kept == len(left) > 0 and {r.table_name for r in left} == {"quays"}
+
+
+def test_newest_rows_read_the_last_partitions_only(spark):
+    ws = workspace(prepare(spark))
+    fq = ingest(spark, ws, rows(spark, "a", 400), model())
+    found = query.newest(spark, fq, 3, columns=["n"])
+    assert [r.n for r in found.collect()] == [399, 398, 397]
+    assert len({f.rsplit("/", 2)[1] for f in found.inputFiles()}) <= 4 < len(tables.partitions(spark, fq))
+    assert [r.n for r in query.newest(spark, fq, 2, columns=["n"], where=F.col("n") < 5).collect()] == [4, 2]
+    assert query.newest(spark, fq, 1000).count() == tables.rows(spark, fq).count()

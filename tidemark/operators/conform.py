@@ -31,6 +31,8 @@ from tidemark.model import (
 Now = Union[None, str, _dt.datetime, Column]
 
 REJECT_COLUMN = "reject_reason"
+# How refused records are written as JSON, so that every value can be read back.
+RECORD_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def now_column(now: Now) -> Column:
@@ -204,6 +206,6 @@ def rejects(df: DataFrame, model: TableModel) -> DataFrame:
         .select(
             F.lit(model.table_name).alias("table_name"),
             reason.alias("reason"),
-            F.to_json(F.struct(*[F.col(f"`{n}`") for n in df.columns]), {"ignoreNullFields": "false"}).alias("record"),
+            F.to_json(F.struct(*[F.col(f"`{n}`") for n in df.columns]), RECORD_JSON).alias("record"),
         )
     )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.model import PARTITION_COLUMN, TableModel
 from tidemark.operators.conform import now_column
 from tidemark.operators.records import by_position
+from tidemark.sources import tables
 
 Instant = _dt.datetime
 
@@ -78,6 +79,30 @@ def latest(df: DataFrame, model: TableModel, n: int = 1, tiebreak: Sequence[Colu
     return out.select(*columns) if columns else out
 
 
+def _age(partition: str) -> tuple[int, str]:
+    """Sorts partition names by time, years of any length included."""
+    year, _, rest = partition.lstrip("+").partition("-")
+    return int(year), rest
+
+
+def newest(spark: SparkSession, table: str, n: int = 1, tiebreak: Sequence[Column] = (), columns: Optional[Sequence[str]] = None,
+           where: Optional[Column] = None) -> DataFrame:
+    """The ``n`` newest rows of a table, at a cost that does not grow with its
+    history: time partitions are read from the newest on, twice as many each
+    time, until they hold enough rows."""
+    model, rows = tables.model_of(spark, table), tables.rows(spark, table)
+    rows = rows if where is None else rows.where(where)
+    if model.partition_pattern:
+        names = sorted({p[PARTITION_COLUMN] for p in tables.partitions(spark, table)}, key=_age, reverse=True)
+        taken = 1
+        while taken < len(names):
+            recent = rows.where(F.col(PARTITION_COLUMN).isin(names[:taken]))
+            if recent.select(F.lit(1)).limit(n).count() >= n:
+                return latest(recent, model, n, tiebreak, columns)
+            taken *= 2
+    return latest(rows, model, n, tiebreak, columns)
+
+
 def sql(spark: SparkSession, text: str, args: Optional[Mapping[str, Any]] = None,
         model: Optional[TableModel] = None) -> DataFrame:
     """Run Spark SQL with named parameters (``:name``; use

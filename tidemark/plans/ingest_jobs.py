@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.model import PARTITION_COLUMN, TableModel
-from tidemark.operators.conform import Now, source_report
+from tidemark.operators.conform import Now, bind_json_types, source_report
 from tidemark.plans.common import RUN_TIME, declarations_of, model, read_table, start
 from tidemark.session import Workspace
 from tidemark.sources import declarations, tables
 from tidemark.sources.ingest import QUARANTINE, ensure_table, ingest
+from tidemark.sources.reload import reload_quarantined
 
 
 def _ingest_job(spark: SparkSession, data_dir: str, source: str, model_name: str, now: Now,
@@ -188,6 +189,17 @@ def grow_readings_model(spark: SparkSession, data_dir: str, since: datetime = GR
     return tables.rows(spark, fq).select(*[c for c, _ in full.stored_columns()])
 
 
+def reload_quarantined_readings(spark: SparkSession, data_dir: str, now: Now = RUN_TIME) -> DataFrame:
+    """Ingest readings, then let grades be texts of any length and bring back
+    the records that were refused for theirs."""
+    ws = start(spark)
+    records = read_table(spark, data_dir, "sensor_readings")
+    m = bind_json_types(model(spark, data_dir, "Reading"), records.schema)
+    ingest(spark, ws, records, m, now=now)
+    m = replace(m, fields=tuple(replace(f, kind="string") if f.column == "grade" else f for f in m.fields))
+    return tables.rows(spark, reload_quarantined(spark, ws, m, records.schema, now))
+
+
 def commit_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The write settings each valid model's commit options turn into."""
     from tidemark.streaming.policy import commit_policies

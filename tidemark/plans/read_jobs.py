@@ -78,19 +78,15 @@ def newest_readings(spark: SparkSession, data_dir: str, n: int = 10, now: Now =
     NULL last)."""
     ws = start(spark)
     fq = readings_table(spark, data_dir, now, ws)
-    return query.latest(tables.rows(spark, fq), tables.model_of(spark, fq), n,
-                        [F.col("reading_id").desc_nulls_last()],
-                        ["reading_id", "device", "metric", "value", "ts"])
+    return query.newest(spark, fq, n, [F.col("reading_id").desc_nulls_last()], ["reading_id", "device", "metric", "value", "ts"])
 
 
 def newest_purchase_event(spark: SparkSession, data_dir: str, now: Now = RUN_TIME) -> DataFrame:
     """Ingest events by day and return the newest ``purchase`` event."""
     ws = start(spark)
     fq = events_table(spark, data_dir, now, ws)
-    m = tables.model_of(spark, fq)
-    hits = query.lookup(tables.rows(spark, fq), m, {"event_type": "purchase"})
-    return query.latest(hits, m, 1, [F.col("event_id").desc_nulls_last()],
-                        ["event_id", "ts", "user_id", "event_type", "value"])
+    return query.newest(spark, fq, 1, [F.col("event_id").desc_nulls_last()], ["event_id", "ts", "user_id", "event_type", "value"],
+                        F.col("event_type") == "purchase")
 
 
 def latest_reading_per_device(spark: SparkSession, data_dir: str, now: Now = RUN_TIME) -> DataFrame:

@@ -26,8 +26,9 @@ from tidemark.sources.ingest import ensure_table, quarantine, quarantine_table
 from tidemark.streaming.policy import apply_policy
 
 
-def _start(sdf: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str, model: Optional[TableModel],
+def start_query(sdf: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str, model: Optional[TableModel],
            available_now: bool, name: str) -> StreamingQuery:
+    name = f"{name}_{uuid.uuid4().hex[:8]}"
     writer = sdf.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).queryName(name)
     if model is not None:
         writer = apply_policy(writer, model, available_now)
@@ -36,10 +37,6 @@ def _start(sdf: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str
     return writer.start()
 
 
-def _qname(prefix: str) -> str:
-    return f"{prefix}_{uuid.uuid4().hex[:8]}"
-
-
 def ingest_stream(
     spark: SparkSession,
     sdf: DataFrame,
@@ -65,7 +62,7 @@ def ingest_stream(
         tables.append(batch.sparkSession, conform(batch, model, now), model, fq, True, source, batch_id)
         quarantine(batch.sparkSession, ws, rejects(batch, model.with_table(table)), now, f"{source} of {name}", batch_id)
 
-    return [_start(sdf, write, ws.checkpoint(f"{source}-{name}"), model, available_now, _qname(name))]
+    return [start_query(sdf, write, ws.checkpoint(f"{source}-{name}"), model, available_now, name)]
 
 
 def ingest_line_stream(
@@ -102,7 +99,7 @@ def ingest_line_stream(
         finally:
             parsed.unpersist()
 
-    return [_start(messages, write, ws.checkpoint(source), models[0] if models else None, available_now, _qname(source))]
+    return [start_query(messages, write, ws.checkpoint(source), models[0] if models else None, available_now, source)]
 
 
 def export_stream(
@@ -121,7 +118,7 @@ def export_stream(
         lines.write_lines(batch, model, f"{path}/batch={int(batch_id)}",
                           max_records_per_file=max_records_per_file, mode="overwrite")
 
-    return _start(sdf, write, checkpoint, None, available_now, _qname("export_lines"))
+    return start_query(sdf, write, checkpoint, None, available_now, "export_lines")
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
