@@ -15,7 +15,7 @@ from tidemark.operators.conform import Now, bind_json_types, conform, rejects
 from tidemark.plans.common import RUN_TIME, declarations_of, model, read_table, start
 from tidemark.plans.ingest_jobs import events_table, orders_table, readings_table, users_table
 from tidemark.session import Workspace, spread
-from tidemark.sources import declarations, linereader, lines, tables
+from tidemark.sources import declarations, linefiles, linereader, lines, tables
 from tidemark.sources.ingest import ensure_table, quarantine
 
 # Records per exported text file; a reader frames each file whole.
@@ -246,7 +246,7 @@ def line_round_trip_check(spark: SparkSession, data_dir: str, now: Now = RUN_TIM
     path = ws.path("lines", "readings")
     stored = tables.rows(spark, fq)
     lines.write_lines(stored, m, path, max_records_per_file=LINES_PER_FILE)
-    parsed = ws.stage(linereader.parse_records(linereader.records_of_files(spark, path), [m]), "parsed_lines")
+    parsed = ws.stage(linereader.parse_records(linefiles.records_of_files(spark, path), [m]), "parsed_lines")
     back = linereader.typed_rows(parsed, m, now)
     return compare.multiset_difference(stored, back, m)
 
@@ -259,7 +259,7 @@ def document_line_round_trip(spark: SparkSession, data_dir: str, now: Now = RUN_
     rows = conform(spread(read_table(spark, data_dir, "documents")), m, now)
     path = ws.path("lines", "documents")
     lines.write_lines(rows, m, path, max_records_per_file=LINES_PER_FILE)
-    parsed = ws.stage(linereader.parse_records(linereader.records_of_files(spark, path), [m]), "parsed_lines")
+    parsed = ws.stage(linereader.parse_records(linefiles.records_of_files(spark, path), [m]), "parsed_lines")
     back = linereader.typed_rows(parsed, m, now)
     cols = [lf.column for lf in m.leaves()]
     return compare.multiset_difference(rows.select(*cols), back.select(*cols), m)

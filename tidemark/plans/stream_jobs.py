@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.conform import Now
 from tidemark.plans.common import RUN_TIME, start
 from tidemark.plans.ingest_jobs import readings_table
-from tidemark.sources import linereader, tables
+from tidemark.sources import linefiles, tables
 from tidemark.streaming.ingest import await_all, export_stream
 
 # Files of the readings table each micro-batch picks up.
@@ -26,5 +26,5 @@ def stream_export_lines(spark: SparkSession, data_dir: str, now: Now = RUN_TIME)
     for _ in range(2):
         rows = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH).table(fq.replace("`", ""))
         await_all([export_stream(spark, rows, m, path, checkpoint, available_now=True)])
-    return linereader.records_of_files(spark, path).select(
+    return linefiles.records_of_files(spark, path).select(
         F.concat(F.col("record"), F.lit("\n")).alias("line"))

@@ -416,21 +416,6 @@ def infer_schemas(parsed: DataFrame, exclude_tables: Sequence[str] = ()) -> Data
     return grouped.select("table_name", "column_name", resolved.alias("kind"))
 
 
-def read_line_files(spark: SparkSession, path: str) -> DataFrame:
-    """Text files of records, one row per file (``path``, ``body``).
-
-    Files are read whole because an escaped LF inside a value is a
-    physical LF; writers bound the records per file to keep files small.
-    """
-    return spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("path"), F.col("value").alias("body"))
-
-
-def records_of_files(spark: SparkSession, path: str) -> DataFrame:
-    """Framed records of line files: ``path``, ``seq``, ``record``."""
-    return frame_records(read_line_files(spark, path), "body", keep=("path",))
-
-
 def from_lines(df: DataFrame, model: TableModel, now: Now = None, text_col: str = "body",
                keep: Sequence[str] = ()) -> DataFrame:
     """Typed rows of the model's table from a DataFrame of line text (one
@@ -438,8 +423,3 @@ def from_lines(df: DataFrame, model: TableModel, now: Now = None, text_col: str
     ``parse_records`` and ``bad`` to keep them."""
     recs = frame_records(df, text_col, keep=tuple(keep))
     return typed_rows(parse_records(recs, [model]), model, now, keep=tuple(keep) + ("seq",))
-
-
-def read_lines(spark: SparkSession, path: str, model: TableModel, now: Now = None) -> DataFrame:
-    """Typed rows of the model's table from line files under ``path``."""
-    return from_lines(read_line_files(spark, path), model, now, keep=("path",)).drop("path", "seq")
