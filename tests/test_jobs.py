@@ -253,7 +253,7 @@ def test_read_back_readings_against_brute_force(spark, data_root, folder):
 def test_users_export_round_trips(spark, data_root, folder):
     from tidemark.operators import compare
     from tidemark.plans.common import start
-    from tidemark.sources import linereader, lines
+    from tidemark.sources import linefiles, lines
 
     ws = start(spark)
     fq = ingest_jobs.users_table(spark, d(data_root, folder), ws=ws)
@@ -261,7 +261,7 @@ def test_users_export_round_trips(spark, data_root, folder):
     stored = spark.table(fq)
     path = ws.path("lines", "users")
     lines.write_lines(stored, m, path)
-    back = linereader.read_lines(spark, path, m, RUN_TIME)
+    back = linefiles.read_lines(spark, path, m, RUN_TIME)
     r = compare.multiset_difference(stored, back, m).collect()[0]
     assert r["rows_in"] == r["rows_out"] == stored.count() and r["unmatched"] == 0
 
@@ -271,7 +271,7 @@ def test_pages_export_round_trips(spark, data_root, folder):
     from tidemark.operators import compare
     from tidemark.operators.conform import conform
     from tidemark.plans.common import model, read_table, start
-    from tidemark.sources import linereader, lines
+    from tidemark.sources import linefiles, lines
 
     ws = start(spark)
     m = model(spark, d(data_root, folder), "PageRow")
@@ -279,7 +279,7 @@ def test_pages_export_round_trips(spark, data_root, folder):
     path = ws.path("lines", "pages")
     lines.write_lines(rows, m, path)
     cols = [lf.column for lf in m.leaves()]
-    back = linereader.read_lines(spark, path, m, RUN_TIME)
+    back = linefiles.read_lines(spark, path, m, RUN_TIME)
     r = compare.multiset_difference(rows.select(*cols), back.select(*cols), m).collect()[0]
     assert r["rows_in"] == r["rows_out"] and r["unmatched"] == 0
 

@@ -136,8 +136,8 @@ def test_raw_line_then_lookup(spark):
     kinds = {r["column_name"]: r["kind"] for r in linereader.infer_schemas(parsed).collect()}
     assert kinds == {"quay": "symbol", "draught_cm": "long", "moored": "boolean",
                      "left": "timestamp", "timestamp": "timestamp"}
-    from tidemark.sources.schemaless import synthesized_model
-    m = synthesized_model("berth_log", kinds)
+    from tidemark.sources.schemaless import new_table, widened
+    m, _ = widened(new_table("berth_log"), linereader.item_kinds(parsed).select("column_name", "kind").collect())
     row = linereader.typed_rows(parsed, m).where(F.col("quay") == "north 7").select("draught_cm", "moored").collect()
     assert [tuple(r) for r in row] == [(612, True)]
 
