@@ -18,9 +18,11 @@ OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 
 
 def rendered(message: Column) -> tuple[Column, Column]:
-    """The turn's opening and its content.  Turn marks inside the content are
-    broken by a space, so that no text can end or forge a turn."""
-    name = F.when(message["role"] == "user", F.concat(F.lit(" name="), message["name"])).otherwise("")
+    """The turn's opening and its content.  Turn marks inside content and names
+    are broken by a space, and names lie on one line, so that no text can end
+    or forge a turn."""
+    speaker = F.replace(F.translate(message["name"], "\r\n", "  "), F.lit("<|"), F.lit("< |"))
+    name = F.when(message["role"] == "user", F.concat(F.lit(" name="), speaker)).otherwise("")
     head = F.concat(F.lit(OPEN), message["role"], name, F.lit("\n"))
     return head, F.replace(message["content"], F.lit("<|"), F.lit("< |"))
 
@@ -38,6 +40,13 @@ def perspectives(turns: DataFrame, part_turns: int = PART) -> DataFrame:
     rows = before(rows, ["conv_id"], [F.col("turn"), F.col("speaker"), F.col("content")], "_one", "place")
     parts = (rows.groupBy("conv_id", F.floor(F.col("place") / part_turns).cast("int").alias("part"))
              .agg(F.array_sort(F.collect_list(F.struct("place", "speaker", "content"))).alias("turns")))
+    # later parts begin with the conversation's system turns so far
+    told = (rows.where((F.col("speaker") == "system")).groupBy(F.col("conv_id").alias("_conv"))
+            .agg(F.array_sort(F.collect_list(F.struct("place", "speaker", "content"))).alias("told")))
+    later = parts.where("part > 0").join(told, F.col("conv_id").eqNullSafe(F.col("_conv")), "left")
+    begun = F.filter("told", lambda t: t["place"] < F.col("part") * part_turns)
+    later = later.withColumn("turns", F.concat(F.coalesce(begun, F.array().cast(later.schema["told"].dataType)), "turns"))
+    parts = parts.where("part = 0").unionByName(later.select(*parts.columns))
     speakers = F.array_remove(F.array_distinct(F.col("turns.speaker")), "system")
     parts = parts.withColumn("speaker", F.explode(speakers))
 

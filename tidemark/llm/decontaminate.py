@@ -152,7 +152,7 @@ def without_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
     found = suspects(docs, docs.columns, filters, s)
     own = [F.col(f"`{c}`") for c in docs.columns]
     clean = found.where(F.size(f"{s}.starts") == 0).select(*own)
-    doubtful = stage(found.where(F.size(f"{s}.starts") > 0).withColumnRenamed(s, "_s")
-                     .withColumn("_row", F.monotonically_increasing_id()), "doubtful")
-    hit = hits(doubtful, windows).select("_row")
-    return clean.unionByName(doubtful.join(hit, "_row", "left_anti").select(*own))
+    row = unused(found, "_row")
+    doubtful = stage(found.where(F.size(f"{s}.starts") > 0).withColumn(row, F.monotonically_increasing_id()), "doubtful")
+    hit = hits(doubtful.select(F.col(s).alias("_s"), F.col(row).alias("_row")), windows).select(F.col("_row").alias(row))
+    return clean.unionByName(doubtful.join(hit, row, "left_anti").select(*own))

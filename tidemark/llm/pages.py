@@ -55,6 +55,7 @@ PARTS = re.compile(rf"""<!--.*?(?:-->|\Z)
     |<[/!?a-z][^>]*(?:>|\Z)""", re.I | re.S | re.X)
 LONG, SHORT, LINKED, FUNCTION_WORDS = 200, 70, 0.5, 0.25
 WORD = re.compile(r"[^\W\d_]+")
+SENTENCE = re.compile(r"[.!?。！？…][\"'»”)]*$")
 
 
 def blocks(html: str):
@@ -62,11 +63,17 @@ def blocks(html: str):
     open_parts: list[tuple[str, bool, int]] = []  # tag, lies around the text, number of its main element
     text: list[str] = []
     linked = links = mains = at = 0
-    around, main = False, 0
+    around, main, marked = False, 0, False  # marked: the block itself is named as none of the text
 
     def block():
         line = " ".join(unescape("".join(text)).split())
-        return [(line, linked, main, around)] if line else []
+        return [(line, linked, main, around or marked)] if line else []
+
+    def hinted(attributes: str | None) -> bool:
+        """Whether names mark a part as none of the text; a header inside the
+        main element belongs to it."""
+        hints = (h[1].lower() for a in ATTRIBUTES.findall(attributes or "") for h in HINTS.finditer(a))
+        return any(not (main and h in ("header", "masthead")) for h in hints)
 
     def add(piece: str):
         nonlocal linked
@@ -85,13 +92,16 @@ def blocks(html: str):
         elif tag in BLOCKS:
             yield from block()
             text, linked = [], 0
+            marked = tag not in CONTAINERS and not closing and hinted(m["attributes"])
             if tag in CONTAINERS:
                 if not closing:
                     is_main = tag in ("article", "main")
                     mains += is_main
                     inside = main or (mains if is_main else 0)
-                    hint = not is_main and any(HINTS.search(a) for a in ATTRIBUTES.findall(m["attributes"] or ""))
+                    hint = not is_main and hinted(m["attributes"])
                     outside = around or hint or (tag in AROUND and not (tag == "header" and inside))
+                    if is_main and mains == 1 and not any(p[0] in AROUND for p in open_parts):
+                        outside = False  # a layout that is named after its sidebar still holds the text
                     open_parts.append((tag, outside, inside))
                 elif any(tag == p[0] for p in open_parts):
                     while open_parts.pop()[0] != tag:
@@ -118,6 +128,9 @@ def main_text(html: str | None) -> str:
     """The page's text blocks in order, with an empty line between them."""
     found = [b for b in blocks(html or "") if not b[3]]
     labels = [first_label(*b[:3]) for b in found]
+    if True not in labels:  # a language without known function words: sentences tell text from the rest
+        labels = [True if len(t) >= SHORT and linked <= LINKED * len(t) and SENTENCE.search(t) else label
+                  for (t, linked, _, _), label in zip(found, labels)]
     decided = [i for i, label in enumerate(labels) if label is not None]
     kept, n = [], 0
     for i, (text, _, main, _) in enumerate(found):

@@ -205,4 +205,6 @@ def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang", alpha:
     rows = stage(measured(docs, "_m", ["doc_id", stratum]), "measures")
     cutoffs = learn_cutoffs(rows, labels, "_m", stratum, alpha, delta)
     m = unused(docs, "_m")
-    return judged(measured(docs, m, docs.columns), cutoffs, m, stratum).where("kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    found = measured(docs, m, docs.columns).select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"), F.col(m).alias("_m"), F.col(f"`{stratum}`").alias("_in"))
+    return judged(found, cutoffs, "_m", "_in").where("kept").select("_doc.*")
