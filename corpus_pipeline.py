@@ -4,22 +4,28 @@ Each stage takes the documents that the one before kept and returns them with
 their own columns; the last one adds the shard.  Between stages the documents
 are written as Parquet to the cluster's shared folder, so a lost executor
 never costs more than a part of one stage.
+
+Documents may have further columns of any name, which stay as they are.  Null
+and empty texts are rejected by the first stage, repeated rows count as copies,
+texts are read whole, and an empty table gives an empty corpus.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import decontaminate, jaccard, mixing, quality, sharding
+from tidemark.llm import abuse, decontaminate, jaccard, mixing, quality, sharding
 from tidemark.llm.jobs import prepared, table
-from tidemark.llm.shared import stage
+from tidemark.llm.shared import stage, unused
 
 SHARDS = 40
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the base rules and the cutoffs learned from labels."""
-    return quality.keep_good(docs, table(spark, sf_dir, "labels"))
+    """Documents that pass the base rules and the cutoffs learned from labels,
+    and that are not abusive."""
+    labels = table(spark, sf_dir, "labels")
+    return abuse.without_abuse(quality.keep_good(docs, labels), labels)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +44,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with the number of the shard their id belongs to."""
-    return sharding.with_shard(docs, "doc_id", SHARDS).drop("grown_shard")
+    """Documents with ``shard``, the number of the shard their id belongs to;
+    if they have such a column, the new one gets an underscore."""
+    grown = unused(docs, "grown_shard")
+    return sharding.with_shard(docs, "doc_id", SHARDS, unused(docs, "shard"), grown).drop(grown)
 
 
 STAGES = [
