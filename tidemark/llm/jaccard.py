@@ -26,11 +26,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import components
-from .shared import hash_filter, may_hold, stage, unused
+from .shared import discard, hash_filter, may_hold, stage, unused
 from .words import FOLDED_WORDS, ODD, buffer_of, mix, repeats, slices, tokens
 
 PERCENT, WORDS = 85, 4  # of the union shared, and words in a shingle
@@ -208,7 +209,9 @@ def buckets(docs: DataFrame, plan: Bands, words: int) -> DataFrame:
              .where("_more or pivot <> _last").select("sign", "key", "pivot"))
     first = stage(first, "buckets")
     rest = signed(docs, plan, words, True).select("sign", "key").join(first.select("sign", "pivot").distinct(), "sign")
-    return stage(first.unionByName(rest).distinct(), "buckets")
+    found = stage(first.unionByName(rest).distinct(), "buckets")
+    discard(first)
+    return found
 
 
 def may_link(a: str, b: str, percent: int) -> Column:
@@ -259,7 +262,9 @@ def verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int, w
                 link.append(100 * common >= percent * (len(hashes) - common))
             yield batch.select(["a", "b"]).filter(pa.array(link, pa.bool_()))
 
-    return stage(both.select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint"), "links")
+    links = stage(both.select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint"), "links")
+    discard(texts)
+    return links
 
 
 def linked_sets(docs: DataFrame, sets: DataFrame, percent: int, words: int) -> DataFrame:
@@ -315,7 +320,10 @@ def one_of_each(docs: DataFrame, percent: int = PERCENT, words: int = WORDS) ->
     with the smallest doc_id stays, with its own columns; null ids come last.
     Texts without words all stay."""
     row = unused(docs, "_row")
-    rows = stage(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    try:  # rows of Parquet files have a place of their own
+        rows = docs.withColumn(row, F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")))
+    except AnalysisException:
+        rows = stage(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
     linked = stage(link_documents(rows, percent, words, ("doc_id", row)), "linked")
     place = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col(row))
     first = linked.where("group is not null").groupBy("group").agg(F.min(place).alias("first")).select(F.col("first")[row].alias(row))

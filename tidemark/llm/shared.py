@@ -17,7 +17,17 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/corpus-{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    spark._jvm.System.gc()  # Spark removes the shuffle files of plans that are gone only then
+    out = spark.read.schema(df.schema).parquet(path)
+    out.staged = path
+    return out
+
+
+def discard(staged: DataFrame) -> None:
+    """Delete the rows of a ``stage`` that nothing reads any more."""
+    spark = staged.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(staged.__dict__.pop("staged"))
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def unused(df: DataFrame, name: str) -> str:
