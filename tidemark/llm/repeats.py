@@ -35,7 +35,7 @@ from .words import BASE, INVERSES, POWERS, _powers, mix, repeats, slices
 LENGTH = 200
 BYTES = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 CHUNK = 8  # windows in a short span
-HELD = 1 << 20  # spans compared at once in a task
+HELD = 1 << 18  # spans compared at once in a task
 SPAN = ["core", "full", "key", "start", "end"]
 
 
