@@ -29,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .shared import hash_filter, may_hold, stage
+from .shared import discard, hash_filter, may_hold, stage
 from .words import BASE, INVERSES, POWERS, _powers, mix, repeats, slices
 
 LENGTH = 200
@@ -184,10 +184,13 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         kinds = stage(rows.where("full is not null").groupBy("core", "full").agg(
             (F.count("*") + F.count(F.when(F.col("key").isNull(), 1))).alias("n")), "span-kinds")
         shared = kinds.where("n > 1").select("full").distinct()
-        found += [rows.where("full is null").select("key", "start", "end"),
-                  rows.where("key is not null").join(shared, "full", "left_semi").select("key", "start", "end")]
+        settled = rows.where("full is null").select("key", "start", "end")
+        found.append(stage(settled.unionByName(
+            rows.where("key is not null").join(shared, "full", "left_semi").select("key", "start", "end")), "repeated-spans"))
         if step < 2:
             filters.append(hash_filter(kinds.groupBy("core").count().where("count > 1"), "core"))
+        discard(rows)  # most spans were unique
+        discard(kinds)
     return reduce(DataFrame.unionByName, found)
 
 
