@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.model import Field, ModelError, TableModel
 from tidemark.operators import columns
 from tidemark.session import prepare, workspace
-from tidemark.sources import ingest, lines, linereader, tables
+from tidemark.sources import ingest, linefiles, lines, linereader, manytables, tables
 
 UTC = dt.timezone.utc
 MODEL = TableModel("Probe", (
@@ -73,7 +73,7 @@ def test_lines_round_trip_through_files(spark, df):
     stored = spark.table(fq)
     path = ws.path("out")
     lines.write_lines(stored, tables.model_of(spark, fq), path)
-    back = linereader.read_lines(spark, path, tables.model_of(spark, fq))
+    back = linefiles.read_lines(spark, path, tables.model_of(spark, fq))
     assert back.count() == stored.count()
     assert sorted(r["k"] or "" for r in back.collect()) == sorted(r["k"] or "" for r in stored.collect())
 
@@ -83,12 +83,12 @@ def test_append_batch_is_all_or_nothing(spark, df):
     other = TableModel("Other", (Field("k", "k", "symbol"), Field("t", "t", "timestamp", designated=True)),
                        partition_by="DAY")
     good = df.where(F.col("c") != "")
-    written = ingest.append_batch(spark, ws, [(good, MODEL), (good.select("k", "t"), other)], table="shared")
+    written = manytables.append_batch(spark, ws, [(good, MODEL), (good.select("k", "t"), other)], table="shared")
     assert spark.table(written["shared"]).count() == 2
     # A two-character grade cannot be stored, so nothing of this batch is written.
     refused = df.withColumn("c", F.lit("AB"))
     with pytest.raises(ModelError):
-        ingest.append_batch(spark, ws, [(good, MODEL), (refused, MODEL)], table="refused")
+        manytables.append_batch(spark, ws, [(good, MODEL), (refused, MODEL)], table="refused")
     assert not tables.table_exists(spark, ws.table("refused"))
 
 

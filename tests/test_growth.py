@@ -12,7 +12,8 @@ from tidemark.functions import codecs
 from tidemark.session import prepare, workspace
 from tidemark.plans import ingest_jobs
 from tidemark.sources import linereader, schemaless, tables
-from tidemark.sources.ingest import append_batch, ingest
+from tidemark.sources.ingest import ingest
+from tidemark.sources.manytables import append_batch
 from tidemark.streaming.ingest import await_all, ingest_line_stream, ingest_stream
 
 

@@ -11,7 +11,7 @@ character) are split off with a reason instead of failing the job.
 from __future__ import annotations
 
 import datetime as _dt
-from typing import Optional, Union
+from typing import Optional, Sequence, Union
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -171,9 +171,10 @@ def reject_reason(model: TableModel, schema: T.StructType) -> Column:
     return F.coalesce(*reasons) if reasons else F.lit(None).cast("string")
 
 
-def conform_all(df: DataFrame, model: TableModel, now: Now = None) -> DataFrame:
+def conform_all(df: DataFrame, model: TableModel, now: Now = None, keep: Sequence[Column] = ()) -> DataFrame:
     """Every record conformed, plus ``reject_reason`` (null for storable
-    rows).  The source schema is checked first, on the driver."""
+    rows) and the columns to ``keep``.  The source schema is checked first, on
+    the driver."""
     schema = df.schema
     check_source(schema, model)
     cols = [leaf_column(lf, schema, now) for lf in model.leaves()]
@@ -183,7 +184,7 @@ def conform_all(df: DataFrame, model: TableModel, now: Now = None) -> DataFrame:
         cols.append(time_col.alias(IMPLICIT_TIMESTAMP))
     else:
         time_col = F.col(model.designated.column)
-    out = df.select(*cols, reject_reason(model, schema).alias(REJECT_COLUMN))
+    out = df.select(*cols, reject_reason(model, schema).alias(REJECT_COLUMN), *keep)
     if model.partition_pattern:
         tc = F.col(IMPLICIT_TIMESTAMP) if model.designated is None else time_col
         out = out.withColumn(PARTITION_COLUMN, partition_value(tc, model.partition_pattern))

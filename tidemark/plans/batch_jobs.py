@@ -14,17 +14,19 @@ The override of each batch arrives by an equi-join on ``batch_id``.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.model import TableModel, merged_model
-from tidemark.operators.conform import Now, reject_reason, bind_json_types, check_source, conform
+from tidemark.model import Field, TableModel
+from tidemark.operators.conform import Now, check_source, reject_reason
 from tidemark.plans.common import RUN_TIME, model, read_table, start
 from tidemark.session import Workspace
 from tidemark.sources import tables
 from tidemark.sources.ingest import ensure_table
+from tidemark.sources.manytables import append_to_many, withdraw
 
 # Record tables that take part in batches: source table, model, record key.
 BATCH_SOURCES = (
@@ -74,47 +76,43 @@ def _targets(batches: DataFrame) -> DataFrame:
     override = F.col("table_override")
     return batches.select(
         "batch_id",
+        F.coalesce("sender", F.lit("")).alias("_sender"),
         F.when(override.isNotNull() & (override != ""), override).alias("override"))
 
 
+# What became of each member: written with the members, kept by sender like them.
+RECEIPTS = TableModel("IngestMember", (
+    Field("batch_id", "batch_id", "long", keep_zero=True),
+    Field("source", "source", "string", keep_zero=True),
+    Field("record_key", "record_key", "long", keep_zero=True),
+    Field("target_table", "target_table", "string", keep_zero=True),
+))
+
+
+def receipts(spark: SparkSession, ws: Workspace) -> DataFrame:
+    """One row per batch member that the tables of a workspace hold:
+    ``batch_id``, ``source``, ``record_key`` and ``target_table``."""
+    return tables.rows(spark, ensure_table(spark, ws, RECEIPTS)).select(*[lf.column for lf in RECEIPTS.leaves()])
+
+
 def apply_batches(spark: SparkSession, ws: Workspace, batches: DataFrame,
                   members: Sequence[tuple[str, TableModel, str, DataFrame]], now: Now = None) -> DataFrame:
-    """Write the members of every fully valid batch to their targets and
-    return one row per written member: ``batch_id``, ``source``,
-    ``record_key`` and ``target_table``."""
-    validity = member_validity(members)
-    refused = rejection_counts(validity).select("batch_id")
+    """Write the members of every fully valid batch to their targets, with a
+    receipt for each, and return the receipts.  Members are kept by the sender of
+    their batch; all of them come into view at once."""
+    refused = rejection_counts(member_validity(members)).select("batch_id")
     targets = _targets(batches)
-    accepted_by_source = {}
-    receivers: dict[str, list[str]] = {}
+    written, kept = [], []
     for source, m, key, df in members:
-        m = bind_json_types(m, df.schema)
         accepted = df.join(refused, "batch_id", "left_anti").join(targets, "batch_id")
-        accepted = accepted.withColumn("_target", F.coalesce(F.col("override"), F.lit(m.table_name)))
-        # Stage the accepted members once: every target's write and the
-        # returned report then read the same rows, and the validity joins
-        # run once however many target tables there are.
-        accepted = ws.stage(accepted, f"batch_members_{source}")
-        accepted_by_source[source] = (m, key, accepted)
-        # Only the distinct target names reach the driver.
-        for r in accepted.select("_target").distinct().collect():
-            receivers.setdefault(r[0], []).append(source)
-    for name, sources in sorted(receivers.items()):
-        table_model = merged_model(name, [accepted_by_source[s][0] for s in sources])
-        fq = ensure_table(spark, ws, table_model, name)
-        for s in sources:
-            m, _, accepted = accepted_by_source[s]
-            rows = conform(accepted.where(F.col("_target") == name), m, now)
-            tables.append(spark, rows, m, fq, fill_missing=True)
-    written = [
-        accepted.select("batch_id", F.lit(source).alias("source"), F.col(key).alias("record_key"),
-                        F.col("_target").alias("target_table"))
-        for source, (m, key, accepted) in accepted_by_source.items()
-    ]
-    out = written[0]
-    for w in written[1:]:
-        out = out.unionByName(w)
-    return out
+        # Stage the accepted members once, so that the validity joins run once.
+        accepted = ws.stage(accepted.withColumn("_target", F.coalesce("override", F.lit(m.table_name))), f"batch_members_{source}")
+        written.append((accepted, m, F.col("_target")))
+        kept.append(accepted.select("batch_id", "_sender", F.lit(source).alias("source"), F.col(key).alias("record_key"),
+                                    F.col("_target").alias("target_table")))
+    written.append((reduce(DataFrame.unionAll, kept), RECEIPTS, F.lit(RECEIPTS.table_name)))
+    append_to_many(spark, ws, written, now, F.col("_sender"))
+    return receipts(spark, ws)
 
 
 def apply_ingest_batches(spark: SparkSession, data_dir: str, now: Now = RUN_TIME) -> DataFrame:
@@ -123,3 +121,15 @@ def apply_ingest_batches(spark: SparkSession, data_dir: str, now: Now = RUN_TIME
     ws = start(spark)
     return apply_batches(spark, ws, read_table(spark, data_dir, "ingest_batches"),
                          _members(spark, data_dir), now)
+
+
+FAULTY_SENDER = "edge-relay-02"
+
+
+def withdraw_ingest_batches(spark: SparkSession, data_dir: str, sender: str = FAULTY_SENDER, now: Now = RUN_TIME) -> DataFrame:
+    """Write all batches, then take those of one faulty sender back out of every
+    table; return the receipts of the members that remain."""
+    ws = start(spark)
+    apply_batches(spark, ws, read_table(spark, data_dir, "ingest_batches"), _members(spark, data_dir), now)
+    withdraw(spark, ws, sender)
+    return receipts(spark, ws)

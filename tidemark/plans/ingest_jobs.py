@@ -10,18 +10,21 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime, timezone
+from functools import reduce
 from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.model import PARTITION_COLUMN, TableModel
-from tidemark.operators.conform import Now, bind_json_types, source_report
+from tidemark.model import Field, TableModel
+from tidemark.operators.conform import Now, bind_json_types, rejects, source_report
 from tidemark.plans.common import RUN_TIME, declarations_of, model, read_table, start
 from tidemark.session import Workspace
 from tidemark.sources import declarations, tables
-from tidemark.sources.ingest import QUARANTINE, ensure_table, ingest
+from tidemark.sources.ingest import QUARANTINE, ensure_table, ingest, quarantine
+from tidemark.sources.manytables import append_to_many
+from tidemark.sources.migration import migrate
 from tidemark.sources.reload import reload_quarantined
 
 
@@ -189,6 +192,39 @@ def grow_readings_model(spark: SparkSession, data_dir: str, since: datetime = GR
     return tables.rows(spark, fq).select(*[c for c, _ in full.stored_columns()])
 
 
+def ingest_readings_by_site(spark: SparkSession, data_dir: str, now: Now = RUN_TIME) -> DataFrame:
+    """Append every reading to the table named exactly like its site, or to
+    ``readings`` without one, and list the rows of all these tables."""
+    ws = start(spark)
+    m, records = model(spark, data_dir, "Reading"), read_table(spark, data_dir, "sensor_readings")
+    site = F.when(F.col("site") != "", F.col("site"))
+    found = append_to_many(spark, ws, [(records, m, F.coalesce(site, F.lit(m.table_name)))], now)
+    quarantine(spark, ws, rejects(records, m), now)
+    columns = [c for c, _ in m.stored_columns()]
+    parts = [tables.rows(spark, fq).select(F.lit(name).alias("table_name"), *columns) for name, fq in sorted(found.items())]
+    return reduce(DataFrame.unionAll, parts) if parts else tables.rows(spark, ensure_table(spark, ws, m)).select(
+        F.lit(m.table_name).alias("table_name"), *columns)
+
+
+def migrate_readings_table(spark: SparkSession, data_dir: str, since: datetime = GROWN_SINCE, now: Now = RUN_TIME) -> DataFrame:
+    """Append readings received before ``since``, move their table to a model
+    with wider numbers, ``site`` stored as ``place`` and partitions by month, and
+    append the others under it."""
+    ws = start(spark)
+    records, early = read_table(spark, data_dir, "sensor_readings"), F.col("received_at") < F.lit(since)
+    old = bind_json_types(model(spark, data_dir, "Reading"), records.schema)
+
+    def changed(fields: tuple[Field, ...]) -> tuple[Field, ...]:
+        return tuple(replace(f, fields=changed(f.fields), kind="long" if f.source in ("status", "alt_m") else f.kind,
+                             column="place" if f.source == "site" else f.column) for f in fields)
+
+    new = replace(old, fields=changed(old.fields), partition_by="MONTH")
+    ingest(spark, ws, records.where(early), old, now=now)
+    migrate(spark, ws, new)
+    fq = ingest(spark, ws, records.where(~early), new, now=now)
+    return tables.rows(spark, fq).select(*[c for c, _ in new.stored_columns()])
+
+
 def reload_quarantined_readings(spark: SparkSession, data_dir: str, now: Now = RUN_TIME) -> DataFrame:
     """Ingest readings, then let grades be texts of any length and bring back
     the records that were refused for theirs."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import codecs
 from tidemark.operators import profile, query, records
+from tidemark.operators.asof import last_before
 from tidemark.operators.conform import Now, conform
 from tidemark.plans.common import RUN_TIME, model, read_table, start
 from tidemark.plans.ingest_jobs import events_table, readings_table, users_table
@@ -81,6 +82,17 @@ def newest_readings(spark: SparkSession, data_dir: str, n: int = 10, now: Now =
     return query.newest(spark, fq, n, [F.col("reading_id").desc_nulls_last()], ["reading_id", "device", "metric", "value", "ts"])
 
 
+def match_readings_in_time(spark: SparkSession, data_dir: str, now: Now = RUN_TIME) -> DataFrame:
+    """Each voltage with the current last measured on the same device."""
+    ws = start(spark)
+    rows = tables.rows(spark, readings_table(spark, data_dir, now, ws))
+    measured = rows.where("device IS NOT NULL AND NOT isnan(value) AND abs(value) < double('infinity')")
+    voltages = measured.where("metric = 'voltage_v'").select("reading_id", "device", "ts", F.col("value").alias("voltage"))
+    currents = measured.where("metric = 'current_a'").select("device", "ts", "reading_id", F.col("value").alias("current"))
+    out = last_before(voltages, currents, ["device"], "ts", ["reading_id"])
+    return out.select(*voltages.columns, F.col("last.ts").alias("current_ts"), "last.current")
+
+
 def newest_purchase_event(spark: SparkSession, data_dir: str, now: Now = RUN_TIME) -> DataFrame:
     """Ingest events by day and return the newest ``purchase`` event."""
     ws = start(spark)

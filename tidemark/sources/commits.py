@@ -9,6 +9,10 @@ after a stop (as streams do) is found in the catalog and left as it is.
 
 Merged batches (see ``compaction``) are taken out of view by a record in the
 table's properties, which changes in one step.  ``rows`` honours it.
+
+Batches that go to several tables at once, or are taken back from them, are
+out of view in all tables of their database while one small table, ``HIDDEN``,
+has a partition for them (see ``manytables``).
 """
 
 from __future__ import annotations
@@ -29,7 +33,9 @@ from tidemark.model import PARTITION_COLUMN
 SOURCE_COLUMN, BATCH_COLUMN = "ingest_source", "ingest_batch"
 BATCH_PARTITION = [(SOURCE_COLUMN, T.StringType()), (BATCH_COLUMN, T.LongType())]
 APPEND, MERGED = "append", "merged"  # sources of batch writes and of merged batches
+SENDER = "sender:"  # begins the sources of rows that are kept by sender
 MERGE_PROPERTY = "tidemark.merged"
+HIDDEN = "ingest_hidden"  # its partitions name the batches that no reader may see
 NO_MERGE: dict[str, Any] = {"generation": 0, "through": {}, "appends": [], "parts": None}
 
 
@@ -62,11 +68,29 @@ def visible(record: Mapping[str, Any], by_time: bool) -> Column:
     return ~reduce(Column.__or__, gone)
 
 
+def hidden_table(table: str) -> str:
+    """The table of hidden batches in the database of ``table``."""
+    database, dot, _ = table.rpartition(".")
+    return f"{database}{dot}`{HIDDEN}`"
+
+
+def hidden_batches(spark: SparkSession, table: str) -> set[tuple[str, int]]:
+    """Source and number of the batches that are out of view in a database."""
+    names = hidden_table(table)
+    found = partitions(spark, names) if spark.catalog.tableExists(names.replace("`", "")) else []
+    return {(p[SOURCE_COLUMN], int(p[BATCH_COLUMN])) for p in found}
+
+
 def stored(spark: SparkSession, table: str) -> DataFrame:
     """The rows of a table with the columns that name their batch."""
     record = merge_record(spark, table)
     rows = spark.table(table)
-    return rows if record["parts"] is None else rows.where(visible(record, PARTITION_COLUMN in rows.columns))
+    if record["parts"] is not None:
+        rows = rows.where(visible(record, PARTITION_COLUMN in rows.columns))
+    hidden = hidden_batches(spark, table)
+    for source in sorted({name for name, _ in hidden}):
+        rows = rows.where((F.col(SOURCE_COLUMN) != source) | ~F.col(BATCH_COLUMN).isin([n for name, n in hidden if name == source]))
+    return rows
 
 
 def rows(spark: SparkSession, table: str) -> DataFrame:

@@ -8,8 +8,9 @@ then do the old partitions leave the catalog; their files stay on disk.
 
 After a stop at any step the next run goes on with the recorded batches.
 Streams and appends may go on all the while, as their new batches are not
-touched, and a stream that sends a merged batch again adds nothing.  One merge
-of a table may run at a time.
+touched, and a stream that sends a merged batch again adds nothing.  Rows kept
+by sender stay apart, so that they can still be withdrawn.  One merge of a table
+may run at a time.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 
 from tidemark.model import PARTITION_COLUMN
 from tidemark.sources.commits import (
-    APPEND, BATCH_COLUMN, MERGE_PROPERTY, MERGED, SOURCE_COLUMN, described, merge_record, partitions, register, spec_of, sql_string,
-    visible, write_files)
+    APPEND, BATCH_COLUMN, MERGE_PROPERTY, MERGED, SENDER, SOURCE_COLUMN, described, hidden_batches, merge_record, partitions, register,
+    spec_of, sql_string, visible, write_files)
 from tidemark.sources.commits import rows as visible_rows
 
 MAX_ROWS = 1_000_000
@@ -53,6 +54,8 @@ def _clean(spark: SparkSession, table: str, record: Mapping[str, Any]) -> None:
 def _next(spark: SparkSession, table: str, record: Mapping[str, Any], everything: bool) -> Optional[dict[str, Any]]:
     """The record after a merge of all partitions with batches of their own."""
     found = partitions(spark, table)
+    hidden = hidden_batches(spark, table)
+    found = [p for p in found if (p[SOURCE_COLUMN], int(p[BATCH_COLUMN])) not in hidden and not p[SOURCE_COLUMN].startswith(SENDER)]
     new = [p for p in found if p[SOURCE_COLUMN] != MERGED]
     if not new and not (everything and found):
         return None

@@ -25,8 +25,8 @@ from pyspark.sql import types as T
 
 from tidemark.model import PARTITION_COLUMN, ModelError, TableModel, merged_model
 from tidemark.sources.commits import (
-    BATCH_COLUMN, BATCH_PARTITION, MERGE_PROPERTY, SOURCE_COLUMN, commit, described, merge_record, partitions, register, rows,
-    spec_of, sql_string, stored, write_files, written_partitions)
+    BATCH_COLUMN, BATCH_PARTITION, MERGE_PROPERTY, SOURCE_COLUMN, commit, described, hidden_batches, merge_record, partitions, register,
+    rows, spec_of, sql_string, stored, write_files, written_partitions)
 
 MODEL_PROPERTY = "tidemark.model"
 READY_PROPERTY = "tidemark.ready"  # set on a rebuilt table once it is whole
@@ -255,6 +255,8 @@ def rebuild(spark: SparkSession, table: str, model: TableModel, location: str, c
     stop the rebuild (``table_changed``), which leaves the table as it was."""
     finish_rebuild(spark, table)
     built, before = _next(table), partitions(spark, table)
+    if hidden_batches(spark, table) & {(p[SOURCE_COLUMN], int(p[BATCH_COLUMN])) for p in before}:
+        raise ModelError("table_changed", f"{table}: a batch of several tables is being written or withdrawn")
     create_table(spark, model, built, location)
     about = described(spark, built)
     by = about["partition_columns"]
