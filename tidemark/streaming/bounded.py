@@ -85,7 +85,7 @@ class BoundedCommits:
 
     def _cut(self, rows: DataFrame, number: int, done: int, closing: bool) -> None:
         """Store all full commits of ``rows``, and the last one when closing."""
-        spark, clock = rows.sparkSession, F.col(self.clock)
+        spark, clock = rows.sparkSession, F.unix_micros(F.col(self.clock).cast("timestamp"))
         model = bind_json_types(self.model, rows.schema)
         fq = ensure_table(spark, self.ws, model)
         order = [clock, *[F.col(c).asc_nulls_first() for c in self.ties], F.xxhash64(*rows.columns)]
@@ -110,12 +110,12 @@ class BoundedCommits:
         while at < total:
             most = between(at, at + self.max_rows)
             begun = most.agg(F.min(clock)).first()[0]
-            fit = most.where(clock < F.lit(begun) + F.lit(self.lag)).agg(F.count("*").alias("n"), F.max(clock).alias("last")).first()
+            fit = most.where(clock < begun + self.lag // dt.timedelta(microseconds=1)).agg(F.count("*").alias("n"), F.max(clock).alias("last")).first()
             if at + fit.n == total and fit.n < self.max_rows and not closing:
                 break
             done += 1
             tables.append(spark, conform(between(at, at + fit.n).drop("_id"), model, self.now), model, fq, True, self.feed, done)
-            self._note(spark, COMMITS, done, (self.feed, done, fit.n, begun, fit.last), "feed string, commit long, rows long, first timestamp, last timestamp")
+            self._note(spark, COMMITS, done, (self.feed, done, fit.n, begun, fit.last), "feed string, commit long, rows long, first long, last long")
             at += fit.n
         waiting = None
         if at < total:
