@@ -103,6 +103,23 @@ def test_one_of_each(docs, plain):
     assert len({r.text for r in kept.collect() if r.text and r.text.split()}) >= len(groups - {None})
 
 
+def test_long_texts_that_share_passages_are_not_compared_in_full(spark, monkeypatch):
+    """Made-up texts of which each shares half with all others, and one near copy."""
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    texts = [words("all", 1500) + " " + words(f"own{i}x", 1500) for i in range(12)]
+    texts.append(texts[3].replace("all700 ", "new "))
+    compared, verified = [], jaccard.verified
+
+    def counting(docs, sets, pairs, *rest):
+        compared.append(pairs.count())
+        return verified(docs, sets, pairs, *rest)
+
+    monkeypatch.setattr(jaccard, "verified", counting)
+    got = jaccard.link_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in got.collect()} == {i: 3 if i == 12 else i for i in range(13)}
+    assert sum(compared) == 1
+
+
 def test_benchmark_text(spark, docs, plain):
     text = max((t for _, t in plain if t and len(t) < 2000), key=len).split()
     items = [(1, " ".join(text[5:40])), (2, "ONE, two"), (3, None), (4, ""), (5, " ".join(text[20:31])), (None, " ".join(text[50:70]))]

@@ -12,9 +12,13 @@ in every segment.
   How many segments are of which kind is chosen for each band by expected cost.
 - Some segments to spare let each set leave out its smallest subsets, such as
   empty ones, which many sets share.
+- Large sets are first cut into parts, as a sketch of fixed size says nothing
+  about them.  In some part two sets differ by no more than the mean over all
+  parts, so each part is indexed and sketched like a small set of its own.
 
-Sets that share a signature are compared by size, by parity sketches, which
-bound their difference from below, and then exactly on their texts.  A group of near
+Sets that share a signature are compared by size, by parity sketches of the
+part it is from, which bound the difference from below, by sketches as long as
+the sets, and then exactly on their texts.  A group of near
 copies is first tied to a few of its members; only what stays apart is
 compared across, so no group emits all its pairs.
 """
@@ -35,17 +39,20 @@ from .shared import discard, hash_filter, may_hold, stage, unused
 from .words import FOLDED_WORDS, ODD, buffer_of, mix, repeats, slices, tokens
 
 PERCENT, WORDS = 85, 4  # of the union shared, and words in a shingle
-BITS = 512  # of the short sketch, which joins compare; the wide one has about as many as the set has shingles
+BITS = 512  # of the short sketch of a part, which joins compare; the wide one has about as many as the set has shingles
+APART = BITS // 4  # the most by which linked parts may differ, so that a short sketch tells them from others
 SKETCH = [f"s{i}" for i in range(BITS // 64)]
 LARGEST = 1 << 40
 
 
 @dataclass
 class Bands:
-    """For each band: its largest size, segments with neighbours, exact
-    segments, and how many of these a set leaves out."""
+    """For each band: its largest size, the parts of a set, and for each part
+    the segments with neighbours, exact segments, and how many of these it
+    leaves out."""
 
     top: np.ndarray
+    parts: np.ndarray
     loose: np.ndarray
     exact: np.ndarray
     spare: np.ndarray
@@ -76,7 +83,8 @@ def bands(percent: int) -> Bands:
     while low < LARGEST:
         top = low * 100 // percent
         apart = 2 * top * (100 - percent) // (100 + percent)
-        rows.append((top, *allocate(top, apart)))
+        parts = apart // APART + 1
+        rows.append((top, parts, *allocate(top // parts, apart // parts)))
         low = top + 1
     return Bands(*np.array(rows, np.int64).T)
 
@@ -105,20 +113,34 @@ def set_keys(hashes: np.ndarray, row: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return mix(sums(mix(hashes), row, len(sizes)) + sizes.astype(np.uint64))
 
 
-def signatures(hashes: np.ndarray, row: np.ndarray, sizes: np.ndarray, plan: Bands) -> tuple[np.ndarray, np.ndarray]:
-    """Signature hashes of the sets and the row of each."""
-    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+def parts_of(hashes: np.ndarray, row: np.ndarray, sizes: np.ndarray, keys: np.ndarray, band: np.ndarray,
+             plan: Bands) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The parts of sets as members of a band: the set and the key of each, and
+    the part and the segment, counted through the whole set, of each shingle.
+    The only part of a set has the set's key."""
+    count, segments = np.where(sizes > 0, plan.parts[band], 0), plan.loose[band] + plan.exact[band]
+    first = np.concatenate([[0], np.cumsum(count)])
+    owner = np.repeat(np.arange(len(sizes)), count)
+    number = np.arange(first[-1]) - first[owner]
+    own = mix(keys[owner] + mix((band[owner] << 32 | number).astype(np.uint64) + ODD))
+    segment = ((hashes >> np.uint64(32)) * (count * segments)[row].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+    return owner, np.where(count[owner] == 1, keys[owner], own), first[row] + segment // segments[row], segment
+
+
+def signatures(hashes: np.ndarray, row: np.ndarray, sizes: np.ndarray, keys: np.ndarray, plan: Bands) -> tuple[np.ndarray, np.ndarray]:
+    """Signature hashes of the sets and the key of the part that each is from."""
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.uint64))]
     own, terms = np.searchsorted(plan.top, sizes), mix(hashes + ODD)
     for band in (own, own + 1):
-        loose, exact, spare = plan.loose[band], plan.exact[band], plan.spare[band]
-        segments = np.where(sizes > 0, loose + exact, 0)
-        base = np.concatenate([[0], np.cumsum(segments)])
-        part = ((hashes >> np.uint64(32)) * segments[row].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-        slot = base[row] + part
+        of, names, part, segment = parts_of(hashes, row, sizes, keys, band, plan)
+        loose, exact, spare = plan.loose[band][of], plan.exact[band][of], plan.spare[band][of]
+        base = np.concatenate([[0], np.cumsum(loose + exact)])
+        slot = base[part] + segment % (loose + exact)[part]
         total, held = sums(terms, slot, base[-1]), np.bincount(slot, minlength=base[-1])
-        owner = np.repeat(np.arange(len(sizes)), segments)
+        owner = np.repeat(np.arange(len(of)), loose + exact)
         number = np.arange(base[-1]) - base[owner]
-        salt = mix((band[owner] << 32 | number).astype(np.uint64) + ODD)
+        first = np.searchsorted(of, of)  # the first part of the same set
+        salt = mix((band[of[owner]] << 32 | np.arange(base[-1]) - base[first[owner]]).astype(np.uint64) + ODD)
         # exact segments in order of size and then hash; the first few are left out
         signs = mix(total + salt)
         rank = (owner.astype(np.uint64) << np.uint64(44)) | (np.minimum(held, 255).astype(np.uint64) << np.uint64(36)) | (signs >> np.uint64(28))
@@ -126,9 +148,9 @@ def signatures(hashes: np.ndarray, row: np.ndarray, sizes: np.ndarray, plan: Ban
         order = np.argsort(rank)
         keep = np.ones(len(order), bool)
         keep[order] = (np.arange(len(order)) - base[owner[order]]) >= spare[owner[order]]
-        found.append((signs[keep], owner[keep]))
-        near = part < loose[row]
-        found.append((mix(total[slot[near]] - terms[near] + salt[slot[near]]), row[near]))
+        found.append((signs[keep], names[owner[keep]]))
+        near = number[slot] < loose[part]
+        found.append((mix(total[slot[near]] - terms[near] + salt[slot[near]]), names[part[near]]))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -141,15 +163,31 @@ def sketches(hashes: np.ndarray, row: np.ndarray, width: np.ndarray) -> tuple[np
     return np.packbits(odd.astype(np.uint8)), base // 8
 
 
+def part_sketches(hashes: np.ndarray, row: np.ndarray, sizes: np.ndarray, keys: np.ndarray, plan: Bands) -> pa.Array:
+    """For each set a list of its parts, in both bands it is indexed for: key,
+    number of parts, and short sketch."""
+    found, own = [], np.searchsorted(plan.top, sizes)
+    for band in (own, own + 1):
+        of, names, part, _ = parts_of(hashes, row, sizes, keys, band, plan)
+        bits = sketches(hashes, part, np.full(len(of), BITS))[0].reshape(len(of), -1).view(np.int64)
+        use = (plan.parts[band][of] > 1) | (band is own)  # a set in one part is the same in both bands
+        found.append((of[use], names[use], plan.parts[band][of][use], bits[use]))
+    of, names, count, bits = (np.concatenate(x) for x in zip(*found))
+    order = np.argsort(of, kind="stable")
+    columns = [names[order].view(np.int64), count[order], *[np.ascontiguousarray(b) for b in bits[order].T]]
+    offsets = np.concatenate([[0], np.cumsum(np.bincount(of, minlength=len(sizes)))])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays([pa.array(c) for c in columns], ["part", "parts", *SKETCH]))
+
+
 def apart_at_least(x: np.ndarray, y: np.ndarray) -> int:
     """The fewest shingles by which the sets of two wide sketches can differ."""
     x, y = (x, y) if len(x) > len(y) else (y, x)
     return int(np.bitwise_count(np.bitwise_xor.reduce(x.reshape(-1, len(y)), axis=0) ^ y).sum())
 
 
-def sets_of(docs: DataFrame, keep: list[str], words: int) -> DataFrame:
-    """The kept columns with each set's size, key and sketch.  Sets are equal
-    where their 64-bit keys are; an empty set has no key."""
+def sets_of(docs: DataFrame, keep: list[str], plan: Bands, words: int) -> DataFrame:
+    """The kept columns with each set's size, key, parts and wide sketch.  Sets
+    are equal where their 64-bit keys are; an empty set has no key."""
     texts = docs.select(*[F.col(f"`{c}`") for c in keep], F.col("text").alias(unused(docs, "_text")))
     column = texts.columns[-1]
 
@@ -157,19 +195,20 @@ def sets_of(docs: DataFrame, keep: list[str], words: int) -> DataFrame:
         for batch, data, limits in slices(batches, column):
             hashes, row, sizes = shingle_sets(data, limits, words)
             n = len(sizes)
-            bits = sketches(hashes, row, np.full(n, BITS))[0].reshape(n, -1).view(np.int64)
+            keys = set_keys(hashes, row, sizes)
             wide, at = sketches(hashes, row, 1 << np.ceil(np.log2(np.maximum(sizes, BITS))).astype(np.int64))
             wide = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(wide)])
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(sizes), pa.array(set_keys(hashes, row, sizes).view(np.int64), mask=sizes == 0),
-                 *[pa.array(np.ascontiguousarray(b)) for b in bits.T], wide], [*keep, "_n", "_key", *SKETCH, "_wide"])
+                [*batch.columns[:-1], pa.array(sizes), pa.array(keys.view(np.int64), mask=sizes == 0),
+                 part_sketches(hashes, row, sizes, keys, plan), wide], [*keep, "_n", "_key", "_parts", "_wide"])
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema.fields[:-1]]
-    return texts.mapInArrow(run, ", ".join([*fields, "_n bigint", "_key bigint", *[f"{s} bigint" for s in SKETCH], "_wide binary"]))
+    parts = ", ".join(f"{c}: bigint" for c in ["part", "parts", *SKETCH])
+    return texts.mapInArrow(run, ", ".join([*fields, "_n bigint", "_key bigint", f"_parts array<struct<{parts}>>", "_wide binary"]))
 
 
 def signed(docs: DataFrame, plan: Bands, words: int, again: bool) -> DataFrame:
-    """Signatures with set keys.  Of the sets of one batch with the same
+    """Signatures with keys of parts.  Of the parts of one batch with the same
     signature, the first stands for all across batches, with ``more`` set; the
     others come with ``again``.  So a signature that very many sets share
     crosses the cluster once for each batch."""
@@ -188,8 +227,7 @@ def signed(docs: DataFrame, plan: Bands, words: int, again: bool) -> DataFrame:
                         done.add(key)
                         new[i] = True
                 use = new[row]
-                signs, owner = signatures(hashes[use], row[use], np.where(new, sizes, 0), plan)
-                found.append((signs, keys[owner]))
+                found.append(signatures(hashes[use], row[use], np.where(new, sizes, 0), keys, plan))
             signs, keys = (np.concatenate(x) for x in zip(*found))
             shared, seen = repeats(signs)
             use = seen if again else ~seen
@@ -200,8 +238,8 @@ def signed(docs: DataFrame, plan: Bands, words: int, again: bool) -> DataFrame:
 
 
 def buckets(docs: DataFrame, plan: Bands, words: int) -> DataFrame:
-    """Sets that share a signature with another: sign, key, and one of the
-    sets as pivot, another one for each signature."""
+    """Parts that share a signature with another: sign, key, and one of the
+    parts as pivot, another one for each signature."""
     same = Window.partitionBy("sign")
     mixed = F.col("key").bitwiseXOR(F.col("sign"))
     first = (signed(docs, plan, words, False).withColumn("pivot", F.min(mixed).over(same).bitwiseXOR(F.col("sign")))
@@ -215,10 +253,11 @@ def buckets(docs: DataFrame, plan: Bands, words: int) -> DataFrame:
 
 
 def may_link(a: str, b: str, percent: int) -> Column:
-    """Whether sizes and sketches leave room for the wanted overlap."""
+    """Whether the sizes of two sets and the sketches of a part leave room for
+    the wanted overlap."""
     n, m = F.col(f"{a}._n"), F.col(f"{b}._n")
     apart = sum((F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in SKETCH), F.lit(0))
-    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (apart * (100 + percent) <= (100 - percent) * (n + m))
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (apart * F.col(f"{a}.parts") * (100 + percent) <= (100 - percent) * (n + m))
 
 
 def verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int, words: int) -> DataFrame:
@@ -267,31 +306,33 @@ def verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int, w
     return links
 
 
-def linked_sets(docs: DataFrame, sets: DataFrame, percent: int, words: int) -> DataFrame:
+def linked_sets(docs: DataFrame, sets: DataFrame, percent: int, plan: Bands, words: int) -> DataFrame:
     """Components of linked sets: node, component.  ``sets`` has a row with
-    size and sketch for each key."""
-    found = buckets(docs, bands(percent), words)
+    size, parts and wide sketch for each key."""
+    found = buckets(docs, plan, words)
+    parts = sets.select("_key", "_n", F.inline("_parts"))
 
-    def pairs(left: DataFrame, a: str, b: str) -> DataFrame:
-        return (left.join(sets.select(F.col("_key").alias(a), F.struct("_n", *SKETCH).alias("p")), a)
-                .join(sets.select(F.col("_key").alias(b), F.struct("_n", *SKETCH).alias("q")), b)
-                .where(may_link("p", "q", percent)).select("a", "b"))
+    def linkable(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.least("p._key", "q._key").alias("a"), F.greatest("p._key", "q._key").alias("b")).distinct()
 
+    about = F.struct("_key", "_n", "parts", *SKETCH)
     near = found.where("key <> pivot").select(F.least("key", "pivot").alias("a"), F.greatest("key", "pivot").alias("b")).distinct()
-    links = verified(docs, sets, pairs(near, "a", "b"), percent, words)
+    near = (near.join(parts.select(F.col("part").alias("a"), about.alias("p")), "a")
+            .join(parts.select(F.col("part").alias("b"), about.alias("q")), "b").where(may_link("p", "q", percent)))
+    links = verified(docs, sets, linkable(near), percent, words)
     groups = stage(components(links), "groups")
     # signatures whose sets still lie in several components
-    placed = (found.select("sign", "key").join(groups.withColumnRenamed("node", "key"), "key", "left")
-              .withColumn("component", F.coalesce("component", "key")))
+    named = (parts.select("part", "_key").join(groups.withColumnRenamed("node", "_key"), "_key", "left")
+             .select(F.col("part").alias("key"), F.coalesce("component", "_key").alias("component")))
+    placed = found.select("sign", "key").join(named, "key")
     counts = placed.groupBy("sign", "component").agg(F.count("*").alias("n"))
     split = (counts.groupBy("sign").agg(F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("main"))
              .where("parts > 1").select("sign", F.col("main.component").alias("main")))
-    open_sets = stage(placed.join(split, "sign").join(sets.select(F.col("_key").alias("key"), "_n", *SKETCH), "key"), "open-sets")
+    open_sets = stage(placed.join(split, "sign").join(parts.withColumnRenamed("part", "key"), "key"), "open-sets")
     apart = open_sets.where("component <> main").alias("p")
     across = apart.join(open_sets.alias("q"), (F.col("p.sign") == F.col("q.sign")) & (F.col("p.component") != F.col("q.component"))
                         & ((F.col("q.component") == F.col("q.main")) | (F.col("p.key") < F.col("q.key"))) & may_link("p", "q", percent))
-    across = across.select(F.least("p.key", "q.key").alias("a"), F.greatest("p.key", "q.key").alias("b")).distinct()
-    return components(groups.toDF("a", "b").unionByName(verified(docs, sets, across, percent, words)))
+    return components(groups.toDF("a", "b").unionByName(verified(docs, sets, linkable(across), percent, words)))
 
 
 def link_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORDS,
@@ -303,10 +344,11 @@ def link_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORDS,
     Texts without words have an empty set and are linked with nothing.  Equal
     sets are linked, whatever their ids; null ids count only where a group has
     no other.  ``group`` names the group itself, null for empty sets."""
-    members = stage(sets_of(docs, list(keep), words), "members")
+    plan = bands(percent)
+    members = stage(sets_of(docs, list(keep), plan, words), "members")
     sets = stage(members.where("_key is not null").groupBy("_key")
-                 .agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ["_n", *SKETCH, "_wide"]]), "distinct-sets")
-    groups = linked_sets(docs, sets, percent, words)
+                 .agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ["_n", "_parts", "_wide"]]), "distinct-sets")
+    groups = linked_sets(docs, sets, percent, plan, words)
     ids = stage(sets.select("_key", "doc_id").join(groups.withColumnRenamed("node", "_key"), "_key", "left")
                 .withColumn("group", F.coalesce("component", "_key")), "named")
     least = ids.groupBy("group").agg(F.min("doc_id").alias("component_id"))
