@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark import Field, TableModel
 from tidemark.session import prepare, workspace
-from tidemark.sources import tables
+from tidemark.sources import commits, tables
 from tidemark.streaming import bounded
 
 MODEL = TableModel("Pump", (Field("n", "n", "long", keep_zero=True), Field("grade", "grade", "char"), Field("at", "at", "timestamp", designated=True)))
@@ -58,3 +58,16 @@ def test_commits_are_the_same_after_a_stop(spark, tmp_path, monkeypatch, stop):
     good = [t for i, t in enumerate(times) if i % 9 != 4]
     assert got == cut(good, 13, 700)
     assert sorted(r.n for r in tables.rows(spark, ws.table("pumps")).collect()) == [i for i in range(62) if i % 9 != 4]
+
+
+def test_full_commits_are_stored_together(spark, tmp_path, monkeypatch):
+    ws, path, writes = workspace(prepare(spark)), str(tmp_path / "feed"), []
+    rows = spark.range(60).selectExpr("id as n", "string(null) as grade", "timestamp(null) as at", "timestamp_seconds(id) as came")
+    rows.repartition(3).write.parquet(path)
+    write_files = commits.write_files
+    monkeypatch.setattr(commits, "write_files", lambda *a: writes.append(1) or write_files(*a))
+    feed = bounded.BoundedCommits(ws, MODEL, "came", 2, dt.timedelta(days=1), ["n"])
+    feed.start(spark, spark.readStream.schema(rows.schema).parquet(path), True).awaitTermination()
+    assert [tuple(r) for r in feed.commits(spark).select("commit", "rows").orderBy("commit").collect()] == [(i, 2) for i in range(1, 31)]
+    assert sorted(r.n for r in tables.rows(spark, ws.table("pumps")).collect()) == list(range(60))
+    assert len(writes) < 15

@@ -7,6 +7,9 @@ commit takes the oldest rows, at most ``max_rows`` of them, and only those that
 came less than ``lag`` after its first one.  Rows that may still get company wait
 for the next micro-batch, or for ``close``.
 
+Full commits that follow one another are stored with one write, each still whole
+or not at all, so the number of jobs hardly grows with the number of commits.
+
 Commits are numbered, and each micro-batch notes where it stopped, so one that is
 sent again after a stop makes the same commits and changes nothing.  Rows must
 come in order from one micro-batch to the next; within one they may not.
@@ -15,6 +18,7 @@ come in order from one micro-batch to the next; within one they may not.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 from dataclasses import dataclass
 from typing import Optional, Sequence
 
@@ -23,9 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.model import Field, TableModel
-from tidemark.operators.conform import Now, bind_json_types, check_source, conform, reject_reason, rejects
+from tidemark.operators.conform import Now, REJECT_COLUMN, bind_json_types, check_source, conform, conform_all, reject_reason, rejects
 from tidemark.session import Workspace
 from tidemark.sources import tables
+from tidemark.sources.commits import BATCH_COLUMN
 from tidemark.sources.ingest import ensure_table, quarantine
 from tidemark.streaming.ingest import start_query
 
@@ -38,6 +43,9 @@ STOPS = TableModel("IngestStop", (
     Field("commits", "commits", "long", keep_zero=True), Field("waiting", "waiting", "string")))
 
 
+TOGETHER = 256  # commits stored with one write, at most
+
+
 @dataclass(frozen=True)
 class BoundedCommits:
     """A feed of records into the table of ``model``, with ``clock`` as the time
@@ -106,23 +114,41 @@ class BoundedCommits:
             part = placed.where(F.col("_id") >= id_at(first))
             return part if end >= total else part.where(F.col("_id") < id_at(end))
 
-        at = 0
+        lag, places = self.lag // dt.timedelta(microseconds=1), F.broadcast(spark.createDataFrame(starts, "_task long, _start long"))
+
+        def numbered(first: int, end: int) -> DataFrame:
+            """Rows with the number of the commit they are in if all are full."""
+            place = F.col("_start") + F.col("_id").bitwiseAND((1 << 33) - 1) - first
+            part = between(first, end).join(places, task == F.col("_task"))
+            return part.withColumn(BATCH_COLUMN, F.floor(place / self.max_rows).cast("long") + done + 1).drop("_task", "_start")
+
+        at, ahead = 0, 1
         while at < total:
-            most = between(at, at + self.max_rows)
-            begun = most.agg(F.min(clock)).first()[0]
-            fit = most.where(clock < begun + self.lag // dt.timedelta(microseconds=1)).agg(F.count("*").alias("n"), F.max(clock).alias("last")).first()
-            if at + fit.n == total and fit.n < self.max_rows and not closing:
-                break
-            done += 1
-            tables.append(spark, conform(between(at, at + fit.n).drop("_id"), model, self.now), model, fq, True, self.feed, done)
-            self._note(spark, COMMITS, done, (self.feed, done, fit.n, begun, fit.last), "feed string, commit long, rows long, first long, last long")
-            at += fit.n
+            end = min(at + ahead * self.max_rows, total)
+            found = (numbered(at, end).groupBy(BATCH_COLUMN).agg(F.count("*").alias("n"), F.min(clock).alias("first"), F.max(clock).alias("last"))
+                     .orderBy(BATCH_COLUMN).collect())  # one row per commit
+            made = [(r.n, r.first, r.last) for r in itertools.takewhile(lambda r: r.n == self.max_rows and r.last < r.first + lag, found)]
+            ahead = min(2 * ahead, TOGETHER) if made else 1
+            if not made:
+                begun = found[0].first
+                fit = (between(at, at + self.max_rows).where(clock < begun + lag)
+                       .agg(F.count("*").alias("n"), F.max(clock).alias("last")).first())
+                if at + fit.n == total and not closing:
+                    break
+                made = [(fit.n, begun, fit.last)]
+            taken = sum(n for n, _, _ in made)
+            rows = conform_all(numbered(at, at + taken).drop("_id"), model, self.now, [F.col(BATCH_COLUMN)])
+            tables.append_each(spark, rows.where(F.col(REJECT_COLUMN).isNull()).drop(REJECT_COLUMN), model, fq, self.feed)
+            self._note(spark, COMMITS, done + 1, [(self.feed, done + i, *commit) for i, commit in enumerate(made, 1)],
+                       "feed string, commit long, rows long, first long, last long")
+            done += len(made)
+            at += taken
         waiting = None
         if at < total:
             waiting = self.ws.path("staging", f"{self.feed}-waiting-{number}-{done}-{placed.inputFiles()[0].split('/')[-2]}")
             between(at, total).drop("_id").write.parquet(waiting)
-        self._note(spark, STOPS, number, (self.feed, number, done, waiting), "feed string, batch long, commits long, waiting string")
+        self._note(spark, STOPS, number, [(self.feed, number, done, waiting)], "feed string, batch long, commits long, waiting string")
 
-    def _note(self, spark: SparkSession, model: TableModel, number: int, row: tuple, schema: str) -> None:
-        note = conform(spark.createDataFrame([row], schema), model, self.now)
+    def _note(self, spark: SparkSession, model: TableModel, number: int, rows: list[tuple], schema: str) -> None:
+        note = conform(spark.createDataFrame(rows, schema), model, self.now)
         tables.append(spark, note, model, ensure_table(spark, self.ws, model), False, self.feed, number)
