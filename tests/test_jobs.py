@@ -9,6 +9,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark import session
+from tidemark.operators import compare
 from tidemark.plans import batch_jobs, ingest_jobs, line_jobs, read_jobs, stream_jobs
 from tidemark.plans.common import RUN_TIME
 from tidemark.sources import tables
@@ -297,3 +299,17 @@ def test_rebuilt_readings_hold_no_retries(spark, data_root, folder):
     expected = collections.Counter(set(count(typed))) + count(kept)
     for _ in range(2):  # the second run replaces the table of the first
         assert count(line_jobs.rebuild_readings_without_retries(spark, path, ws=ws).select(*typed.columns)) == expected
+
+
+def test_multisets_meet_in_one_grouping(spark):
+    nan = float("nan")
+    left = spark.createDataFrame([(1, nan, None), (1, nan, None), (2, 0.0, "a"), (None, 1.0, "b")], "k long, is_left double, n_in string")
+    right = spark.createDataFrame([(1, nan, None), (2, -0.0, "a"), (None, 1.0000000001, "b"), (3, None, "c")], left.schema)
+    found = compare.multiset_difference(left, right)
+    assert tuple(found.first()) == (4, 4, 2)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    assert tuple(compare.multiset_difference(left.limit(0), right.limit(0)).first()) == (0, 0, 0)
+
+
+def test_no_method_is_too_large_to_be_compiled(spark):
+    assert int(session.prepare(spark).conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000  # the JVM's own limit
