@@ -202,3 +202,14 @@ def test_newest_rows_read_the_last_partitions_only(spark):
     assert len({f.rsplit("/", 2)[1] for f in found.inputFiles()}) <= 4 < len(tables.partitions(spark, fq))
     assert [r.n for r in query.newest(spark, fq, 2, columns=["n"], where=F.col("n") < 5).collect()] == [4, 2]
     assert query.newest(spark, fq, 1000).count() == tables.rows(spark, fq).count()
+
+
+def test_a_micro_batch_of_one_file_is_parsed_on_every_core(spark, tmp_path, monkeypatch):
+    found, parse, schema = [], linereader.parse_records, "message_id long, body string"
+    monkeypatch.setattr(linereader, "parse_records", lambda records, *a: found.append(records.rdd.getNumPartitions()) or parse(records, *a))
+    # messages made up for the test
+    spark.createDataFrame([(i, f"spread_out n={i}i\n") for i in range(100)], schema).coalesce(1).write.parquet(f"{tmp_path}/lines")
+    ws = workspace(prepare(spark))
+    await_all(ingest_line_stream(spark, spark.readStream.schema(schema).parquet(f"{tmp_path}/lines"), [model()], ws, available_now=True))
+    assert found and min(found) >= spark.sparkContext.defaultParallelism
+    assert tables.rows(spark, ws.table("spread_out")).count() == 100

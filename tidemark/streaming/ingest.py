@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.model import TableModel
 from tidemark.operators.conform import Now, bind_json_types, check_source, conform, rejects
-from tidemark.session import Workspace
+from tidemark.session import Workspace, spread
 from tidemark.sources import linereader, lines, schemaless, tables
 from tidemark.sources.ingest import ensure_table, quarantine, quarantine_table
 from tidemark.streaming.policy import apply_policy
@@ -80,14 +80,15 @@ def ingest_line_stream(
     chosen targets: ``models`` (modeled records into their tables),
     ``quarantine`` (bad records into the quarantine) and ``unmodeled``
     (records of other tables into tables created and widened as their columns
-    appear).  One query feeds them all, so each message is parsed once."""
+    appear).  One query feeds them all, so each message is parsed once, on every
+    core even where a micro-batch has few files."""
     found = {m.table_name: ensure_table(spark, ws, m) for m in (models if "models" in targets else ())}
     quarantine_table(spark, ws)
     excluded = [*exclude_unmodeled, *(m.table_name for m in models)]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        records = linereader.frame_records(batch, "body", keep=("message_id",))
+        records = linereader.frame_records(spread(batch), "body", keep=("message_id",))
         parsed = linereader.parse_records(records, models).persist()
         try:
             for m in models if found else ():
