@@ -5,9 +5,11 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from functools import lru_cache
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +69,19 @@ def test_encoding_equals_the_library(docs):
         assert encoder.decode(ids) == model.decode(ids)
 
 
+@pytest.mark.skipif(not os.path.isfile(MODEL), reason="needs a SentencePiece model in TOKENIZER_DIR")
+def test_decoding_holds_the_numbers_of_one_text_at_a_time():
+    encoder = pieces.Encoder(pieces.Vocabulary.load(MODEL))
+    ids = pa.array([None, [], *[encoder.encode("some words of a text " * 200)] * 300, None], pa.list_(pa.int32()))
+    assert encoder.decode([]) == ""  # makes the table of pieces
+    tracemalloc.start()
+    try:
+        assert [len(t) for t in pieces.decoded(encoder, ids.slice(1))] == [0, *[21 * 200] * 300, 0]
+        assert tracemalloc.get_traced_memory()[1] < 1 << 20  # as numbers, all ids take over 2 MB
+    finally:
+        tracemalloc.stop()
+
+
 def cheapest(turns):
     """(cost, letters) by trying every edit in every state of the grammar."""
     follow = {"": "su", "s": "u", "u": "a", "a": "u"}

@@ -26,7 +26,9 @@ from functools import cached_property, lru_cache
 from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -184,6 +186,16 @@ class Encoder:
         return text[1:] if first is not None and self.vocabulary.pieces[first].startswith(BLANK) else text
 
 
+def decoded(encoder: Encoder, ids: pa.ListArray) -> Iterator[str]:
+    """The text of each list of ids (null: empty), with one list at a time as
+    Python numbers."""
+    flat = ids.flatten().to_numpy(zero_copy_only=False)
+    start = 0
+    for end in np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False), dtype=np.int64).tolist():
+        yield encoder.decode(flat[start:end].tolist())
+        start = end
+
+
 @lru_cache(1)
 def encoder_of(vocabulary: Vocabulary) -> Encoder:
     """The worker's encoder; later tasks go on with what it has found."""
@@ -216,8 +228,7 @@ def decode_ids(encoded: DataFrame, model: str, ids_column: str = "ids") -> DataF
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(vocabulary)
         for batch in batches:
-            ids = batch.column(batch.schema.get_field_index(ids_column))
-            texts = pa.array([encoder.decode(i or []) for i in ids.to_pylist()], pa.string())
+            texts = pa.array(decoded(encoder, batch.column(batch.schema.get_field_index(ids_column))), pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, schema)
