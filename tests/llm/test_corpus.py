@@ -136,6 +136,25 @@ def test_repeated_strings(docs, plain):
     assert rows(got, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == Counter(brute.unrepeated(plain))
 
 
+def python_steps(plan) -> int:
+    """The most Python steps that one task of a plan runs at a time."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        plan = plan.initialPlan()
+    below = [python_steps(plan.children().apply(i)) for i in range(plan.children().size())]
+    return 0 if plan.nodeName() == "Exchange" else max(below, default=0) + (plan.nodeName() == "MapInArrow")
+
+
+def test_tasks_that_remove_strings_run_one_python_process(spark, docs):
+    join = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(join)
+    spark.conf.set(join, -1)  # as for a large corpus
+    try:
+        plan = repeats.without_repeats(docs)._jdf.queryExecution().executedPlan()
+    finally:
+        spark.conf.set(join, before)
+    assert python_steps(plan) == 1
+
+
 def test_shards(spark, docs):
     keys = [0, 1, -1, 2 ** 63 - 1, -2 ** 63, *range(1000, 1200)]
     table = spark.createDataFrame([(k,) for k in keys], "k long")

@@ -230,7 +230,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Texts are UTF-8 bytes, null counting as none, and a cut may fall inside a
     character.  All occurrences of a repeated string go, the first included.
-    Texts shorter than a window stay whole."""
+    Texts shorter than a window stay whole.  Those with nothing to remove are
+    only told apart in Python, so that no task feeds one Python process from another."""
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("key"))
     copies = texts.groupBy("key").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).alias("end")).where(
         (F.col("n") > 1) & (F.col("end") >= length)).select("key", F.lit(0).cast("long").alias("start"), F.col("end").cast("long").alias("end"))
@@ -253,7 +254,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     kind = docs.select("doc_id").dtypes[0][1]
     marked = texts.select("doc_id", "text", "key", spread.alias("spread")).mapInArrow(mark, f"doc_id {kind}, text string, key bigint, hit boolean")
-    whole = marked.where("not hit").select("doc_id", "text", F.lit(None).cast(gone.schema["spans"].dataType).alias("spans"))
+    data, none = F.coalesce("text", F.lit("")).cast("binary"), F.lit(0).cast("long")
+    whole = marked.where("not hit").select("doc_id", F.octet_length(data).cast("long").alias("n_bytes"), none.alias("n_removed"),
+                                           none.alias("n_spans"), F.sha2(data, 256).alias("kept_sha256"), data.alias("kept"))
     hit = marked.where("hit").join(gone, "key", "left").select("doc_id", "text", "spans")
-    return whole.unionByName(hit).mapInArrow(
-        run, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")
+    return whole.unionByName(hit.mapInArrow(
+        run, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"))
