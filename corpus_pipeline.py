@@ -23,9 +23,9 @@ SHARDS = 40
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the base rules and the cutoffs learned from labels,
-    and that are not abusive."""
+    and that are not abusive.  What the rules keep is stored, as it is read twice."""
     labels = table(spark, sf_dir, "labels")
-    return abuse.without_abuse(quality.keep_good(docs, labels), labels)
+    return abuse.without_abuse(stage(quality.keep_good(docs, labels), "good"), labels)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -256,6 +256,8 @@ def test_pipeline_rejects_and_keeps(spark, tmp_path):
     table.write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(i, 1, int(i >= 900)) for i in range(1200) if i % 10], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     spark.createDataFrame([("b1", item)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    good = corpus_pipeline.reject_low_quality(spark, spark.read.parquet(str(tmp_path / "documents.parquet")), str(tmp_path))
+    assert python_steps(good._jdf.queryExecution().executedPlan()) == 1
     out = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in out} == set(range(900))
     texts = {d: t for d, t, _ in docs}
