@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 sys.path.insert(0, os.path.dirname(__file__))
 import brute
-from tidemark.llm import (chat, components, decontaminate, jaccard, linededup, mixing, pages, pitmanyor, quality, repeats, sharding)
+from tidemark.llm import (chat, components, decontaminate, jaccard, linededup, mixing, pages, pitmanyor, quality, repeats, sharding, shared)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words int, _row string"
 
@@ -136,6 +136,20 @@ def test_repeated_strings(docs, plain):
     assert rows(got, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == Counter(brute.unrepeated(plain))
 
 
+def test_few_texts_pass_a_filter_of_repeated_names(spark):
+    """Of made-up texts with nothing in common, few windows look repeated
+    because others are."""
+    rng = random.Random(6)
+    text = lambda: "".join(rng.choices("abcdefghij ", k=100_000))
+    copies = [text() for _ in range(40)]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(copies)], "key long, text string")
+    names = repeats.names_once_each(table, 200)
+    filters = [shared.hash_filter(names, "name")]
+    others = spark.createDataFrame([(i, text()) for i in range(10)], "key long, text string")
+    everything = repeats.names_once_each(others, 200).count()
+    assert repeats.open_spans(others, 200, 0, filters).count() < everything / 200
+
+
 def python_steps(plan) -> int:
     """The most Python steps that one task of a plan runs at a time."""
     if plan.nodeName() == "AdaptiveSparkPlan":

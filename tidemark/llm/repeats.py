@@ -68,6 +68,12 @@ class Windows:
     def hash(self, start: np.ndarray, length) -> np.ndarray:
         return mix((self.total[start + length] - self.total[start]) * self.down[start] + np.asarray(length).astype(np.uint64))
 
+    def names(self, first: np.ndarray) -> np.ndarray:
+        """Hashes of the naming grams of the windows.  As each is the smallest of
+        many, they are mixed once more to spread over all numbers again: a
+        filter goes by their first bits."""
+        return mix(self.hash(self.at[first], self.gram))
+
     def runs(self, *kinds: np.ndarray) -> np.ndarray:
         """First of each run of windows of one row with equal kinds."""
         new = np.ones(len(self.start), bool)
@@ -86,7 +92,7 @@ def spans(w: Windows, step: int, filters: list[np.ndarray]) -> tuple[np.ndarray,
     """Spans of the step that the filters leave open: core, the hash of what
     all its windows share; full, the hash of all it covers; row, start, end."""
     first = w.runs(w.at)
-    core = w.hash(w.at[first], w.gram)
+    core = w.names(first)
     use = np.logical_and.reduce([may_hold(f, core) for f in filters[:2]])
     if step:
         w.only(first, use)
@@ -136,7 +142,7 @@ def names_once_each(texts: DataFrame, length: int) -> DataFrame:
     def run(batches):
         for _, data, limits in slices(unseen(batches), "text"):
             w = Windows(data, limits, length)
-            once, count = np.unique(w.hash(w.at[w.runs(w.at)], w.gram), return_counts=True)
+            once, count = np.unique(w.names(w.runs(w.at)), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(once.view(np.int64)), pa.array(count > 1)], ["name", "again"])
 
     return texts.select("key", "text").mapInArrow(run, "name bigint, again boolean")

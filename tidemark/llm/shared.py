@@ -75,9 +75,9 @@ def hash_filter(hashes: DataFrame, column: str) -> np.ndarray:
     slot = F.shiftrightunsigned(column, 64 - FILTER_BITS)
     words = (hashes.groupBy(F.shiftright(slot, 6).alias("w"))
              .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))).alias("bits")))
-    found = words.toPandas()  # at most 2**20 rows
+    found = words.toArrow()  # at most 2**20 rows of 16 bytes
     out = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    out[found["w"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    out[found["w"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return out
 
 
