@@ -120,6 +120,20 @@ def test_long_texts_that_share_passages_are_not_compared_in_full(spark, monkeypa
     assert sum(compared) == 1
 
 
+def test_signatures_are_sent_in_few_bytes(spark):
+    """Made-up texts, two of them near copies: only signatures that several sets have get rows of their own."""
+    rng = random.Random(7)
+    texts = [" ".join(str(rng.randrange(10 ** 6)) for _ in range(300)) for _ in range(400)]
+    texts.append(texts[9] + " more")
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    plan = jaccard.bands(80)
+    rows = jaccard.signed(docs, plan, 5, False)
+    assert rows.count() <= shared.SLOTS < rows.select(F.explode("sign")).count() / 10
+    sets = Counter((r.slot, sign) for r in rows.collect() for sign, more in zip(r.sign, r.more) if more)
+    found = jaccard.buckets(docs, plan, 5)
+    assert 0 < len(sets) == found.select("sign").distinct().count() < found.count()
+
+
 def test_benchmark_text(spark, docs, plain):
     text = max((t for _, t in plain if t and len(t) < 2000), key=len).split()
     items = [(1, " ".join(text[5:40])), (2, "ONE, two"), (3, None), (4, ""), (5, " ".join(text[20:31])), (None, " ".join(text[50:70]))]

@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import components
-from .shared import discard, hash_filter, may_hold, stage, unused
+from .shared import by_slot, discard, hash_filter, in_slots, may_hold, SLOTS, stage, unused
 from .words import FOLDED_WORDS, ODD, buffer_of, mix, repeats, slices, tokens
 
 PERCENT, WORDS = 85, 4  # of the union shared, and words in a shingle
@@ -211,7 +211,11 @@ def signed(docs: DataFrame, plan: Bands, words: int, again: bool) -> DataFrame:
     """Signatures with keys of parts.  Of the parts of one batch with the same
     signature, the first stands for all across batches, with ``more`` set; the
     others come with ``again``.  So a signature that very many sets share
-    crosses the cluster once for each batch."""
+    crosses the cluster once for each batch.
+
+    The first ones come many to a row, by slot, as most are unique and only
+    sent to find that out.  A signature has 44 bits, those of its slot included:
+    two that agree by chance only bring sets together that are then compared."""
     texts = docs.select("text")
 
     def run(batches):
@@ -231,10 +235,28 @@ def signed(docs: DataFrame, plan: Bands, words: int, again: bool) -> DataFrame:
             signs, keys = (np.concatenate(x) for x in zip(*found))
             shared, seen = repeats(signs)
             use = seen if again else ~seen
-            yield pa.RecordBatch.from_arrays([pa.array(signs[use].view(np.int64)), pa.array(keys[use].view(np.int64)),
-                                              pa.array(shared[use])], ["sign", "key", "more"])
+            signs, keys, more = signs[use], keys[use].view(np.int64), shared[use]
+            if again:
+                yield pa.RecordBatch.from_arrays([pa.array(whole_sign(signs // SLOT_SIZE, signs >> np.uint64(20))), pa.array(keys)], ["sign", "key"])
+            else:
+                yield by_slot(signs, sign=(signs >> np.uint64(20)).astype(np.uint32).view(np.int32), key=keys, more=more)
+
+    return texts.mapInArrow(run, "sign bigint, key bigint" if again else "slot int, sign array<int>, key array<bigint>, more array<boolean>")
+
+
+SLOT_SIZE = np.uint64((1 << 64) // SLOTS)
+
+
+def whole_sign(slot: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Signatures from their slots and the 32 bits that follow."""
+    return (slot.astype(np.uint64) * SLOT_SIZE | (low.astype(np.uint64) & np.uint64(0xFFFFFFFF)) << np.uint64(20)).view(np.int64)
+
 
-    return texts.mapInArrow(run, "sign bigint, key bigint, more boolean")
+def met(slot: np.ndarray, sign: np.ndarray, key: np.ndarray, more: np.ndarray) -> pa.RecordBatch:
+    """The signatures of whole slots that are found more than once."""
+    sign = whole_sign(slot, sign)
+    use = repeats(mix(sign.view(np.uint64)))[0] | more
+    return pa.RecordBatch.from_arrays([pa.array(sign[use]), pa.array(key[use]), pa.array(more[use])], ["sign", "key", "more"])
 
 
 def buckets(docs: DataFrame, plan: Bands, words: int) -> DataFrame:
@@ -242,11 +264,12 @@ def buckets(docs: DataFrame, plan: Bands, words: int) -> DataFrame:
     parts as pivot, another one for each signature."""
     same = Window.partitionBy("sign")
     mixed = F.col("key").bitwiseXOR(F.col("sign"))
-    first = (signed(docs, plan, words, False).withColumn("pivot", F.min(mixed).over(same).bitwiseXOR(F.col("sign")))
+    first = in_slots(signed(docs, plan, words, False), met, "sign bigint, key bigint, more boolean")
+    first = (first.withColumn("pivot", F.min(mixed).over(same).bitwiseXOR(F.col("sign")))
              .withColumn("_more", F.max("more").over(same)).withColumn("_last", F.max(mixed).over(same).bitwiseXOR(F.col("sign")))
              .where("_more or pivot <> _last").select("sign", "key", "pivot"))
     first = stage(first, "buckets")
-    rest = signed(docs, plan, words, True).select("sign", "key").join(first.select("sign", "pivot").distinct(), "sign")
+    rest = signed(docs, plan, words, True).join(first.select("sign", "pivot").distinct(), "sign")
     found = stage(first.unionByName(rest).distinct(), "buckets")
     discard(first)
     return found

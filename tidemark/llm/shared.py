@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,3 +87,45 @@ def hash_filter(hashes: DataFrame, column: str) -> np.ndarray:
 def may_hold(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     slot = hashes >> np.uint64(64 - FILTER_BITS)
     return (bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) != 0
+
+
+SLOTS = 1 << 12
+
+
+def by_slot(hashes: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """Values of a batch gathered by slot, which is the first bits of their
+    hash: ``slot`` and a list for each column.  Sent like this, a value takes
+    its own few bytes of a shuffle and not those of a row."""
+    slot = (hashes // np.uint64((1 << 64) // SLOTS)).astype(np.uint16)
+    order = np.argsort(slot, kind="stable")
+    held = np.bincount(slot, minlength=SLOTS)
+    there = np.flatnonzero(held)
+    limits = pa.array(np.concatenate([[0], np.cumsum(held[there])]).astype(np.int32))
+    return pa.RecordBatch.from_arrays([pa.array(there.astype(np.int32)), *[pa.ListArray.from_arrays(limits, pa.array(c[order])) for c in columns.values()]],
+                                      ["slot", *columns])
+
+
+def in_slots(rows: DataFrame, work: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
+    """Bring the values of ``by_slot`` together and hand them to ``work`` as
+    arrays, first each value's slot.  It gets one or more whole slots at a time."""
+    def flat(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(parts).combine_chunks()
+        slot, *lists = [c.chunk(0) for c in table.columns]
+        slot = np.repeat(slot.to_numpy(), pc.list_value_length(lists[0]).to_numpy())
+        return work(slot, *[c.flatten().to_numpy(zero_copy_only=False) for c in lists])
+
+    def run(batches):
+        held = []  # rows of the last slot so far
+        for batch in batches:
+            slot = batch.column("slot").to_numpy()
+            if not len(slot):
+                continue
+            if held and held[-1].column("slot")[0].as_py() != slot[-1] or slot[0] != slot[-1]:
+                cut = int(np.searchsorted(slot, slot[-1]))
+                yield flat([*held, batch.slice(0, cut)])
+                held, batch = [], batch.slice(cut)
+            held.append(batch)
+        if held:
+            yield flat(held)
+
+    return rows.repartition("slot").sortWithinPartitions("slot").mapInArrow(run, schema)
